@@ -31,25 +31,29 @@ def _ranged(df: DataFrame, order_by: Sequence, partitions: int | None) -> DataFr
               .withColumn(_MID, F.monotonically_increasing_id()))
 
 
-def number_rows(df: DataFrame, order_by: Sequence, start: int = 0,
-                name: str = "row_no", partitions: int | None = None) -> DataFrame:
-    """Append a gap-free global row number following ``order_by`` (ties broken
-    by the range layout, so give a unique ordering for a deterministic result).
-
-    Within a partition the position is the low 33 bits of
-    ``monotonically_increasing_id`` taken right after the sort; the partition's
-    offset is the count of all earlier partitions.
+def number_rows(df: DataFrame, order_by: Sequence, start: int = 0, name: str = "row_no",
+                partitions: int | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Append a gap-free row number following ``order_by`` (within each group of
+    ``partition_by`` when given).  Give a unique ordering for a deterministic
+    result.
+
+    Rows are range-partitioned on (groups, order) and sorted, so a group may
+    span several partitions but each partition holds contiguous runs.  The
+    position inside a run is the distance of ``monotonically_increasing_id``
+    (taken right after the sort) from the run's first id; the run's offset is
+    the size of the group's runs in earlier partitions.
     """
-    ranged = materialize(_ranged(df, order_by, partitions))
-    counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_tp_n"))
-    offsets = counts.select(
-        _PID,
-        (F.coalesce(F.sum("_tp_n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)),
-                    F.lit(0)) + F.lit(start)).alias("_tp_off"))
-    local = F.col(_MID) - F.shiftleft(F.col(_PID).cast("bigint"), 33)
-    return (ranged.join(F.broadcast(offsets), _PID)
-                  .withColumn(name, (F.col("_tp_off") + local).cast("bigint"))
-                  .drop(_PID, _MID, "_tp_off"))
+    keys = list(partition_by) + list(order_by)
+    ranged = materialize(_ranged(df, keys, partitions))
+    runs = ranged.groupBy(_PID, *partition_by).agg(F.count(F.lit(1)).alias("_tp_n"),
+                                                   F.min(_MID).alias("_tp_m0"))
+    earlier = Window.partitionBy(*partition_by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.select(_PID, *partition_by, "_tp_m0",
+                          (F.coalesce(F.sum("_tp_n").over(earlier), F.lit(0)) + F.lit(start)).alias("_tp_off"))
+    # One row per (partition, group run): at most partitions + groups rows.
+    joined = ranged.join(offsets, [_PID, *partition_by])
+    return (joined.withColumn(name, (F.col("_tp_off") + F.col(_MID) - F.col("_tp_m0")).cast("bigint"))
+                  .drop(_PID, _MID, "_tp_off", "_tp_m0"))
 
 
 def running_max_before(df: DataFrame, order_by: Sequence, value: str,

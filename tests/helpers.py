@@ -14,7 +14,8 @@ TABLES = ["interactions", "activity_log", "watchlist", "posts", "rule_updates",
 
 
 def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    root = os.environ["TEST_DATA_DIR"]
+    return os.path.join(root, scale)
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -88,13 +88,16 @@ class _SplitEdges:
 
 
 def pagerank(edges: DataFrame, rounds: int = 10, reset: float = RESET, damping: float = DAMPING,
-             checkpoint_every: int = 1) -> DataFrame:
+             checkpoint_every: int = 4) -> DataFrame:
     """Unnormalized PageRank on distinct edges, without dangling redistribution.
 
     Every source starts at 1.0.  Each round a ranked vertex sends rank/d along
     each distinct out-link; the new rank is ``reset + damping * received``.  A
     vertex receiving nothing leaves the ranking and sends nothing afterwards.
     Returns (id, rank) for the vertices ranked after the last round.
+
+    Lineage is cut with a reliable checkpoint every ``checkpoint_every``
+    rounds; the rounds in between run as stages of one job.
     """
     e = distinct_edges(edges)
     deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
@@ -110,14 +113,20 @@ def pagerank(edges: DataFrame, rounds: int = 10, reset: float = RESET, damping:
 
 
 def pagerank_active(edges: DataFrame, rounds: int = 20, reset: float = RESET,
-                    damping: float = DAMPING) -> DataFrame:
+                    damping: float = DAMPING, checkpoint_every: int = 4) -> DataFrame:
     """Vertex-program PageRank on the link multigraph.
 
     All vertices start at ``reset``.  In round 1 every vertex with links sends
     rank/d (d counts its link lines, repeats included) along each line; later
     only vertices that received in the previous round send.  A receiver takes
     ``reset + damping * received``; others keep their rank.  Stops early when
-    nothing is sent.  Returns (id, rank) for every vertex.
+    no vertex is active.  Returns (id, rank) for every vertex.
+
+    Each round reads the state once: the state is left-joined to the
+    (ordinary-source) edges, and every joined row carries both the message
+    to its destination and the sender's own row, which are then merged per
+    vertex.  Hot sources' messages come through the bounded broadcast of
+    their states.
     """
     lines = edges.select("src", "dst")
     deg = lines.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
@@ -127,17 +136,33 @@ def pagerank_active(edges: DataFrame, rounds: int = 20, reset: float = RESET,
     vertices = lines.select(F.col("src").alias("id")).union(lines.select(F.col("dst").alias("id"))).distinct()
     state = materialize(vertices.select("id", F.lit(reset).alias("rank"), F.lit(True).alias("active"))
                         .repartition(split.partitions, "id"))
-    for _ in range(rounds):
-        senders = state.where("active").select("id", "rank")
-        got = materialize(split.received(senders))
-        if got.limit(1).count() == 0:
-            break
-        state = materialize(
-            state.join(got, "id", "left").select(
-                "id",
-                F.when(F.col("received").isNull(), F.col("rank"))
-                 .otherwise(F.lit(reset) + F.lit(damping) * F.col("received")).alias("rank"),
-                F.col("received").isNotNull().alias("active")))
+    msg_t = "struct<key:bigint,c:double,own:double>"
+    every = checkpoint_every if split.hot is None else 1
+    for i in range(rounds):
+        joined = state.join(split.cold.withColumnRenamed("src", "id"), "id", "left")
+        send = F.when(F.col("active") & F.col("dst").isNotNull(), F.col("rank") * F.col("w"))
+        parts = F.array(
+            F.struct(F.col("dst").alias("key"), send.alias("c"), F.lit(None).cast("double").alias("own")),
+            F.struct(F.col("id").alias("key"), F.lit(None).cast("double").alias("c"), F.col("rank").alias("own"))
+        ).cast(f"array<{msg_t}>")
+        rows = joined.select(F.explode(parts).alias("m")).select("m.*").where(F.col("key").isNotNull())
+        if split.hot is not None:
+            hot_r = state.where("active").select(F.col("id").alias("src"), "rank").join(
+                F.broadcast(split.hot_ids.withColumnRenamed("id", "src")), "src")
+            rows = rows.unionByName(split.hot.join(F.broadcast(hot_r), "src").select(
+                F.col("dst").alias("key"), (F.col("rank") * F.col("w")).alias("c"),
+                F.lit(None).cast("double").alias("own")))
+        merged = rows.groupBy(F.col("key").alias("id")).agg(
+            F.sum("c").alias("received"), F.max("own").alias("own"))
+        state = merged.select(
+            "id",
+            F.when(F.col("received").isNull(), F.col("own"))
+             .otherwise(F.lit(reset) + F.lit(damping) * F.col("received")).alias("rank"),
+            F.col("received").isNotNull().alias("active"))
+        if (i + 1) % every == 0 or i + 1 == rounds:
+            state = materialize(state)
+            if state.where("active").limit(1).count() == 0:
+                break
     return state.select("id", "rank")
 
 

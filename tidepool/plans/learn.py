@@ -57,10 +57,10 @@ def train_minibatch_sgd(spark: SparkSession, tables_dir: str, batch_size: int =
     s = steps if steps is not None else 20_000 // batch_size
     out = output_dir or fresh_dir(spark, "minibatch-sgd")
 
-    def save(step, w):
-        w.write.parquet(f"{out}/weights/step={step}")
+    def save(snaps):
+        snaps.write.mode("append").partitionBy("step").parquet(f"{out}/weights")
 
-    return _train(spark, tables_dir, s, 1, batch_size, lr, seed, snapshot_every=save_every, on_snapshot=save)
+    return _train(spark, tables_dir, s, 1, batch_size, lr, seed, snapshot_every=save_every, on_snapshots=save)
 
 
 def train_sync_sgd(spark: SparkSession, tables_dir: str, steps: int = 20_000, lr: float = 0.01,
@@ -92,10 +92,10 @@ def error_curve(spark: SparkSession, tables_dir: str, every: int = 10, batch_siz
     ex = valid_examples(spark, tables_dir)
     split = ops.holdout_split(ex)
 
-    def save(step, w):
-        w.write.parquet(f"{out}/weights/step={step}")
+    def save(snaps):
+        snaps.write.mode("append").partitionBy("step").parquet(f"{out}/weights")
 
-    ops.train_rounds(ex, split, s, 1, batch_size, lr, seed, snapshot_every=every, on_snapshot=save)
+    ops.train_rounds(ex, split, s, 1, batch_size, lr, seed, snapshot_every=every, on_snapshots=save)
     snaps = spark.read.parquet(f"{out}/weights")
     test = ex.join(split.where(F.col("split") == "test").select("example_id"), "example_id")
     return score_snapshots(test, snaps, list(range(0, s + 1, every)))

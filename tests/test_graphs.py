@@ -160,3 +160,14 @@ def test_running_max_before_matches_brute_force(spark):
         assert got[a] == best
         if v is not None:
             best = v if best is None else max(best, v)
+
+
+def test_aggregate_neighbors_matches_word_graph_stats(spark, bags):
+    pairs = wordgraph.shared_word_edges(bags)
+    sizes = wordgraph.bag_sizes(bags)
+    got = graph.aggregate_neighbors(sizes, pairs, "size", {
+        "avg_words": lambda t: F.avg(t["dst_attr"]),
+        "bigger": lambda t: F.count_if(t["src_attr"] > t["dst_attr"])})
+    rows = {r.id: (r.avg_words, r.bigger) for r in got.collect()}
+    assert rows[1] == (pytest.approx(8 / 3), 0) and rows[2] == (2.0, 3)
+    assert sum(b for _, b in rows.values()) == 5

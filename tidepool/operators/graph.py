@@ -166,6 +166,29 @@ def pagerank_active(edges: DataFrame, rounds: int = 20, reset: float = RESET,
     return state.select("id", "rank")
 
 
+def triplets(vertices: DataFrame, edges: DataFrame, attr: str) -> DataFrame:
+    """(src, dst, src_attr, dst_attr): each edge with both endpoints' ``attr``."""
+    v = vertices.select("id", attr)
+    return (edges.select("src", "dst")
+            .join(v.select(F.col("id").alias("src"), F.col(attr).alias("src_attr")), "src")
+            .join(v.select(F.col("id").alias("dst"), F.col(attr).alias("dst_attr")), "dst")
+            .select("src", "dst", "src_attr", "dst_attr"))
+
+
+def aggregate_neighbors(vertices: DataFrame, edges: DataFrame, attr: str, aggs: dict, to: str = "src") -> DataFrame:
+    """(id, <agg names>): per vertex, aggregates over its edges' endpoint values.
+
+    ``aggs`` maps output names to functions of the triplet columns
+    (src_attr, dst_attr), e.g. ``{"avg_words": lambda t: F.avg(t["dst_attr"])}``.
+    Only vertices with at least one edge on the ``to`` side appear.  The
+    aggregation is partial before the shuffle, so a vertex with a very large
+    neighbourhood is combined map-side.
+    """
+    t = triplets(vertices, edges, attr)
+    cols = {"src_attr": F.col("src_attr"), "dst_attr": F.col("dst_attr")}
+    return t.groupBy(F.col(to).alias("id")).agg(*[fn(cols).alias(name) for name, fn in aggs.items()])
+
+
 def _fingerprint(e: DataFrame):
     row = e.agg(F.count(F.lit(1)).alias("n"),
                 F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("h")).first()

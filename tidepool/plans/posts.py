@@ -17,6 +17,7 @@ from ..sources.posts import FLAT_COLUMNS, earliest_delivery, flatten_posts, post
 from ..streaming.runner import read_batches, run, table_stream, write_batch, write_batches
 
 DEFAULT_MAX_FRIENDS = 500
+_TAGGED = ["text", "hashtags", "friends_count"]
 
 
 def _updates(spark, tables_dir):
@@ -79,20 +80,22 @@ def collect_keyword_posts(spark: SparkSession, tables_dir: str, keywords: Sequen
     """First ``limit`` English posts holding a tracked keyword, written to
     delimited files.  Keywords default to the tags named in the control stream."""
     kw = list(keywords) if keywords is not None else _default_tags(spark, tables_dir)
-    found = ops.first_posts(ops.track_keywords(read_posts(spark, tables_dir), kw), limit)
+    found = ops.first_posts(ops.track_keywords(read_posts(spark, tables_dir, ["created_at", "lang", "text"]), kw),
+                            limit)
     found = materialize(found.select("post_id", "created_at", "text"))
     _write_delimited(found, output_dir or fresh_dir(spark, "keyword-posts"))
     return found
 
 
 def sample_posts(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    return ops.sample_posts(read_posts(spark, tables_dir), fraction, seed).select(
+    return ops.sample_posts(read_posts(spark, tables_dir, ["created_at", "lang", "text"]), fraction, seed).select(
         "post_id", "created_at", "lang", "text")
 
 
 def collect_sampled_posts(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 42,
                           limit: int = 200_000, output_dir: str | None = None) -> DataFrame:
-    found = ops.first_posts(ops.sample_posts(read_posts(spark, tables_dir), fraction, seed), limit)
+    found = ops.first_posts(ops.sample_posts(read_posts(spark, tables_dir, ["created_at", "lang", "text"]),
+                                             fraction, seed), limit)
     found = materialize(found.select("post_id", "created_at", "lang", "text"))
     _write_delimited(found, output_dir or fresh_dir(spark, "sampled-posts"))
     return found
@@ -104,29 +107,30 @@ def filter_tagged_posts(spark: SparkSession, tables_dir: str, tags: Sequence[str
                         max_friends: int = DEFAULT_MAX_FRIENDS) -> DataFrame:
     """Tags default to the tags named in the control stream."""
     t = list(tags) if tags is not None else _default_tags(spark, tables_dir)
-    return ops.filter_tagged_posts(read_posts(spark, tables_dir), [x.lower() for x in t], max_friends)
+    return ops.filter_tagged_posts(read_posts(spark, tables_dir, _TAGGED), [x.lower() for x in t], max_friends)
 
 
 def filter_posts_asof(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Posts filtered by the rules in force when they arrived; matched texts are
     written to a delimited sink."""
-    found = materialize(ops.filter_posts_asof(read_posts(spark, tables_dir), _updates(spark, tables_dir))
+    found = materialize(ops.filter_posts_asof(read_posts(spark, tables_dir, _TAGGED), _updates(spark, tables_dir))
                         .select("post_id", "position", "tag", "text", "max_friends"))
     _write_delimited(found.select("post_id", "text"), output_dir or fresh_dir(spark, "matched-posts"))
     return found
 
 
 def tokenize_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.tokenize(read_posts(spark, tables_dir))
+    return ops.tokenize(read_posts(spark, tables_dir, ["text"]))
 
 
 def drop_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.drop_stopwords(ops.tokenize(read_posts(spark, tables_dir)), table(spark, tables_dir, "stopwords")) \
+    return ops.drop_stopwords(ops.tokenize(read_posts(spark, tables_dir, ["text"])),
+                              table(spark, tables_dir, "stopwords")) \
               .select("post_id", "position", "word")
 
 
 def interval_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    words = ops.drop_stopwords(ops.tokenize(read_posts(spark, tables_dir), "ingested_at"),
+    words = ops.drop_stopwords(ops.tokenize(read_posts(spark, tables_dir, ["text"]), "ingested_at"),
                                table(spark, tables_dir, "stopwords"))
     return ops.interval_word_counts(words)
 
@@ -137,7 +141,7 @@ def top_half_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trending_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """(matched posts, top words of each interval) of the trending-words chain."""
-    matched = ops.filter_posts_asof(read_posts(spark, tables_dir), _updates(spark, tables_dir))
+    matched = ops.filter_posts_asof(read_posts(spark, tables_dir, _TAGGED), _updates(spark, tables_dir))
     words = ops.drop_stopwords(ops.tokenize(matched.select("post_id", "text", "ingested_at"), "ingested_at"),
                                table(spark, tables_dir, "stopwords"))
     return matched, ops.top_half(ops.interval_word_counts(words))
@@ -178,22 +182,22 @@ def trending_word_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_limit_rules(spark: SparkSession, tables_dir: str, limits: Sequence[int] = (50, 100, 150),
                        seed: int = 42) -> DataFrame:
-    return ops.sample_limit_rules(ops.intervals(read_posts(spark, tables_dir)), limits, seed)
+    return ops.sample_limit_rules(ops.intervals(read_posts(spark, tables_dir, [])), limits, seed)
 
 
 def sample_tag_rules(spark: SparkSession, tables_dir: str, tags: Sequence[str] | None = None,
                      seed: int = 42) -> DataFrame:
     """Tags default to the tags named in the control stream."""
     t = list(tags) if tags is not None else _default_tags(spark, tables_dir)
-    return ops.sample_tag_rules(ops.intervals(read_posts(spark, tables_dir)), t, seed)
+    return ops.sample_tag_rules(ops.intervals(read_posts(spark, tables_dir, [])), t, seed)
 
 
 def hashtag_bursts(spark: SparkSession, tables_dir: str, min_count: int = 20) -> DataFrame:
-    return ops.hashtag_bursts(read_posts(spark, tables_dir), min_count)
+    return ops.hashtag_bursts(read_posts(spark, tables_dir, ["created_at", "hashtags"]), min_count)
 
 
 def frequent_hashtags(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
-    return ops.frequent_hashtags(read_posts(spark, tables_dir), share)
+    return ops.frequent_hashtags(read_posts(spark, tables_dir, ["hashtags"]), share)
 
 
 # DuckDB statements of the same results.

@@ -53,6 +53,16 @@ def earliest_delivery(flat: DataFrame) -> DataFrame:
         *flat.columns)
 
 
-def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flat posts, one per post_id (earliest delivery), from the landed table."""
-    return earliest_delivery(flatten_posts(spark.read.parquet(f"{tables_dir.rstrip('/')}/posts.parquet")))
+def posts(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
+    """Flat posts, one per post_id (earliest delivery), from the landed table.
+
+    ``columns`` limits the flat columns carried besides post_id and
+    ingested_at, so the scan reads (and the de-duplicating shuffle moves)
+    only those; nested fields such as the friend count are pruned too.
+    """
+    flat = flatten_posts(spark.read.parquet(f"{tables_dir.rstrip('/')}/posts.parquet"))
+    if columns is not None:
+        keep = ["post_id", "ingested_at"] + [c for c in FLAT_COLUMNS if c in columns and c not in
+                                             ("post_id", "ingested_at")]
+        flat = flat.select(*keep)
+    return earliest_delivery(flat)

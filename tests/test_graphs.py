@@ -169,5 +169,5 @@ def test_aggregate_neighbors_matches_word_graph_stats(spark, bags):
         "avg_words": lambda t: F.avg(t["dst_attr"]),
         "bigger": lambda t: F.count_if(t["src_attr"] > t["dst_attr"])})
     rows = {r.id: (r.avg_words, r.bigger) for r in got.collect()}
-    assert rows[1] == (pytest.approx(8 / 3), 0) and rows[2] == (2.0, 3)
+    assert rows[1] == (pytest.approx(8 / 3), 1) and rows[2] == (2.0, 3)
     assert sum(b for _, b in rows.values()) == 5

@@ -78,22 +78,26 @@ def rule_versions(updates: DataFrame, stream: str, value: str) -> DataFrame:
              .select(F.col("emitted_at").alias("valid_from"), "valid_to", "value"))
 
 
-def attach_asof(rows: DataFrame, versions: DataFrame, t: str, name: str, last_instant,
-                bucket_s: int = 60) -> DataFrame:
+def attach_asof(rows: DataFrame, versions: DataFrame, t: str, name: str, bucket_s: int = 60) -> DataFrame:
     """Left-join the version in force at ``rows[t]`` as column ``name`` (null
-    before the first version).
-
-    Versions are copied into the fixed-size time buckets they overlap (the
-    open-ended last one up to ``last_instant``), so the lookup is an equi-join
-    on the bucket plus a range check; exactly one version covers an instant.
+    before the first version).  Works on batch and streaming ``rows``.
+
+    Versions are copied into the fixed-size time buckets they overlap, so the
+    lookup is an equi-join on the bucket plus a range check; exactly one
+    version covers an instant.  The open-ended last version is kept only in
+    its start bucket, and rows later than that bucket look there, so no
+    bound on future times is needed.  The last start is read from the
+    (small) version table.
     """
     us = bucket_s * 1_000_000
+    last = versions.agg(F.max(F.unix_micros("valid_from"))).first()[0]
+    last_bucket = (last // us) if last is not None else 0
     b_from = F.floor(F.unix_micros("valid_from") / us)
-    end = F.coalesce(F.unix_micros("valid_to") - 1, F.lit(int(last_instant.timestamp() * 1_000_000)))
-    b_to = F.greatest(b_from, F.floor(end / us))
+    b_to = F.coalesce(F.floor((F.unix_micros("valid_to") - 1) / us), b_from)
     spread = versions.select(F.col("valid_from").alias("_vf"), F.col("valid_to").alias("_vt"),
-                             F.col("value").alias(name), F.explode(F.sequence(b_from, b_to)).alias("_vb"))
-    keyed = rows.withColumn("_rb", F.floor(F.unix_micros(t) / us))
+                             F.col("value").alias(name),
+                             F.explode(F.sequence(b_from, F.greatest(b_from, b_to))).alias("_vb"))
+    keyed = rows.withColumn("_rb", F.least(F.floor(F.unix_micros(t) / us), F.lit(last_bucket)))
     cond = ((F.col("_rb") == F.col("_vb")) & (F.col("_vf") <= F.col(t)) &
             (F.col("_vt").isNull() | (F.col(t) < F.col("_vt"))))
     return keyed.join(spread, cond, "left").drop("_rb", "_vb", "_vf", "_vt")
@@ -114,12 +118,9 @@ def posts_with_rules(posts: DataFrame, updates: DataFrame, bucket_s: int = 60) -
     the first limit update the limit is 1.
     """
     all_tags = control_tags(updates)
-    last = posts.agg(F.max("ingested_at")).first()[0]
-    if last is None:
-        return posts.withColumn("tags", _lower_list([])).withColumn("max_friends", F.lit(1))
-    p = attach_asof(posts, rule_versions(updates, "tags", "tags"), "ingested_at", "tags", last, bucket_s)
+    p = attach_asof(posts, rule_versions(updates, "tags", "tags"), "ingested_at", "tags", bucket_s)
     p = attach_asof(p, rule_versions(updates, "max_friends", "max_friends"), "ingested_at", "max_friends",
-                    last, bucket_s)
+                    bucket_s)
     all_lit = F.array(*[F.lit(t) for t in all_tags]) if all_tags else F.array().cast("array<string>")
     return (p.withColumn("tags", F.coalesce("tags", all_lit))
              .withColumn("max_friends", F.coalesce("max_friends", F.lit(1)).cast("int")))
@@ -135,6 +136,12 @@ def filter_posts_asof(posts: DataFrame, updates: DataFrame, bucket_s: int = 60)
                .select("post_id", "position", "tag", "text", "max_friends", "ingested_at"))
 
 
+def filter_posts_asof_stream(posts: DataFrame, updates: DataFrame, bucket_s: int = 60) -> DataFrame:
+    """Streaming form of ``filter_posts_asof``: the rule table is static for
+    the life of the query (stream-static joins)."""
+    return filter_posts_asof(posts, updates, bucket_s)
+
+
 def hashtag_bursts(posts: DataFrame, min_count: int = 20, size: str = "1 minute") -> DataFrame:
     """(window_start, window_end, tag, n): tags occurring at least ``min_count``
     times in a tumbling window of created_at."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _INT = "^[+-]?[0-9]+$"
@@ -10,7 +10,18 @@ _INT = "^[+-]?[0-9]+$"
 _MAX_EPOCH_S = 9_223_372_036_854
 
 
-def parse_activity_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream log files landing in ``folder``: (file_name, arrived_at, line),
+    arrived_at being the file's landing (modification) time."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(folder).select(F.col("_metadata.file_name").alias("file_name"),
+                                      F.col("_metadata.file_modification_time").alias("arrived_at"),
+                                      F.col("value").alias("line"))
+
+
+def parse_activity_log(log: DataFrame, keep=("entry_id", "arrived_at")) -> tuple[DataFrame, DataFrame]:
     """``(entry_id, arrived_at, line)`` -> typed rows and a quarantine.
 
     The line is split at every single space with trailing empty fields
@@ -19,8 +30,9 @@ def parse_activity_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     a signed 64-bit integer (epoch seconds, UTC), field 4 is the kind as
     written; further fields are ignored.
 
-    Returns ``(rows(entry_id, arrived_at, user_a, user_b, ts, kind),
-    quarantine(entry_id, arrived_at, line, reason))``.
+    Returns ``(rows(<keep>, user_a, user_b, ts, kind),
+    quarantine(<keep>, line, reason))`` where ``keep`` names the columns that
+    identify a line (entry_id and arrived_at for the landed log table).
     """
     f = F.split(F.regexp_replace("line", " +$", ""), " ", -1)
     a, b, s, k = (F.get(f, i) for i in range(4))
@@ -32,9 +44,10 @@ def parse_activity_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
                .when(ub.isNull(), "user_b is not a 32-bit integer")
                .when(secs.isNull(), "time is not a 64-bit integer")
                .when(F.abs(secs) > F.lit(_MAX_EPOCH_S), "time is outside the timestamp range"))
-    typed = log.select("entry_id", "arrived_at", "line", ua.alias("user_a"), ub.alias("user_b"),
+    keep = list(keep)
+    typed = log.select(*keep, "line", ua.alias("user_a"), ub.alias("user_b"),
                        secs.alias("_s"), k.alias("kind"), reason.alias("reason"))
     rows = typed.where(F.col("reason").isNull()).select(
-        "entry_id", "arrived_at", "user_a", "user_b", F.timestamp_seconds("_s").alias("ts"), "kind")
-    bad = typed.where(F.col("reason").isNotNull()).select("entry_id", "arrived_at", "line", "reason")
+        *keep, "user_a", "user_b", F.timestamp_seconds("_s").alias("ts"), "kind")
+    bad = typed.where(F.col("reason").isNotNull()).select(*keep, "line", "reason")
     return rows, bad

@@ -35,6 +35,39 @@ def append_to_parquet(df: DataFrame, path: str, checkpoint: str, every: str | No
     return _trigger(w.outputMode("append"), every).start()
 
 
+def append_delimited(df: DataFrame, path: str, checkpoint: str, every: str | None = None,
+                     rows_per_file: int = 100_000) -> StreamingQuery:
+    """Append rows to rolling delimited text files (exactly-once file sink):
+    a new file at least every ``rows_per_file`` rows; fields holding newlines,
+    quotes or commas are quoted."""
+    w = (df.writeStream.format("csv").option("path", path).option("checkpointLocation", checkpoint)
+           .option("maxRecordsPerFile", rows_per_file).option("header", "false"))
+    return _trigger(w.outputMode("append"), every).start()
+
+
+def collect_until(df: DataFrame, path: str, checkpoint: str, limit: int, every: str | None = None,
+                  poll_s: float = 1.0) -> StreamingQuery:
+    """Append at most ``limit`` rows of a stream to delimited files, then stop.
+
+    The streaming ``limit`` is kept in the checkpoint, so a restarted
+    collection never writes more than ``limit`` rows in total; the query is
+    stopped once the sink holds them all.
+    """
+    q = append_delimited(df.limit(limit), path, checkpoint, every)
+    if every is None:
+        return q
+    import time
+    written = {}
+    while q.isActive:
+        for p in q.recentProgress:
+            written[p.batchId] = p.sink.numOutputRows or 0
+        if sum(written.values()) >= limit:
+            q.stop()
+            break
+        time.sleep(poll_s)
+    return q
+
+
 def write_batches(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None],
                   every: str | None = None, output_mode: str = "append") -> StreamingQuery:
     """Run ``handler(batch_df, batch_id)`` for every micro-batch."""

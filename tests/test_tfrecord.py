@@ -1,0 +1,75 @@
+"""TFRecord shards assembled byte by byte from the public format description."""
+
+import os
+import struct
+import tempfile
+
+from tidepool.sources.examples import parse_examples
+from tidepool.sources.tfrecord import crc32c, masked_crc, read_example_shards
+
+
+def varint(v):
+    v &= (1 << 64) - 1
+    out = bytearray()
+    while True:
+        b = v & 0x7F
+        v >>= 7
+        out.append(b | (0x80 if v else 0))
+        if not v:
+            return bytes(out)
+
+
+def field(num, wt, payload):
+    key = varint((num << 3) | wt)
+    return key + (varint(len(payload)) + payload if wt == 2 else payload)
+
+
+def int64_feature(values, packed=True):
+    if packed:
+        body = field(1, 2, b"".join(varint(v) for v in values))
+    else:
+        body = b"".join(varint(1 << 3) + varint(v) for v in values)
+    return field(3, 2, body)
+
+
+def float_feature(values):
+    return field(2, 2, field(1, 2, struct.pack(f"<{len(values)}f", *values)))
+
+
+def example(feats):
+    entries = b"".join(field(1, 2, field(1, 2, k.encode()) + field(2, 2, v)) for k, v in feats.items())
+    return field(1, 2, entries)
+
+
+def record(payload):
+    head = struct.pack("<Q", len(payload))
+    return head + struct.pack("<I", masked_crc(head)) + payload + struct.pack("<I", masked_crc(payload))
+
+
+def test_crc32c_check_value():
+    assert crc32c(b"123456789") == 0xE3069283
+
+
+def test_shards_decode_and_validate(spark):
+    folder = tempfile.mkdtemp(prefix="tidepool-tfr-")
+    shard0 = [example({"label": int64_feature([1]), "index": int64_feature([0, 5, 5]),
+                       "value": float_feature([1.5, 2.0, 3.0])}),
+              example({"label": int64_feature([-1], packed=False), "index": int64_feature([7], packed=False),
+                       "value": float_feature([0.25])}),
+              example({"label": int64_feature([-1]), "index": int64_feature([]), "value": float_feature([])})]
+    shard1 = [example({"label": int64_feature([1]), "index": int64_feature([1, 2]),
+                       "value": float_feature([1.0])}),
+              example({"label": int64_feature([3]), "index": int64_feature([1]), "value": float_feature([1.0])})]
+    with open(os.path.join(folder, "shard-00"), "wb") as fh:
+        fh.write(b"".join(record(p) for p in shard0))
+    with open(os.path.join(folder, "shard-01"), "wb") as fh:
+        fh.write(b"".join(record(p) for p in shard1) + b"\x05\x00")  # a truncated tail
+    raw = read_example_shards(spark, folder, verify="true")
+    assert raw.rdd.getNumPartitions() == 2
+    rows = sorted(raw.collect())
+    assert [(r.shard, r.label, r["index"]) for r in rows] == [
+        (0, 1, [0, 5, 5]), (0, -1, [7]), (0, -1, []), (1, 1, [1, 2]), (1, 3, [1])]
+    ok, bad = parse_examples(raw)
+    assert sorted((r.shard, r.indices, r.vals) for r in ok.collect()) == [
+        (0, [], []), (0, [0, 5, 5], [1.5, 2.0, 3.0]), (0, [7], [0.25])]
+    assert sorted(r.reason for r in bad.collect()) == ["index and value lengths differ", "label is not 1 or -1"]

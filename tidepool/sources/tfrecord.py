@@ -1,0 +1,229 @@
+"""Sparse examples stored as TFRecord shards of ``tf.train.Example`` records.
+
+A Python data source with one input partition per shard file, so shards are
+read in parallel by the executors; each task decodes its records and yields
+Arrow batches.  Only the one record shape used here is decoded: an int64
+label, int64 feature indices and float feature values, each under a
+configurable feature name.
+
+Record framing (per record): 8-byte little-endian length, 4-byte masked
+CRC-32C of the length, the payload, 4-byte masked CRC-32C of the payload.
+The payload is an ``Example`` protobuf: ``features`` (field 1) holds map
+entries (field 1) of key (1, string) and ``Feature`` (2); a Feature holds a
+``float_list`` (2) or ``int64_list`` (3) whose values (field 1) may be packed
+or not.
+"""
+
+from __future__ import annotations
+
+import glob
+import os
+import struct
+
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+SCHEMA = "example_id bigint, shard int, label bigint, index array<bigint>, value array<float>"
+BATCH_ROWS = 4096
+
+_CRC_POLY = 0x82F63B78  # reversed Castagnoli polynomial
+_MASK_DELTA = 0xA282EAD8
+
+
+def _crc_table():
+    table = []
+    for n in range(256):
+        c = n
+        for _ in range(8):
+            c = (c >> 1) ^ _CRC_POLY if c & 1 else c >> 1
+        table.append(c)
+    return table
+
+
+_TABLE = _crc_table()
+
+
+def crc32c(data: bytes) -> int:
+    c = 0xFFFFFFFF
+    for b in data:
+        c = _TABLE[(c ^ b) & 0xFF] ^ (c >> 8)
+    return c ^ 0xFFFFFFFF
+
+
+def masked_crc(data: bytes) -> int:
+    c = crc32c(data)
+    return (((c >> 15) | (c << 17)) + _MASK_DELTA) & 0xFFFFFFFF
+
+
+def _varint(buf: bytes, pos: int) -> tuple[int, int]:
+    out = shift = 0
+    while True:
+        b = buf[pos]
+        pos += 1
+        out |= (b & 0x7F) << shift
+        if not b & 0x80:
+            return out, pos
+        shift += 7
+
+
+def _fields(buf: bytes):
+    """Yield (field_number, wire_type, value) of one protobuf message."""
+    pos, end = 0, len(buf)
+    while pos < end:
+        key, pos = _varint(buf, pos)
+        num, wt = key >> 3, key & 7
+        if wt == 0:
+            val, pos = _varint(buf, pos)
+        elif wt == 1:
+            val, pos = buf[pos:pos + 8], pos + 8
+        elif wt == 2:
+            ln, pos = _varint(buf, pos)
+            val, pos = buf[pos:pos + ln], pos + ln
+        elif wt == 5:
+            val, pos = buf[pos:pos + 4], pos + 4
+        else:
+            raise ValueError(f"unsupported wire type {wt}")
+        yield num, wt, val
+
+
+def _signed(v: int) -> int:
+    return v - (1 << 64) if v >= 1 << 63 else v
+
+
+def _int64s(feature: bytes) -> list[int]:
+    out = []
+    for num, _, lst in _fields(feature):
+        if num == 3:
+            for n, wt, v in _fields(lst):
+                if n != 1:
+                    continue
+                if wt == 2:
+                    pos = 0
+                    while pos < len(v):
+                        x, pos = _varint(v, pos)
+                        out.append(_signed(x))
+                else:
+                    out.append(_signed(v))
+    return out
+
+
+def _floats(feature: bytes) -> list[float]:
+    out = []
+    for num, _, lst in _fields(feature):
+        if num == 2:
+            for n, wt, v in _fields(lst):
+                if n != 1:
+                    continue
+                if wt == 2:
+                    out.extend(struct.unpack(f"<{len(v) // 4}f", v))
+                else:
+                    out.append(struct.unpack("<f", v)[0])
+    return out
+
+
+def decode_example(payload: bytes, label: str = "label", index: str = "index", value: str = "value"):
+    """(label, indices, values) of one serialized Example; absent parts are None."""
+    feats = {}
+    for num, _, features in _fields(payload):
+        if num != 1:
+            continue
+        for n, _, entry in _fields(features):
+            if n != 1:
+                continue
+            key, body = None, b""
+            for k, _, v in _fields(entry):
+                if k == 1:
+                    key = v.decode("utf-8")
+                elif k == 2:
+                    body = v
+            feats[key] = body
+    lab = _int64s(feats[label]) if label in feats else []
+    return (lab[0] if len(lab) == 1 else None,
+            _int64s(feats[index]) if index in feats else None,
+            _floats(feats[value]) if value in feats else None)
+
+
+def read_records(data: bytes, verify: bool = False):
+    """Yield the payloads of a TFRecord byte string; stops at a truncated tail."""
+    pos, end = 0, len(data)
+    while pos + 12 <= end:
+        head = data[pos:pos + 8]
+        (length,) = struct.unpack("<Q", head)
+        if verify and struct.unpack("<I", data[pos + 8:pos + 12])[0] != masked_crc(head):
+            raise ValueError("corrupt record length")
+        start = pos + 12
+        if start + length + 4 > end:
+            return
+        payload = data[start:start + length]
+        if verify and struct.unpack("<I", data[start + length:start + length + 4])[0] != masked_crc(payload):
+            raise ValueError("corrupt record payload")
+        yield payload
+        pos = start + length + 4
+
+
+class _Shard(InputPartition):
+    def __init__(self, path: str, shard: int):
+        super().__init__(shard)
+        self.path = path
+        self.shard = shard
+
+
+class _Reader(DataSourceReader):
+    def __init__(self, options):
+        self.options = options
+
+    def partitions(self):
+        path = self.options["path"]
+        pattern = self.options.get("pattern", "*")
+        files = sorted(glob.glob(os.path.join(path, pattern))) if os.path.isdir(path) else sorted(glob.glob(path))
+        files = [f for f in files if os.path.isfile(f) and not os.path.basename(f).startswith((".", "_"))]
+        return [_Shard(f, i) for i, f in enumerate(files)]
+
+    def read(self, partition):
+        import pyarrow as pa
+
+        names = (self.options.get("label", "label"), self.options.get("index", "index"),
+                 self.options.get("value", "value"))
+        verify = self.options.get("verify", "false").lower() == "true"
+        with open(partition.path, "rb") as fh:
+            data = fh.read()
+        cols = {"example_id": [], "shard": [], "label": [], "index": [], "value": []}
+        schema = pa.schema([("example_id", pa.int64()), ("shard", pa.int32()), ("label", pa.int64()),
+                            ("index", pa.list_(pa.int64())), ("value", pa.list_(pa.float32()))])
+        for i, payload in enumerate(read_records(data, verify)):
+            try:
+                lab, idx, val = decode_example(payload, *names)
+            except (ValueError, IndexError, UnicodeDecodeError, struct.error):
+                lab, idx, val = None, None, None
+            cols["example_id"].append((partition.shard << 40) + i)
+            cols["shard"].append(partition.shard)
+            cols["label"].append(lab)
+            cols["index"].append(idx)
+            cols["value"].append(val)
+            if len(cols["shard"]) >= BATCH_ROWS:
+                yield pa.RecordBatch.from_pydict(cols, schema=schema)
+                cols = {k: [] for k in cols}
+        if cols["shard"]:
+            yield pa.RecordBatch.from_pydict(cols, schema=schema)
+
+
+class SparseExampleShards(DataSource):
+    """``spark.read.format("sparse_example_shards").load(folder)``: one row per
+    record (example_id = shard << 40 | record number, shard = the file's
+    position in name order).  Undecodable records come out with null fields,
+    so validation quarantines them."""
+
+    @classmethod
+    def name(cls):
+        return "sparse_example_shards"
+
+    def schema(self):
+        return SCHEMA
+
+    def reader(self, schema):
+        return _Reader(self.options)
+
+
+def read_example_shards(spark, path: str, **options):
+    """Read a folder of TFRecord shards (one input partition per file)."""
+    spark.dataSource.register(SparseExampleShards)
+    return spark.read.format("sparse_example_shards").options(**options).load(path)

@@ -166,3 +166,15 @@ def test_minibatches_cover_each_worker(spark):
         steps = sorted(s for w, s in by if w == wk)
         assert steps == list(range(len(steps)))
         assert all(by[(wk, s)] == 7 for s in steps[:-1])
+
+
+def test_hot_feature_lookup_matches_plain_join(spark):
+    from tidepool.operators import skew
+    big = spark.range(0, 3000).select((F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id") % 50))
+                                      .alias("feature"), F.col("id").alias("row"))
+    vals = spark.range(0, 40).select(F.col("id").alias("feature"), (F.col("id") * 1.5).alias("weight"))
+    hot = skew.hot_keys(big, "feature", hot_factor=1, min_rows=10)
+    assert [r.feature for r in hot.collect()] == [0]
+    got = sorted(skew.lookup(big, vals, "feature", hot).collect())
+    want = sorted(big.join(vals, "feature", "left").collect())
+    assert got == want

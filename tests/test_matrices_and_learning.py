@@ -178,3 +178,11 @@ def test_hot_feature_lookup_matches_plain_join(spark):
     got = sorted(skew.lookup(big, vals, "feature", hot).collect())
     want = sorted(big.join(vals, "feature", "left").collect())
     assert got == want
+
+
+def test_transposed_random_cells_are_uncorrelated(spark):
+    m = linalg.random_matrix(spark, [(5, 300)], seed=11)
+    a = m.where("i < j").select("i", "j", F.col("v").alias("a"))
+    b = m.where("i > j").select(F.col("j").alias("i"), F.col("i").alias("j"), F.col("v").alias("b"))
+    r = a.join(b, ["i", "j"]).agg(F.corr("a", "b").alias("c"), F.count("*").alias("n")).first()
+    assert r.n == 300 * 299 // 2 and abs(r.c) < 0.02

@@ -22,16 +22,29 @@ def _unit(seed: int, matrix_id, i, j, stream: int) -> F.Column:
     return F.shiftrightunsigned(h, 11).cast("double") * F.lit(_TWO_M53)
 
 
+def _polar(seed: int, matrix_id, i, j):
+    """Box-Muller radius and angle shared by cells (i, j) and (j, i): one hash of
+    the unordered position gives two independent 32-bit uniforms."""
+    h = F.xxhash64(F.lit(seed), matrix_id, F.least(i, j), F.greatest(i, j))
+    u1 = (F.shiftrightunsigned(h, 32).cast("double") + F.lit(1.0)) * F.lit(2.0 ** -32)  # (0, 1]
+    u2 = F.pmod(h, F.lit(2 ** 32)).cast("double") * F.lit(2.0 ** -32)  # [0, 1)
+    return F.sqrt(F.lit(-2.0) * F.log(u1)), F.lit(2 * math.pi) * u2
+
+
 def cell_value(seed: int, matrix_id, i, j, distribution: str = "normal") -> F.Column:
-    """Deterministic random value of one cell: standard normal (Box-Muller on
-    two independent uniforms) or uniform on [0, 1)."""
+    """Deterministic random value of one cell.
+
+    normal: Box-Muller on the unordered position; the cell on or above the
+    diagonal takes the cosine branch and its transposed cell the sine branch,
+    so the two are independent standard normals from one hash.
+    uniform: on [0, 1) from a hash of the ordered position.
+    """
     if distribution == "uniform":
         return _unit(seed, matrix_id, i, j, 1)
     if distribution != "normal":
         raise ValueError("distribution must be 'normal' or 'uniform'")
-    u1 = F.lit(1.0) - _unit(seed, matrix_id, i, j, 1)  # (0, 1]
-    u2 = _unit(seed, matrix_id, i, j, 2)
-    return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+    r, theta = _polar(seed, matrix_id, i, j)
+    return r * F.when(i <= j, F.cos(theta)).otherwise(F.sin(theta))
 
 
 def matrix_dims(entries: DataFrame) -> DataFrame:
@@ -98,16 +111,26 @@ def random_trace_of_square(spark: SparkSession, matrix_id: int, n: int, seed: in
     """(matrix_id, n, trace) of tr(A*A) for the random stand-in ``random_matrix``
     would build for (matrix_id, n), without materializing A or its square.
 
-    Rows are generated in blocks of ``rows_per_partition`` row indices; each
-    row i visits j >= i and evaluates both A[i,j] and A[j,i], so every cell is
-    generated once and the product never exists.
+    Each row i visits j >= i and evaluates both A[i,j] and A[j,i], so every
+    cell is generated once and the product never exists.  Row i is generated
+    together with row n-1-i, so every task gets the same amount of work.
     """
-    parts = max(1, n // rows_per_partition)
-    rows = spark.range(0, n, numPartitions=parts).select(F.col("id").alias("i"))
-    pairs = rows.select("i", F.explode(F.sequence(F.col("i"), F.lit(n - 1))).alias("j"))
+    half = (n + 1) // 2
+    parts = max(1, half // max(1, rows_per_partition // 2))
+    pairs_of_rows = spark.range(0, half, numPartitions=parts)
+    rows = pairs_of_rows.select(F.explode(F.array_distinct(F.array(
+        F.col("id"), F.lit(n - 1) - F.col("id")))).alias("i"))
+    cells = rows.select("i", F.explode(F.sequence(F.col("i"), F.lit(n - 1))).alias("j"))
     mid = F.lit(matrix_id).cast("bigint")
-    a = cell_value(seed, mid, F.col("i"), F.col("j"), distribution)
-    at = cell_value(seed, mid, F.col("j"), F.col("i"), distribution)
-    contrib = F.when(F.col("i") == F.col("j"), a * a).otherwise(F.lit(2.0) * a * at)
-    return pairs.agg(F.sum(contrib).alias("trace")).select(
+    i, j = F.col("i"), F.col("j")
+    if distribution == "normal":
+        # both cells of the pair come from one radius and angle
+        r, theta = _polar(seed, mid, i, j)
+        c = F.cos(theta)
+        contrib = F.when(i == j, r * r * c * c).otherwise(F.lit(2.0) * r * r * c * F.sin(theta))
+    else:
+        a = cell_value(seed, mid, i, j, distribution)
+        at = cell_value(seed, mid, j, i, distribution)
+        contrib = F.when(i == j, a * a).otherwise(F.lit(2.0) * a * at)
+    return cells.agg(F.sum(contrib).alias("trace")).select(
         mid.alias("matrix_id"), F.lit(n).cast("bigint").alias("n"), "trace")

@@ -123,3 +123,59 @@ def test_trending_streams_equal_batch_on_closed_intervals(spark):
     want = pops.top_half(pops.interval_word_counts(words)).where(F.col("window_start") < F.lit(t0 + dt.timedelta(hours=1)))
     assert sorted(got.collect()) == sorted(want.collect())
     assert got.count() > 0
+
+
+def test_stream_collection_stops_at_the_limit_across_restarts(spark):
+    from tidepool.streaming.runner import collect_until
+
+    base = tempfile.mkdtemp(prefix="tidepool-stream-")
+    landing, out = os.path.join(base, "landing"), os.path.join(base, "out")
+    os.makedirs(landing)
+    land(landing, 0, [post(i, i) for i in range(1, 4)], "json")
+    land(landing, 1, [post(i, i) for i in range(4, 6)], "json")
+    def src():
+        return read_landed_json(spark, landing, 1).select("post_id", "text")
+
+    run(collect_until(src(), f"{out}/rows", f"{out}/ck", limit=4))
+    land(landing, 2, [post(i, i) for i in range(6, 9)], "json")
+    run(collect_until(src(), f"{out}/rows", f"{out}/ck", limit=4))
+    assert spark.read.schema("post_id bigint, text string").csv(f"{out}/rows").count() == 4
+
+
+def test_log_stream_ingest_equals_batch(spark):
+    from tidepool.plans.activity import ingest_log_stream
+    from tidepool.sources.activity import parse_activity_log, read_log_stream
+
+    base = tempfile.mkdtemp(prefix="tidepool-stream-")
+    landing, out = os.path.join(base, "landing"), os.path.join(base, "out")
+    os.makedirs(landing)
+    land(landing, 0, ["1 2 1772409664 RT", "userA userB ts kind", "3 4 1772409665 MT"], "log")
+    run(ingest_log_stream(read_log_stream(spark, landing, 1), out, keep=("file_name", "arrived_at")))
+    land(landing, 1, ["5 6 1772409666 RE", "7  8 1772409667 RT"], "log")
+    run(ingest_log_stream(read_log_stream(spark, landing, 1), out, keep=("file_name", "arrived_at")))
+    got = read_batches(spark, f"{out}/rows")
+    batch = spark.read.text(landing).select(F.col("_metadata.file_name").alias("file_name"),
+                                            F.col("_metadata.file_modification_time").alias("arrived_at"),
+                                            F.col("value").alias("line"))
+    want, bad = parse_activity_log(batch, keep=("file_name", "arrived_at"))
+    assert sorted(got.collect()) == sorted(want.collect()) and got.count() == 3
+    assert read_batches(spark, f"{out}/quarantine").count() == bad.count() == 2
+
+
+def test_text_lines_keep_file_order_across_small_splits(spark):
+    from tidepool.sources.lines import read_lines
+
+    folder = tempfile.mkdtemp(prefix="tidepool-lines-")
+    words = [f"w{i:05d}" for i in range(3000)]
+    with open(os.path.join(folder, "a.txt"), "w") as fh:
+        fh.write("\n".join(words[:2000]) + "\n")
+    with open(os.path.join(folder, "b.txt"), "w") as fh:
+        fh.write("\n".join(words[2000:]) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_lines(spark, folder).orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert [r.line for r in got] == words
+    assert [r.line_no for r in got] == list(range(3000))

@@ -28,12 +28,14 @@ def activity_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_activity_log(table(spark, tables_dir, "activity_log"))[0]
 
 
-def ingest_log_stream(log_stream: DataFrame, output_dir: str, every: str | None = None):
+def ingest_log_stream(log_stream: DataFrame, output_dir: str, every: str | None = None,
+                      keep=("entry_id", "arrived_at")):
     """Parse a stream of log lines into ``rows`` and ``quarantine`` tables
-    (per-batch folders, replay-safe); malformed lines never stop the stream."""
+    (per-batch folders, replay-safe); malformed lines never stop the stream.
+    ``keep`` names the columns identifying a line."""
     def handler(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        rows, bad = parse_activity_log(batch)
+        rows, bad = parse_activity_log(batch, keep)
         write_batch(rows, f"{output_dir}/rows", batch_id)
         write_batch(bad, f"{output_dir}/quarantine", batch_id)
         batch.unpersist()

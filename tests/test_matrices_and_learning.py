@@ -203,3 +203,14 @@ def test_block_and_coordinate_products_agree(spark):
     for key, v in coord.items():
         assert dense.get(key, 0.0) == pytest.approx(v, abs=1e-12)
     assert all(key in coord for key in dense)
+
+
+def test_error_curve_scores_every_snapshot(spark):
+    from tidepool.plans.learn import score_snapshots
+    ex = examples_df(spark, [(1, 22, 1, [(0, 1.0)]), (2, 22, -1, [(0, 1.0)]), (3, 22, 1, [])])
+    snaps = spark.createDataFrame([(0, 0, 0.0), (0, 10, 2.0), (0, 20, -1.0)], "feature bigint, step int, weight double") \
+        .select("feature", "weight", "step")
+    got = {r.step: (r.errors, r.total) for r in score_snapshots(ex, snaps, [0, 10, 20, 30]).collect()}
+    assert got == {0: (3, 3), 10: (2, 3), 20: (2, 3), 30: (3, 3)}
+    none = score_snapshots(ex.where("shard < 0"), snaps, [0, 10]).collect()
+    assert sorted((r.step, r.errors, r.total, r.error_rate) for r in none) == [(0, 0, 0, None), (10, 0, 0, None)]

@@ -114,8 +114,10 @@ def error_curve(spark: SparkSession, tables_dir: str, every: int = 10, batch_siz
 
 def score_snapshots(test: DataFrame, snapshots: DataFrame, steps: list[int]) -> DataFrame:
     """(step, errors, total, error_rate) of ``test`` against weight snapshots
-    (feature, weight, step).  Each test example is paired with each step
-    (a parameter-sized list), then margins are one join and one aggregation."""
+    (feature, weight, step), one row per requested step.  Each test example
+    is paired with each step (a parameter-sized list), then margins are one
+    join and one aggregation."""
+    spark = test.sparkSession
     ent = ops.entries(test).select("example_id", "feature", "x")
     dots = (ent.join(snapshots.select("step", "feature", "weight"), "feature")
                .groupBy("step", "example_id").agg(F.sum(F.col("weight") * F.col("x")).alias("_m")))
@@ -123,9 +125,11 @@ def score_snapshots(test: DataFrame, snapshots: DataFrame, steps: list[int]) ->
     scored = pairs.join(dots, ["step", "example_id"], "left").select(
         "step", "label", F.signum(F.coalesce("_m", F.lit(0.0))).cast("int").alias("prediction"))
     counted = ops.error_counts(scored)
-    if not steps:
-        return counted
-    return counted.select(F.col("step").cast("bigint").alias("step"), "errors", "total", "error_rate")
+    all_steps = spark.createDataFrame([(int(x),) for x in steps], "step int")
+    return (all_steps.join(counted, "step", "left")
+            .select(F.col("step").cast("bigint").alias("step"),
+                    F.coalesce("errors", F.lit(0)).cast("bigint").alias("errors"),
+                    F.coalesce("total", F.lit(0)).cast("bigint").alias("total"), "error_rate"))
 
 
 # DuckDB statements of the same results.

@@ -171,3 +171,15 @@ def test_aggregate_neighbors_matches_word_graph_stats(spark, bags):
     rows = {r.id: (r.avg_words, r.bigger) for r in got.collect()}
     assert rows[1] == (pytest.approx(8 / 3), 1) and rows[2] == (2.0, 3)
     assert sum(b for _, b in rows.values()) == 5
+
+
+def test_hot_words_are_split_without_changing_pairs(spark):
+    import random
+    rnd = random.Random(8)
+    data = [["hot"] + [rnd.choice("abcdefgh") for _ in range(rnd.randint(0, 2))] if i % 3 else
+            [rnd.choice("abcdefgh")] for i in range(90)]
+    b = spark.createDataFrame(list(enumerate(data)), "id bigint, words array<string>")
+    plain = {(r.src, r.dst) for r in wordgraph.shared_word_edges(b).collect()}
+    split = {(r.src, r.dst) for r in wordgraph.shared_word_edges(b, hot_factor=1, min_rows=5).collect()}
+    want = {(i, j) for i in range(90) for j in range(90) if i != j and set(data[i]) & set(data[j])}
+    assert plain == split == want

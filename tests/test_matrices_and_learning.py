@@ -214,3 +214,15 @@ def test_error_curve_scores_every_snapshot(spark):
     assert got == {0: (3, 3), 10: (2, 3), 20: (2, 3), 30: (3, 3)}
     none = score_snapshots(ex.where("shard < 0"), snaps, [0, 10]).collect()
     assert sorted((r.step, r.errors, r.total, r.error_rate) for r in none) == [(0, 0, 0, None), (10, 0, 0, None)]
+
+
+def test_salted_product_equals_plain_product(spark):
+    from tidepool.operators import skew
+    rows = [(1, 40, i, 0, float(i + 1)) for i in range(40)] + [(1, 40, 0, j, float(j - 3)) for j in range(40)]
+    a = spark.createDataFrame(rows, "matrix_id bigint, n int, i bigint, j bigint, v double").dropDuplicates(["i", "j"])
+    left = a.select("matrix_id", "i", F.col("j").alias("k"), F.col("v").alias("av"))
+    right = a.select("matrix_id", F.col("i").alias("k"), "j", F.col("v").alias("bv"))
+    plain = sorted(left.join(right, ["matrix_id", "k"]).collect())
+    split = sorted(skew.salted_join(left, right, ["matrix_id", "k"], "i", hot_factor=1, min_rows=5)
+                   .select(*left.join(right, ["matrix_id", "k"]).columns).collect())
+    assert plain == split and len(plain) == 40 * 40 + 39

@@ -13,6 +13,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .skew import salted_join
+
 _TWO_M53 = 2.0 ** -53
 
 
@@ -78,10 +80,12 @@ def random_matrix(spark: SparkSession, dims: list[tuple[int, int]], seed: int =
 
 def matmul(a: DataFrame, b: DataFrame) -> DataFrame:
     """Sparse product per matrix_id: cells (i, j) with some k present on both
-    sides; partially aggregated per output cell before the shuffle."""
+    sides; partially aggregated per output cell before the shuffle.  An inner
+    index k with very many cells is split into slices by row
+    (``skew.salted_join``)."""
     left = a.select("matrix_id", "i", F.col("j").alias("k"), F.col("v").alias("av"))
     right = b.select("matrix_id", F.col("i").alias("k"), "j", F.col("v").alias("bv"))
-    return (left.join(right, ["matrix_id", "k"])
+    return (salted_join(left, right, ["matrix_id", "k"], "i")
                 .groupBy("matrix_id", "i", "j").agg(F.sum(F.col("av") * F.col("bv")).alias("v")))
 
 

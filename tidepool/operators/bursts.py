@@ -47,6 +47,8 @@ def burst_windows(rows: DataFrame, size_s: int = 60, slide_s: int | None = None,
     spans = (marked.select("kind", c.alias("c"), last_start.alias("hi"))
                    .where(F.col("c") <= F.col("hi"))
                    .groupBy("kind", "c", "hi").agg(F.count(F.lit(1)).alias("m")))
+    if slide < size_s:
+        spans = _near_bursts(spans, size_s, min_count)
     per_window = (spans.select("kind", "m", F.explode(F.sequence("c", "hi", F.lit(slide))).alias("s"))
                        .groupBy("s", "kind").agg(F.sum("m").cast("bigint").alias("n"))
                        .where(F.col("n") >= min_count))
@@ -55,6 +57,29 @@ def burst_windows(rows: DataFrame, size_s: int = 60, slide_s: int | None = None,
                              "kind", "n")
 
 
+def _near_bursts(spans: DataFrame, size_s: int, min_count: int) -> DataFrame:
+    """Keep only spans that can feed a window reaching ``min_count``.
+
+    A window starting in bucket b (buckets are ``size_s`` long) lies inside
+    buckets b and b+1, so it can only reach the threshold when the counted
+    rows of those two buckets do; lateness only lowers counts, so this test
+    never drops a burst.  Every span feeding a window of a candidate bucket
+    has that bucket among its (at most two) start buckets, so such windows
+    keep all their spans.
+    """
+    row_bucket = F.floor(F.col("hi") / size_s)
+    per_bucket = spans.groupBy("kind", row_bucket.alias("b")).agg(F.sum("m").alias("cnt"))
+    following = per_bucket.select("kind", (F.col("b") - 1).alias("b"), F.col("cnt").alias("cnt_next"))
+    cand = (per_bucket.join(following, ["kind", "b"], "full")
+            .where(F.coalesce("cnt", F.lit(0)) + F.coalesce("cnt_next", F.lit(0)) >= min_count)
+            .select("kind", "b"))
+    keyed = spans.select("*", F.array_distinct(F.array(F.floor(F.col("c") / size_s),
+                                                        F.floor(F.col("hi") / size_s))).alias("_bs"))
+    hits = (keyed.select("kind", "c", "hi", F.explode("_bs").alias("b"))
+                 .join(cand, ["kind", "b"], "left_semi").select("kind", "c", "hi").distinct())
+    return spans.join(hits, ["kind", "c", "hi"], "left_semi")
+
+
 def report_lines(bursts: DataFrame) -> DataFrame:
     """(line): 'TimeWindow{start=S, end=E} Count: N Type: K' with epoch milliseconds."""
     return bursts.select(F.format_string(

@@ -60,12 +60,13 @@ class _SplitEdges:
         spark = weighted.sparkSession
         self.partitions = shuffle_partitions(spark)
         deg = materialize(weighted.groupBy("src").agg(F.count(F.lit(1)).alias("d")))
-        total = deg.agg(F.sum("d")).first()[0] or 0
-        threshold = max(min_hot, total // max(1, hot_factor * self.partitions))
-        hot = deg.where(F.col("d") > threshold).select(F.col("src").alias("id"))
-        self.hot_ids = materialize(hot)
-        self.n_hot = self.hot_ids.count()
-        if self.n_hot:
+        stats = deg.agg(F.sum("d").alias("total"), F.max("d").alias("top")).first()
+        threshold = max(min_hot, (stats["total"] or 0) // max(1, hot_factor * self.partitions))
+        self.n_hot = 0
+        self.hot = None
+        if (stats["top"] or 0) > threshold:
+            self.hot_ids = materialize(deg.where(F.col("d") > threshold).select(F.col("src").alias("id")))
+            self.n_hot = self.hot_ids.count()
             tagged = weighted.join(F.broadcast(self.hot_ids.withColumnRenamed("id", "src")
                                                .withColumn("_hot", F.lit(True))), "src", "left")
             self.cold = materialize(tagged.where(F.col("_hot").isNull()).drop("_hot")
@@ -74,7 +75,7 @@ class _SplitEdges:
                                    .repartition(self.partitions, "src", "dst"))
         else:
             self.cold = materialize(weighted.repartition(self.partitions, "src"))
-            self.hot = None
+        self.sources = deg.select(F.col("src").alias("id"))
 
     def received(self, ranks: DataFrame) -> DataFrame:
         """(id, received): sum of rank(src) * w over edges, per destination."""
@@ -103,7 +104,7 @@ def pagerank(edges: DataFrame, rounds: int = 10, reset: float = RESET, damping:
     deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
     weighted = e.join(deg, "src").select("src", "dst", (F.lit(1.0) / F.col("d")).alias("w"))
     split = _SplitEdges(weighted)
-    ranks = materialize(deg.select(F.col("src").alias("id"), F.lit(1.0).alias("rank")))
+    ranks = split.sources.withColumn("rank", F.lit(1.0))
     for i in range(rounds):
         ranks = split.received(ranks).select(
             "id", (F.lit(reset) + F.lit(damping) * F.col("received")).alias("rank"))

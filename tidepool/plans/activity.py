@@ -52,6 +52,11 @@ def activity_log_ingest(spark: SparkSession, tables_dir: str, output_dir: str |
         return spark.createDataFrame([], ROW_SCHEMA)
 
 
+def activity_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(entry_id, arrived_at, line, reason) of every malformed log line."""
+    return parse_activity_log(table(spark, tables_dir, "activity_log"))[1]
+
+
 def _write_report(spark, found: DataFrame, output_dir: str | None, label: str) -> DataFrame:
     out = output_dir or fresh_dir(spark, label)
     bursts.report_lines(found).write.text(out)
@@ -115,6 +120,22 @@ WHERE len(f) >= 4
   AND abs(TRY_CAST(f[3] AS BIGINT)) <= 9223372036854
 """
 
+ACTIVITY_LOG_QUARANTINE_SQL = r"""
+WITH p AS (SELECT entry_id, arrived_at, line, string_split(regexp_replace(line, ' +$', ''), ' ') AS f
+           FROM activity_log),
+c AS (SELECT *, CASE
+        WHEN len(f) < 4 THEN 'fewer than four fields'
+        WHEN NOT regexp_full_match(f[1], '[+-]?[0-9]+') OR TRY_CAST(f[1] AS INTEGER) IS NULL
+          THEN 'user_a is not a 32-bit integer'
+        WHEN NOT regexp_full_match(f[2], '[+-]?[0-9]+') OR TRY_CAST(f[2] AS INTEGER) IS NULL
+          THEN 'user_b is not a 32-bit integer'
+        WHEN NOT regexp_full_match(f[3], '[+-]?[0-9]+') OR TRY_CAST(f[3] AS BIGINT) IS NULL
+          THEN 'time is not a 64-bit integer'
+        WHEN abs(TRY_CAST(f[3] AS BIGINT)) > 9223372036854 THEN 'time is outside the timestamp range'
+      END AS reason FROM p)
+SELECT entry_id, arrived_at, line, reason FROM c WHERE reason IS NOT NULL
+"""
+
 ACTIVITY_LOG_INGEST_SQL = f"""
 SELECT entry_id, arrived_at, user_a, user_b, to_timestamp(s) AS ts, kind FROM ({ACTIVITY_ROWS_SQL})
 """

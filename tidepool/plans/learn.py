@@ -26,6 +26,11 @@ def sparse_example_ingest(spark: SparkSession, tables_dir: str, output_dir: str
     return spark.read.parquet(f"{out}/examples")
 
 
+def example_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(example_id, shard, reason) of every invalid example."""
+    return parse_examples(table(spark, tables_dir, "examples"))[1]
+
+
 def ingest_example_shards(spark: SparkSession, shards_dir: str, output_dir: str, **options) -> DataFrame:
     """The same ingest over a folder of TFRecord shards (one task per shard)."""
     from ..sources.tfrecord import read_example_shards
@@ -144,6 +149,20 @@ WHERE label IN (1, -1) AND len(index) = len(value)
 
 SPARSE_EXAMPLE_INGEST_SQL = VALID_EXAMPLES_SQL
 
+EXAMPLE_QUARANTINE_SQL = """
+SELECT * FROM (
+  SELECT example_id, shard, CASE
+      WHEN label IS NULL OR label NOT IN (1, -1) THEN 'label is not 1 or -1'
+      WHEN index IS NULL OR value IS NULL THEN 'missing index or value array'
+      WHEN len(index) <> len(value) THEN 'index and value lengths differ'
+      WHEN NOT coalesce(list_bool_and(list_transform(index, lambda i: i IS NOT NULL AND i >= 0
+                                                     AND i < 33762578)), true)
+        THEN 'index outside the feature range'
+    END AS reason
+  FROM examples)
+WHERE reason IS NOT NULL
+"""
+
 HOLDOUT_SPLIT_SQL = f"""
 SELECT example_id, shard, CASE WHEN shard = 22 THEN 'test' ELSE 'train' END AS split,
        CASE WHEN shard = 22 THEN NULL ELSE least(shard // 5, 4)::INTEGER END AS worker

@@ -34,6 +34,11 @@ def link_list_ingest(spark: SparkSession, tables_dir: str, output_dir: str | Non
     return spark.read.parquet(f"{out}/outcome=links").select("line_no", "src", "dst")
 
 
+def link_list_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(line_no, line) of every non-comment line that is not a valid link."""
+    return parse_link_lines(table(spark, tables_dir, "link_lines"))[1]
+
+
 def distinct_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.distinct_edges(_edges(spark, tables_dir))
 
@@ -83,6 +88,12 @@ WHERE regexp_full_match(coalesce(f[1], ''), '[0-9]+') AND regexp_full_match(coal
 
 LINK_LIST_INGEST_SQL = VALID_LINKS_SQL
 
+LINK_LIST_QUARANTINE_SQL = f"""
+SELECT line_no, line FROM link_lines
+WHERE NOT (regexp_full_match(line, '[ \t\n\x0B\f\r]*') OR starts_with(line, '#'))
+  AND line_no NOT IN (SELECT line_no FROM ({VALID_LINKS_SQL}))
+"""
+
 DISTINCT_LINKS_SQL = f"SELECT DISTINCT src, dst FROM ({VALID_LINKS_SQL})"
 
 ADJACENCY_LISTS_SQL = f"""

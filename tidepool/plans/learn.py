@@ -112,11 +112,18 @@ def error_curve(spark: SparkSession, tables_dir: str, every: int = 10, batch_siz
         snaps.write.mode("append").partitionBy("step").parquet(f"{out}/weights")
 
     ops.train_rounds(ex, split, s, 1, batch_size, lr, seed, snapshot_every=every, on_snapshots=save)
-    snaps = spark.read.parquet(f"{out}/weights")
+    snaps = spark.read.schema("feature bigint, weight double, step int").parquet(f"{out}/weights") \
+        if _exists(spark, f"{out}/weights") else spark.createDataFrame([], "feature bigint, weight double, step int")
     test = ex.join(split.where(F.col("split") == "test").select("example_id"), "example_id")
     return score_snapshots(test, snaps, list(range(0, s + 1, every)))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def score_snapshots(test: DataFrame, snapshots: DataFrame, steps: list[int]) -> DataFrame:
     """(step, errors, total, error_rate) of ``test`` against weight snapshots
     (feature, weight, step), one row per requested step.  Each test example

@@ -31,7 +31,8 @@ def link_list_ingest(spark: SparkSession, tables_dir: str, output_dir: str | Non
                                     F.lit(None).cast("bigint").alias("dst"), "line",
                                     F.lit("quarantine").alias("outcome"))))
     both.write.partitionBy("outcome").parquet(out)
-    return spark.read.parquet(f"{out}/outcome=links").select("line_no", "src", "dst")
+    schema = "line_no bigint, src bigint, dst bigint, line string, outcome string"
+    return spark.read.schema(schema).parquet(out).where(F.col("outcome") == "links").select("line_no", "src", "dst")
 
 
 def link_list_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

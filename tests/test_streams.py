@@ -179,3 +179,19 @@ def test_text_lines_keep_file_order_across_small_splits(spark):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert [r.line for r in got] == words
     assert [r.line_no for r in got] == list(range(3000))
+
+
+def test_link_and_bag_text_files(spark):
+    from tidepool.sources.bags import read_word_bag_file
+    from tidepool.sources.links import read_link_file
+
+    folder = tempfile.mkdtemp(prefix="tidepool-text-")
+    with open(os.path.join(folder, "links.txt"), "w") as fh:
+        fh.write("# comment\n1\t2\n2 3 extra\nbad line\n\n3\t1\n")
+    ok, bad = read_link_file(spark, os.path.join(folder, "links.txt"))
+    assert sorted((r.src, r.dst) for r in ok.collect()) == [(1, 2), (2, 3), (3, 1)]
+    assert [r.line for r in bad.collect()] == ["bad line"]
+    with open(os.path.join(folder, "bags.txt"), "w") as fh:
+        fh.write("a,b,\n\nc,,d\n")
+    got = {r.id: r.words for r in read_word_bag_file(spark, os.path.join(folder, "bags.txt")).collect()}
+    assert got == {0: ["a", "b"], 1: [], 2: ["c", "", "d"]}

@@ -30,3 +30,9 @@ def parse_link_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ok = F.col("src").isNotNull() & F.col("dst").isNotNull()
     return (typed.where(ok).select("line_no", "src", "dst"),
             typed.where(~ok).select("line_no", "line"))
+
+
+def read_link_file(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse a link list stored as text files (``src<whitespace>dst`` lines)."""
+    from .lines import read_lines
+    return parse_link_lines(read_lines(spark, path))

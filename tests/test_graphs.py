@@ -183,3 +183,11 @@ def test_hot_words_are_split_without_changing_pairs(spark):
     split = {(r.src, r.dst) for r in wordgraph.shared_word_edges(b, hot_factor=1, min_rows=5).collect()}
     want = {(i, j) for i in range(90) for j in range(90) if i != j and set(data[i]) & set(data[j])}
     assert plain == split == want
+
+
+@pytest.mark.parametrize("limit", [5, 1500])
+def test_first_rows_small_and_large_limits(spark, limit):
+    from tidepool.operators.ordering import first_rows
+    df = spark.range(0, 3000).select((F.col("id") * 7 % 3000).alias("k"), F.col("id"))
+    got = sorted(r.k for r in first_rows(df, ["k"], limit, top_k_max=100).collect())
+    assert got == list(range(limit))

@@ -50,12 +50,27 @@ def number_rows(df: DataFrame, order_by: Sequence, start: int = 0, name: str = "
     earlier = Window.partitionBy(*partition_by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = runs.select(_PID, *partition_by, "_tp_m0",
                           (F.coalesce(F.sum("_tp_n").over(earlier), F.lit(0)) + F.lit(start)).alias("_tp_off"))
-    # One row per (partition, group run): at most partitions + groups rows.
-    joined = ranged.join(offsets, [_PID, *partition_by])
+    # One row per (partition, group run): at most partitions + groups rows;
+    # without groups that is one row per partition, a bounded broadcast.
+    joined = ranged.join(F.broadcast(offsets) if not partition_by else offsets, [_PID, *partition_by])
     return (joined.withColumn(name, (F.col("_tp_off") + F.col(_MID) - F.col("_tp_m0")).cast("bigint"))
                   .drop(_PID, _MID, "_tp_off", "_tp_m0"))
 
 
+def first_rows(df: DataFrame, order_by: Sequence, limit: int, top_k_max: int = 1000) -> DataFrame:
+    """The first ``limit`` rows in ``order_by`` order (give a unique ordering).
+
+    Small limits use Spark's top-k (each partition keeps ``limit`` rows and
+    one task merges them).  Larger limits would make that merge hold
+    ``limit`` rows per partition, so they number the rows in a distributed
+    range-partitioned pass instead and keep the first ``limit``.
+    """
+    if limit <= top_k_max:
+        return df.orderBy(*order_by).limit(limit)
+    numbered = number_rows(df, order_by, name="_tp_rank")
+    return numbered.where(F.col("_tp_rank") < limit).drop("_tp_rank")
+
+
 def running_max_before(df: DataFrame, order_by: Sequence, value: str,
                        name: str = "max_before", partitions: int | None = None) -> DataFrame:
     """Append, for every row, the greatest ``value`` (a bigint column) among all

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import ASCII_WS, is_alphabetic, seeded_hash, strip_one_hash
+from .ordering import first_rows
 
 TWO32 = 2 ** 32
 
@@ -44,8 +45,9 @@ def sample_posts(posts: DataFrame, fraction: float = 0.1, seed: int = 42) -> Dat
 
 
 def first_posts(posts: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` posts by (created_at, post_id) (a top-k, not a sort)."""
-    return posts.orderBy("created_at", "post_id").limit(limit)
+    """The first ``limit`` posts by (created_at, post_id), never funnelled
+    through one task for large limits (``ordering.first_rows``)."""
+    return first_rows(posts, ["created_at", "post_id"], limit)
 
 
 # ---------------------------------------------------------------- hashtags

@@ -109,3 +109,19 @@ def test_approx_distinct_users_within_bounds(spark):
     assert len(got) == len(exact)
     for r in got:
         assert r.users_est == pytest.approx(exact[r.window_start], rel=0.05)
+
+
+@pytest.mark.parametrize("delay", [0, 100, 30, 250])
+def test_tumbling_form_equals_running_maximum_form(spark, delay):
+    import random
+    rnd = random.Random(delay)
+    secs = [rnd.randint(0, 900) for _ in range(400)] + [rnd.randint(400, 500)] * 30
+    rnd.shuffle(secs)
+    r = rows_at(spark, secs).withColumn("kind", F.when(F.col("entry_id") % 3 == 0, "MT").otherwise("RT"))
+    a = counts_by_kind(bursts.burst_windows(r, 60, 60, delay, 2))
+    b = counts_by_kind(bursts.tumbling_burst_windows(r, 60, delay, 2))
+    assert a == b and a
+
+
+def counts_by_kind(df):
+    return {(int(r.window_start.replace(tzinfo=UTC).timestamp()), r.kind): r.n for r in df.collect()}

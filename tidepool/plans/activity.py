@@ -1,7 +1,10 @@
 """Jobs over the ``activity_log`` table: typed ingest and burst detection.
 
 The batch burst jobs decide lateness exactly from the arrival order
-(arrived_at, entry_id) and close every window at the end of input.  The
+(arrived_at, entry_id) and close every window at the end of input: tumbling
+windows through per-bucket minima of the arrival key (no ordering of the
+rows at all), sliding windows through a running maximum of event time over
+the arrival order.  The
 streaming job uses Spark's event-time watermark instead, whose drops depend
 on micro-batch boundaries.
 """
@@ -13,7 +16,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from ..operators import bursts
-from ..session import fresh_dir, table
+from ..session import fresh_dir, materialize, table
 from ..sources.activity import parse_activity_log
 from ..streaming.runner import append_to_parquet, read_batches, run, table_stream, write_batch, write_batches
 
@@ -57,6 +60,15 @@ def activity_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_activity_log(table(spark, tables_dir, "activity_log"))[1]
 
 
+def _tumbling(spark, tables_dir, delay_s: int, min_count: int) -> DataFrame:
+    """Tumbling bursts; the parsed rows are cached for the two passes over them
+    and released once the (small) result is materialized."""
+    rows = activity_rows(spark, tables_dir).select("entry_id", "arrived_at", "ts", "kind").persist()
+    found = materialize(bursts.tumbling_burst_windows(rows, 60, delay_s, min_count))
+    rows.unpersist()
+    return found
+
+
 def _write_report(spark, found: DataFrame, output_dir: str | None, label: str) -> DataFrame:
     out = output_dir or fresh_dir(spark, label)
     bursts.report_lines(found).write.text(out)
@@ -66,8 +78,7 @@ def _write_report(spark, found: DataFrame, output_dir: str | None, label: str) -
 def tumbling_bursts(spark: SparkSession, tables_dir: str, min_count: int = 100,
                     output_dir: str | None = None) -> DataFrame:
     """One-minute windows per kind with at least ``min_count`` in-order rows."""
-    found = bursts.burst_windows(activity_rows(spark, tables_dir), 60, 60, 0, min_count)
-    return _write_report(spark, found, output_dir, "tumbling-bursts")
+    return _write_report(spark, _tumbling(spark, tables_dir, 0, min_count), output_dir, "tumbling-bursts")
 
 
 def sliding_bursts(spark: SparkSession, tables_dir: str, min_count: int = 100,
@@ -81,13 +92,12 @@ def late_tolerant_bursts(spark: SparkSession, tables_dir: str, min_count: int =
                          output_dir: str | None = None) -> DataFrame:
     """One-minute tumbling windows accepting rows up to ``delay_s`` behind the
     greatest event time that arrived before them."""
-    found = bursts.burst_windows(activity_rows(spark, tables_dir), 60, 60, delay_s, min_count)
-    return _write_report(spark, found, output_dir, "late-bursts")
+    return _write_report(spark, _tumbling(spark, tables_dir, delay_s, min_count), output_dir, "late-bursts")
 
 
 def burst_report_lines(spark: SparkSession, tables_dir: str, min_count: int = 100,
                        output_dir: str | None = None) -> DataFrame:
-    lines = bursts.report_lines(bursts.burst_windows(activity_rows(spark, tables_dir), 60, 60, 0, min_count))
+    lines = bursts.report_lines(_tumbling(spark, tables_dir, 0, min_count))
     lines.write.text(output_dir or fresh_dir(spark, "burst-lines"))
     return lines
 

@@ -47,6 +47,7 @@ def ingest_log_stream(log_stream: DataFrame, output_dir: str, every: str | None
 
 
 def activity_log_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Typed activity rows, streamed from the landed log; malformed lines go to a quarantine with a reason."""
     out = output_dir or fresh_dir(spark, "activity-ingest")
     run(ingest_log_stream(table_stream(spark, tables_dir, "activity_log"), out))
     try:
@@ -97,6 +98,7 @@ def late_tolerant_bursts(spark: SparkSession, tables_dir: str, min_count: int =
 
 def burst_report_lines(spark: SparkSession, tables_dir: str, min_count: int = 100,
                        output_dir: str | None = None) -> DataFrame:
+    """One fixed-format text line per one-minute burst, written as text files."""
     lines = bursts.report_lines(_tumbling(spark, tables_dir, 0, min_count))
     lines.write.text(output_dir or fresh_dir(spark, "burst-lines"))
     return lines

@@ -18,10 +18,12 @@ def number_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def anagram_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(line_no, word, signature): every word line with its code points sorted."""
     return an.anagram_keys(table(spark, tables_dir, "word_lines"))
 
 
 def anagram_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(signature, n, members): word lines grouped by sorted code points, repeats kept."""
     return an.anagram_groups(an.anagram_keys(table(spark, tables_dir, "word_lines")))
 
 

@@ -11,6 +11,7 @@ from ..sources.examples import parse_examples
 
 
 def valid_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid sparse examples (example_id, shard, label, indices, vals)."""
     return parse_examples(table(spark, tables_dir, "examples"))[0]
 
 
@@ -43,20 +44,24 @@ def ingest_example_shards(spark: SparkSession, shards_dir: str, output_dir: str,
 
 
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(example_id, shard, split, worker): five training workers by shard, the last shard held out."""
     return ops.holdout_split(valid_examples(spark, tables_dir))
 
 
 def minibatches(spark: SparkSession, tables_dir: str, batch_size: int = 100, seed: int = 42,
                 epoch: int = 0) -> DataFrame:
+    """(example_id, worker, step): each worker's examples in seeded order, cut into batches."""
     split = ops.holdout_split(valid_examples(spark, tables_dir))
     return ops.minibatches(split.where(F.col("split") == "train"), batch_size, seed, epoch)
 
 
 def vector_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(example_id, total, squared_norm) of every stored example's values."""
     return ops.vector_stats(table(spark, tables_dir, "examples"), "value")
 
 
 def densify_examples(spark: SparkSession, tables_dir: str, dim: int = 13) -> DataFrame:
+    """(example_id, dense): the first ``dim`` features of each valid example as a dense array."""
     return ops.densify_examples(valid_examples(spark, tables_dir), dim)
 
 
@@ -87,11 +92,13 @@ def train_sync_sgd(spark: SparkSession, tables_dir: str, steps: int = 20_000, lr
 
 def train_local_minibatch_sgd(spark: SparkSession, tables_dir: str, rounds: int = 20, local_steps: int = 10,
                               batch_size: int = 100, lr: float = 0.01, seed: int = 42) -> DataFrame:
+    """Local-step minibatch SGD: each worker takes several steps from a shared snapshot per round."""
     return _train(spark, tables_dir, rounds, local_steps, batch_size, lr, seed)
 
 
 def train_local_sgd(spark: SparkSession, tables_dir: str, rounds: int = 100, local_steps: int = 100,
                     lr: float = 0.01, seed: int = 42) -> DataFrame:
+    """Local-step single-example SGD with the workers' changes summed every round."""
     return _train(spark, tables_dir, rounds, local_steps, 1, lr, seed)
 
 

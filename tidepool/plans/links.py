@@ -41,18 +41,22 @@ def link_list_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(src, dst): valid links without repeats, self-loops kept."""
     return graph.distinct_edges(_edges(spark, tables_dir))
 
 
 def adjacency_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(src, neighbors): distinct out-neighbours of every source, ascending."""
     return graph.adjacency_lists(_edges(spark, tables_dir))
 
 
 def out_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(id, out_degree) of every vertex of the link graph, 0 for vertices that only receive."""
     return graph.out_degrees(_edges(spark, tables_dir))
 
 
 def rank_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(src, dst, contribution): each source's rank 1.0 split over its distinct links."""
     return graph.rank_contributions(_edges(spark, tables_dir))
 
 
@@ -68,10 +72,12 @@ def pagerank(spark: SparkSession, tables_dir: str, rounds: int = 10,
 
 
 def pagerank_active(spark: SparkSession, tables_dir: str, rounds: int = 20) -> DataFrame:
+    """Vertex-program PageRank on the link multigraph (all vertices start at 0.15)."""
     return graph.pagerank_active(_edges(spark, tables_dir), rounds=rounds)
 
 
 def link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(id, component): weakly connected components of the link graph."""
     return graph.connected_components(_edges(spark, tables_dir))
 
 

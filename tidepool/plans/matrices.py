@@ -25,15 +25,18 @@ def random_matrix(spark: SparkSession, tables_dir: str, seed: int = 42, distribu
 
 
 def matmul(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(matrix_id, i, j, v): the square of every stored sparse matrix."""
     e = _entries(spark, tables_dir)
     return linalg.matmul(e, e)
 
 
 def trace_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(trace): sum of the traces of all stored matrices."""
     return linalg.trace_sum(_entries(spark, tables_dir))
 
 
 def trace_of_square(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(matrix_id, trace): tr(A*A) of every stored matrix, without forming the product."""
     return linalg.trace_of_square(_entries(spark, tables_dir))
 
 
@@ -46,6 +49,7 @@ def big_matrix_trace_of_square(spark: SparkSession, tables_dir: str, n: int = 10
 
 
 def counter_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(run_id, metric, delta): growth of cumulative host counters per run, summed over hosts."""
     return counters.counter_deltas(table(spark, tables_dir, "counter_readings"))
 
 

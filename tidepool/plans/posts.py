@@ -59,6 +59,7 @@ def _published_ids(spark, path, batch_id):
 
 
 def post_stream_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Flat posts, streamed from the landed table; repeat deliveries dropped across restarts."""
     out = output_dir or fresh_dir(spark, "post-ingest")
     run(ingest_post_stream(table_stream(spark, tables_dir, "posts"), out))
     try:
@@ -88,12 +89,14 @@ def collect_keyword_posts(spark: SparkSession, tables_dir: str, keywords: Sequen
 
 
 def sample_posts(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """Seeded, replay-stable sample of the posts in any language."""
     return ops.sample_posts(read_posts(spark, tables_dir, ["created_at", "lang", "text"]), fraction, seed).select(
         "post_id", "created_at", "lang", "text")
 
 
 def collect_sampled_posts(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 42,
                           limit: int = 200_000, output_dir: str | None = None) -> DataFrame:
+    """First ``limit`` posts of a seeded sample, written to rolling delimited files."""
     found = ops.first_posts(ops.sample_posts(read_posts(spark, tables_dir, ["created_at", "lang", "text"]),
                                              fraction, seed), limit)
     found = materialize(found.select("post_id", "created_at", "lang", "text"))
@@ -105,7 +108,8 @@ def collect_sampled_posts(spark: SparkSession, tables_dir: str, fraction: float
 
 def filter_tagged_posts(spark: SparkSession, tables_dir: str, tags: Sequence[str] | None = None,
                         max_friends: int = DEFAULT_MAX_FRIENDS) -> DataFrame:
-    """Tags default to the tags named in the control stream."""
+    """(post_id, position, tag, text): one row per listed hashtag of authors below
+    a friend limit.  Tags default to the tags named in the control stream."""
     t = list(tags) if tags is not None else _default_tags(spark, tables_dir)
     return ops.filter_tagged_posts(read_posts(spark, tables_dir, _TAGGED), [x.lower() for x in t], max_friends)
 
@@ -120,22 +124,26 @@ def filter_posts_asof(spark: SparkSession, tables_dir: str, output_dir: str | No
 
 
 def tokenize_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(post_id, position, word): lower-cased tokens of every post, one leading '#' removed."""
     return ops.tokenize(read_posts(spark, tables_dir, ["text"]))
 
 
 def drop_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post tokens that are purely alphabetic and not stop words."""
     return ops.drop_stopwords(ops.tokenize(read_posts(spark, tables_dir, ["text"])),
                               table(spark, tables_dir, "stopwords")) \
               .select("post_id", "position", "word")
 
 
 def interval_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(window_start, word, n): filtered post words per 30-second ingestion interval."""
     words = ops.drop_stopwords(ops.tokenize(read_posts(spark, tables_dir, ["text"]), "ingested_at"),
                                table(spark, tables_dir, "stopwords"))
     return ops.interval_word_counts(words)
 
 
 def top_half_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequent half of each interval's distinct words, ranked."""
     return ops.top_half(interval_word_counts(spark, tables_dir))
 
 
@@ -182,21 +190,25 @@ def trending_word_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_limit_rules(spark: SparkSession, tables_dir: str, limits: Sequence[int] = (50, 100, 150),
                        seed: int = 42) -> DataFrame:
+    """(valid_from, max_friends): one seeded friend limit per 30-second interval."""
     return ops.sample_limit_rules(ops.intervals(read_posts(spark, tables_dir, [])), limits, seed)
 
 
 def sample_tag_rules(spark: SparkSession, tables_dir: str, tags: Sequence[str] | None = None,
                      seed: int = 42) -> DataFrame:
-    """Tags default to the tags named in the control stream."""
+    """(valid_from, tags): a seeded subset of the tags per 30-second interval,
+    never all of them.  Tags default to the tags named in the control stream."""
     t = list(tags) if tags is not None else _default_tags(spark, tables_dir)
     return ops.sample_tag_rules(ops.intervals(read_posts(spark, tables_dir, [])), t, seed)
 
 
 def hashtag_bursts(spark: SparkSession, tables_dir: str, min_count: int = 20) -> DataFrame:
+    """(window_start, window_end, tag, n): hashtags with at least ``min_count`` uses in a minute."""
     return ops.hashtag_bursts(read_posts(spark, tables_dir, ["created_at", "hashtags"]), min_count)
 
 
 def frequent_hashtags(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """(tag, n_est): hashtags holding at least ``share`` of all hashtag occurrences."""
     return ops.frequent_hashtags(read_posts(spark, tables_dir, ["hashtags"]), share)
 
 

@@ -20,6 +20,7 @@ def log(spark, lines):
 
 
 def test_activity_line_rules(spark):
+    # log lines made up for the test, most of them malformed on purpose
     lines = ["+5 -3 100 RT", "1 2 1.5 RT", "1  2 3 RT", "1 2 3", "1 2 3 RT extra", "1 2 3 RT  ",
              "2147483648 1 1 MT", "\t1 2 3 MT", "", "userA userB ts kind", "1 2 9223372036854775807 RT"]
     ok, bad = parse_activity_log(log(spark, lines))
@@ -73,6 +74,7 @@ def raw_interactions(spark, rows):
 
 
 def test_interaction_typing_rules(spark):
+    # interaction rows made up for the test, several invalid on purpose
     raw = raw_interactions(spark, [("1", "2", "2026-03-02 10:00:00", "RT"), ("1", "2", "2026-02-29 10:00:00", "RT"),
                                    ("1", "2", "2026-03-02 10:00:00", "rt"), ("1", "2", "2026-03-02 10:00:00", " MT"),
                                    (" 1", "2", "2026-03-02 10:00:00", "MT"), ("1", None, "2026-03-02 10:00:00", "MT"),

@@ -73,6 +73,7 @@ def test_degrees_adjacency_and_contributions(spark):
 
 
 def test_link_line_parsing(spark):
+    # link lines made up for the test, malformed ones on purpose
     lines = spark.createDataFrame(list(enumerate([
         "# comment", "", "   ", "1\t2", "3 4 extra", "5  6", "\t7 8 ", "9", "a 2", "-1 2",
         "99999999999999999999 1", "9223372036854775807 0", "#5 6", "1.5 2"])), "line_no bigint, line string")

@@ -149,6 +149,7 @@ def test_log_stream_ingest_equals_batch(spark):
     base = tempfile.mkdtemp(prefix="tidepool-stream-")
     landing, out = os.path.join(base, "landing"), os.path.join(base, "out")
     os.makedirs(landing)
+    # log lines made up for the test, two malformed on purpose
     land(landing, 0, ["1 2 1772409664 RT", "userA userB ts kind", "3 4 1772409665 MT"], "log")
     run(ingest_log_stream(read_log_stream(spark, landing, 1), out, keep=("file_name", "arrived_at")))
     land(landing, 1, ["5 6 1772409666 RE", "7  8 1772409667 RT"], "log")
@@ -186,6 +187,7 @@ def test_link_and_bag_text_files(spark):
     from tidepool.sources.links import read_link_file
 
     folder = tempfile.mkdtemp(prefix="tidepool-text-")
+    # text files made up for the test, with a malformed line on purpose
     with open(os.path.join(folder, "links.txt"), "w") as fh:
         fh.write("# comment\n1\t2\n2 3 extra\nbad line\n\n3\t1\n")
     ok, bad = read_link_file(spark, os.path.join(folder, "links.txt"))

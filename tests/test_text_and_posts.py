@@ -15,6 +15,7 @@ def lines(spark, words):
 
 
 def test_anagram_groups_and_ranking(spark):
+    # word lines made up for the test
     keys = anagrams.anagram_keys(lines(spark, ["stop", "pots", "stop", "on", "no", "Stop"]))
     groups = anagrams.anagram_groups(keys)
     got = {r.signature: (r.n, r.members) for r in groups.collect()}

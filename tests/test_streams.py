@@ -197,3 +197,22 @@ def test_link_and_bag_text_files(spark):
         fh.write("a,b,\n\nc,,d\n")
     got = {r.id: r.words for r in read_word_bag_file(spark, os.path.join(folder, "bags.txt")).collect()}
     assert got == {0: ["a", "b"], 1: [], 2: ["c", "", "d"]}
+
+
+def test_watchlist_csv_keeps_values_exactly(spark):
+    from tidepool.sources.interactions import read_watchlist_csv
+
+    folder = tempfile.mkdtemp(prefix="tidepool-watch-")
+    with open(os.path.join(folder, "watch.csv"), "w") as fh:
+        fh.write("17\n5\n 17\n17\n")
+    got = sorted(r.user_a for r in read_watchlist_csv(spark, folder).collect())
+    assert got == [" 17", "17", "17", "5"]
+
+
+def test_text_sink_keeps_global_order(spark):
+    from tidepool.sources.lines import read_lines, write_text
+
+    out = os.path.join(tempfile.mkdtemp(prefix="tidepool-text-"), "lines")
+    df = spark.range(0, 500, numPartitions=7).select(F.format_string("%03d", (F.col("id") * 37) % 500).alias("line"))
+    write_text(df, out, order_by=["line"])
+    assert [r.line for r in read_lines(spark, out).orderBy("line_no").collect()] == [f"{i:03d}" for i in range(500)]

@@ -64,7 +64,7 @@ def test_shards_decode_and_validate(spark):
         fh.write(b"".join(record(p) for p in shard0))
     with open(os.path.join(folder, "shard-01"), "wb") as fh:
         fh.write(b"".join(record(p) for p in shard1) + b"\x05\x00")  # a truncated tail
-    raw = read_example_shards(spark, folder, verify="true")
+    raw = read_example_shards(spark, "file://" + folder, verify="true")
     assert raw.rdd.getNumPartitions() == 2
     rows = sorted(raw.collect())
     assert [(r.shard, r.label, r["index"]) for r in rows] == [

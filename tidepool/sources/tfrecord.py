@@ -16,7 +16,6 @@ or not.
 
 from __future__ import annotations
 
-import glob
 import os
 import struct
 
@@ -160,6 +159,16 @@ def read_records(data: bytes, verify: bool = False):
         pos = start + length + 4
 
 
+def _filesystem(path: str):
+    """Arrow file system and in-system path for a local path or a URI
+    (file://, hdfs://, s3://, ...), so shards can live on shared storage."""
+    from pyarrow import fs as pafs
+
+    if "://" in path:
+        return pafs.FileSystem.from_uri(path)
+    return pafs.LocalFileSystem(), os.path.abspath(path)
+
+
 class _Shard(InputPartition):
     def __init__(self, path: str, shard: int):
         super().__init__(shard)
@@ -172,10 +181,19 @@ class _Reader(DataSourceReader):
         self.options = options
 
     def partitions(self):
-        path = self.options["path"]
+        import fnmatch
+
+        fs, base = _filesystem(self.options["path"])
         pattern = self.options.get("pattern", "*")
-        files = sorted(glob.glob(os.path.join(path, pattern))) if os.path.isdir(path) else sorted(glob.glob(path))
-        files = [f for f in files if os.path.isfile(f) and not os.path.basename(f).startswith((".", "_"))]
+        from pyarrow import fs as pafs
+        info = fs.get_file_info(base)
+        if info.type == pafs.FileType.Directory:
+            entries = fs.get_file_info(pafs.FileSelector(base, recursive=False))
+            files = sorted(e.path for e in entries if e.type == pafs.FileType.File
+                           and fnmatch.fnmatch(e.base_name, pattern)
+                           and not e.base_name.startswith((".", "_")))
+        else:
+            files = [base]
         return [_Shard(f, i) for i, f in enumerate(files)]
 
     def read(self, partition):
@@ -184,7 +202,8 @@ class _Reader(DataSourceReader):
         names = (self.options.get("label", "label"), self.options.get("index", "index"),
                  self.options.get("value", "value"))
         verify = self.options.get("verify", "false").lower() == "true"
-        with open(partition.path, "rb") as fh:
+        fs, _ = _filesystem(self.options["path"])
+        with fs.open_input_stream(partition.path) as fh:
             data = fh.read()
         cols = {"example_id": [], "shard": [], "label": [], "index": [], "value": []}
         schema = pa.schema([("example_id", pa.int64()), ("shard", pa.int32()), ("label", pa.int64()),

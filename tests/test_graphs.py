@@ -192,3 +192,15 @@ def test_first_rows_small_and_large_limits(spark, limit):
     df = spark.range(0, 3000).select((F.col("id") * 7 % 3000).alias("k"), F.col("id"))
     got = sorted(r.k for r in first_rows(df, ["k"], limit, top_k_max=100).collect())
     assert got == list(range(limit))
+
+
+@pytest.mark.parametrize("parts,every", [(1, 1), (3, 2), (11, 10)])
+def test_pagerank_ignores_layout_and_checkpoint_interval(spark, parts, every):
+    import random
+    rnd = random.Random(4)
+    pairs = [(rnd.randint(0, 60), rnd.randint(0, 60)) for _ in range(300)]
+    want = as_map(graph.pagerank(edges(spark, pairs), rounds=5))
+    got = as_map(graph.pagerank(edges(spark, pairs), rounds=5, partitions=parts, checkpoint_every=every))
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k] == pytest.approx(want[k])

@@ -216,3 +216,16 @@ def test_text_sink_keeps_global_order(spark):
     df = spark.range(0, 500, numPartitions=7).select(F.format_string("%03d", (F.col("id") * 37) % 500).alias("line"))
     write_text(df, out, order_by=["line"])
     assert [r.line for r in read_lines(spark, out).orderBy("line_no").collect()] == [f"{i:03d}" for i in range(500)]
+
+
+def test_delimited_files_quote_embedded_newlines(spark):
+    from tidepool.plans.posts import _write_delimited
+
+    out = os.path.join(tempfile.mkdtemp(prefix="tidepool-csv-"), "rows")
+    # texts made up for the test: newlines, commas and quotes inside fields
+    rows = [(1, "line one\nline two"), (2, 'say "hi", then go'), (3, "")]
+    _write_delimited(spark.createDataFrame(rows, "post_id bigint, text string"), out, rows_per_file=2)
+    back = spark.read.schema("post_id bigint, text string").option("multiLine", "true").csv(out)
+    got = {r.post_id: r.text for r in back.collect()}
+    assert got[1] == "line one\nline two" and got[2] == 'say "hi", then go'
+    assert len([f for f in os.listdir(out) if f.endswith(".csv")]) >= 2

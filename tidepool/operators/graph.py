@@ -56,9 +56,10 @@ def rank_contributions(edges: DataFrame, ranks: DataFrame | None = None) -> Data
 class _SplitEdges:
     """Weighted edges (src, dst, w) laid out once for repeated rank propagation."""
 
-    def __init__(self, weighted: DataFrame, hot_factor: int = 4, min_hot: int = 100_000):
+    def __init__(self, weighted: DataFrame, hot_factor: int = 4, min_hot: int = 100_000,
+                 partitions: int | None = None):
         spark = weighted.sparkSession
-        self.partitions = shuffle_partitions(spark)
+        self.partitions = partitions or shuffle_partitions(spark)
         deg = materialize(weighted.groupBy("src").agg(F.count(F.lit(1)).alias("d")))
         stats = deg.agg(F.sum("d").alias("total"), F.max("d").alias("top")).first()
         threshold = max(min_hot, (stats["total"] or 0) // max(1, hot_factor * self.partitions))
@@ -89,7 +90,7 @@ class _SplitEdges:
 
 
 def pagerank(edges: DataFrame, rounds: int = 10, reset: float = RESET, damping: float = DAMPING,
-             checkpoint_every: int = 4) -> DataFrame:
+             checkpoint_every: int = 4, partitions: int | None = None) -> DataFrame:
     """Unnormalized PageRank on distinct edges, without dangling redistribution.
 
     Every source starts at 1.0.  Each round a ranked vertex sends rank/d along
@@ -98,12 +99,14 @@ def pagerank(edges: DataFrame, rounds: int = 10, reset: float = RESET, damping:
     Returns (id, rank) for the vertices ranked after the last round.
 
     Lineage is cut with a reliable checkpoint every ``checkpoint_every``
-    rounds; the rounds in between run as stages of one job.
+    rounds; the rounds in between run as stages of one job.  ``partitions``
+    sets how many partitions the edges are laid out in (default: the
+    session's shuffle partitions); any value gives the same ranks.
     """
     e = distinct_edges(edges)
     deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
     weighted = e.join(deg, "src").select("src", "dst", (F.lit(1.0) / F.col("d")).alias("w"))
-    split = _SplitEdges(weighted)
+    split = _SplitEdges(weighted, partitions=partitions)
     ranks = split.sources.withColumn("rank", F.lit(1.0))
     for i in range(rounds):
         ranks = split.received(ranks).select(

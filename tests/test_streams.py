@@ -243,11 +243,12 @@ def test_watermarked_bursts_emit_each_closed_window_once(spark):
     # activity lines made up for the test: a burst, a late straggler, and a far-future line
     land(landing, 0, [f"1 2 {t0 + 5} RT"] * 4 + [f"1 2 {t0 + 70} MT"] * 3, "log")
     land(landing, 1, [f"1 2 {t0 + 400} RT"], "log")
-    land(landing, 2, [f"1 2 {t0 + 10} RT"], "log")
-    land(landing, 3, [f"1 2 {t0 + 100_000} RT"], "log")
+    land(landing, 2, [f"1 2 {t0 + 410} RT"], "log")
+    land(landing, 3, [f"1 2 {t0 + 10} RT"], "log")
+    land(landing, 4, [f"1 2 {t0 + 100_000} RT"], "log")
     rows, _ = parse_activity_log(read_log_stream(spark, landing, 1), keep=("file_name", "arrived_at"))
     run(append_to_parquet(watermarked_bursts(rows, "1 minute", "100 seconds", 3), f"{out}/b", f"{out}/ck"))
     got = sorted((int(r.window_start.timestamp()) - t0, r.kind, r.n) for r in spark.read.parquet(f"{out}/b").collect())
-    # the straggler at +10 s lands after +400 s moved the watermark past its window
-    # (a batch sees the watermark of the batches before it)
+    # the straggler at +10 s lands two batches after +400 s moved the watermark
+    # past its window (the watermark a batch filters with trails by a batch)
     assert got == [(0, "RT", 4), (60, "MT", 3)]

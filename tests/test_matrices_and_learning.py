@@ -226,3 +226,26 @@ def test_salted_product_equals_plain_product(spark):
     split = sorted(skew.salted_join(left, right, ["matrix_id", "k"], "i", hot_factor=1, min_rows=5)
                    .select(*left.join(right, ["matrix_id", "k"]).columns).collect())
     assert plain == split and len(plain) == 40 * 40 + 39
+
+
+def test_gradient_matches_finite_differences(spark):
+    data = synthetic(40, seed=3)
+    ex = examples_df(spark, data)
+    rnd = random.Random(2)
+    w = {f: rnd.uniform(-0.3, 0.3) for f in range(13)}
+    weights = spark.createDataFrame(list(w.items()), "feature bigint, weight double")
+    grad = {r.feature: r.gradient for r in learn.logistic_gradient(ex, weights).collect()}
+
+    def loss(wv):
+        total = 0.0
+        for _, _, y, ent in data:
+            m = sum(wv.get(f, 0.0) * x for f, x in ent)
+            total += math.log1p(math.exp(-y * m))
+        return total
+
+    h = 1e-6
+    for f in grad:
+        up, down = dict(w), dict(w)
+        up[f] = w.get(f, 0.0) + h
+        down[f] = w.get(f, 0.0) - h
+        assert grad[f] == pytest.approx((loss(up) - loss(down)) / (2 * h), abs=1e-5)

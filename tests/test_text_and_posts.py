@@ -120,3 +120,15 @@ def test_asof_rules_follow_the_latest_update(spark):
     # post 1 arrives before any rule (limit 1); post 2 under tea/50; 3 and 4 under the tie
     # winner (update 4: cake, tea); post 5 under limit 150
     assert got == [(2, 0, 50), (3, 0, 50), (4, 0, 50), (5, 0, 150), (5, 1, 150)]
+
+
+def test_signature_keeps_length_and_characters(spark):
+    import random
+    rnd = random.Random(12)
+    # random strings made up for the test, across planes, with combining marks and spaces
+    pool = ["a", "B", "é", "é", " ", "\t", "\U0001F600", "ß", "字", ",", "#", "0"]
+    words = ["".join(rnd.choice(pool) for _ in range(rnd.randint(0, 8))) for _ in range(300)]
+    got = anagrams.anagram_keys(lines(spark, words)).collect()
+    for r in got:
+        assert sorted(r.word) == list(r.signature) and len(r.signature) == len(r.word)
+        assert list(r.signature) == sorted(r.signature)

@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from ..operators import bursts
 from ..session import fresh_dir, materialize, table
 from ..sources.activity import parse_activity_log
-from ..streaming.runner import append_to_parquet, read_batches, run, table_stream, write_batch, write_batches
+from ..streaming.runner import append_to_parquet, read_batches, run, table_stream, write_split_batches
 
 ROW_SCHEMA = T.StructType([
     T.StructField("entry_id", T.LongType()), T.StructField("arrived_at", T.TimestampType()),
@@ -36,14 +36,8 @@ def ingest_log_stream(log_stream: DataFrame, output_dir: str, every: str | None
     """Parse a stream of log lines into ``rows`` and ``quarantine`` tables
     (per-batch folders, replay-safe); malformed lines never stop the stream.
     ``keep`` names the columns identifying a line."""
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        rows, bad = parse_activity_log(batch, keep)
-        write_batch(rows, f"{output_dir}/rows", batch_id)
-        write_batch(bad, f"{output_dir}/quarantine", batch_id)
-        batch.unpersist()
-
-    return write_batches(log_stream, f"{output_dir}/_checkpoint", handler, every=every)
+    return write_split_batches(log_stream, lambda batch: parse_activity_log(batch, keep), output_dir,
+                               ("rows", "quarantine"), every)
 
 
 def activity_log_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

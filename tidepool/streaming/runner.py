@@ -76,6 +76,21 @@ def write_batches(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame,
     return _trigger(w, every).start()
 
 
+def write_split_batches(stream: DataFrame, split, output_dir: str, names: tuple[str, str],
+                        every: str | None = None) -> StreamingQuery:
+    """Run ``split(batch) -> (kept, set_aside)`` on every micro-batch and write
+    the two parts to ``<output_dir>/<names[0]>`` and ``<output_dir>/<names[1]>``
+    (per-batch folders, replay-safe).  The batch is cached for the two writes."""
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        kept, aside = split(batch)
+        write_batch(kept, f"{output_dir}/{names[0]}", batch_id)
+        write_batch(aside, f"{output_dir}/{names[1]}", batch_id)
+        batch.unpersist()
+
+    return write_batches(stream, f"{output_dir}/_checkpoint", handler, every=every)
+
+
 def batch_folder(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch={batch_id}"
 

@@ -204,3 +204,20 @@ def test_pagerank_ignores_layout_and_checkpoint_interval(spark, parts, every):
     assert got.keys() == want.keys()
     for k in want:
         assert got[k] == pytest.approx(want[k])
+
+
+def test_orderings_stay_exact_when_ranges_are_merged(spark):
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        df = spark.range(0, 700).select((F.col("id") * 31 % 700).alias("k"), (F.col("id") % 97).alias("v"))
+        got = number_rows(df, ["k"]).orderBy("k").collect()
+        assert [r.row_no for r in got] == list(range(700))
+        best, prev = {}, None
+        for r in sorted(df.collect(), key=lambda r: r.k):
+            best[r.k] = prev
+            prev = r.v if prev is None else max(prev, r.v)
+        got = {r.k: r.max_before for r in running_max_before(df, ["k"], "v").collect()}
+        assert got == best
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)

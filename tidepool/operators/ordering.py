@@ -17,15 +17,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import materialize, shuffle_partitions
+from ..session import materialize
 
 _PID = "_tp_pid"
 _MID = "_tp_mid"
 
 
 def _ranged(df: DataFrame, order_by: Sequence, partitions: int | None) -> DataFrame:
-    n = partitions or shuffle_partitions(df.sparkSession)
-    return (df.repartitionByRange(n, *order_by)
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # small ranges; merged ranges stay in order, so partition ids still follow
+    # the global order.
+    ranged = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
+    return (ranged
               .sortWithinPartitions(*order_by)
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_MID, F.monotonically_increasing_id()))

@@ -18,7 +18,8 @@ from pyspark.errors import AnalysisException
 from ..operators import bursts
 from ..session import fresh_dir, materialize, table
 from ..sources.activity import parse_activity_log
-from ..streaming.runner import append_to_parquet, read_batches, run, table_stream, write_split_batches
+from ..streaming.runner import (append_to_parquet, read_batches, run, start_with_partitions, table_partitions,
+                                table_stream, write_split_batches)
 
 ROW_SCHEMA = T.StructType([
     T.StructField("entry_id", T.LongType()), T.StructField("arrived_at", T.TimestampType()),
@@ -100,7 +101,8 @@ def burst_report_lines(spark: SparkSession, tables_dir: str, min_count: int = 10
 
 def late_tolerant_bursts_stream(spark: SparkSession, tables_dir: str, min_count: int = 100,
                                 delay: str = "100 seconds", output_dir: str | None = None,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
+                                max_files_per_trigger: int | None = None,
+                                state_partitions: int | None = None) -> DataFrame:
     """Bursts over the log read as a live stream with a 100-second watermark;
     windows are appended to a Parquet sink once the watermark passes them.
     Windows still open when the input ends are not emitted."""
@@ -108,7 +110,8 @@ def late_tolerant_bursts_stream(spark: SparkSession, tables_dir: str, min_count:
     log = table_stream(spark, tables_dir, "activity_log", max_files=max_files_per_trigger)
     rows, _ = parse_activity_log(log)
     found = bursts.watermarked_bursts(rows, "1 minute", delay, min_count)
-    run(append_to_parquet(found, f"{out}/bursts", f"{out}/_checkpoint"))
+    parts = state_partitions or table_partitions(spark, tables_dir, "activity_log")
+    run(start_with_partitions(spark, parts, lambda: append_to_parquet(found, f"{out}/bursts", f"{out}/_checkpoint")))
     return spark.read.schema("window_start timestamp, window_end timestamp, kind string, n bigint") \
         .parquet(f"{out}/bursts")
 

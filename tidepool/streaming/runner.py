@@ -24,6 +24,28 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int
     return reader.parquet(tables_dir)
 
 
+def table_partitions(spark: SparkSession, tables_dir: str, name: str) -> int:
+    """Number of file splits of a table: a size-proportional partition count."""
+    return max(1, spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet").rdd.getNumPartitions())
+
+
+def start_with_partitions(spark: SparkSession, partitions: int | None, start: Callable[[], StreamingQuery]):
+    """Start a query with ``partitions`` shuffle (and state) partitions.
+
+    A streaming query keeps the partition count of its stateful operators in
+    its checkpoint from the first run on; the query plans with a copy of the
+    session taken at start, so the session's own setting is restored at once.
+    """
+    if not partitions:
+        return start()
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
 def _trigger(writer, every: str | None):
     return writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
 

@@ -252,3 +252,19 @@ def test_watermarked_bursts_emit_each_closed_window_once(spark):
     # the straggler at +10 s lands two batches after +400 s moved the watermark
     # past its window (the watermark a batch filters with trails by a batch)
     assert got == [(0, "RT", 4), (60, "MT", 3)]
+
+
+def test_stream_partitions_leave_the_session_setting_alone(spark):
+    from tidepool.streaming.runner import start_with_partitions
+
+    base = tempfile.mkdtemp(prefix="tidepool-stream-")
+    landing, out = os.path.join(base, "landing"), os.path.join(base, "out")
+    os.makedirs(landing)
+    land(landing, 0, FILES[0] + FILES[1])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    counts = iops.interaction_window_counts(read_landed_csv(spark, landing))
+    run(start_with_partitions(spark, 3, lambda: publish_snapshot(counts, f"{out}/w", f"{out}/wc")))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = os.path.join(out, "wc", "state", "0")
+    assert len([d for d in os.listdir(state) if d.isdigit()]) == 3
+    assert read_latest_snapshot(spark, f"{out}/w").count() > 0

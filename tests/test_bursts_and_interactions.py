@@ -127,3 +127,30 @@ def test_tumbling_form_equals_running_maximum_form(spark, delay):
 
 def counts_by_kind(df):
     return {(int(r.window_start.replace(tzinfo=UTC).timestamp()), r.kind): r.n for r in df.collect()}
+
+
+def brute_force_bursts(secs, kinds, size, slide, delay, min_count):
+    """Direct transcription of the late-row rule, one row at a time."""
+    counts, greatest = {}, None
+    for t, k in zip(secs, kinds):
+        first = t - (t % slide) - (size - slide)
+        for s in range(first, t - (t % slide) + 1, slide):
+            if greatest is None or s + size > greatest - delay:
+                counts[(s, k)] = counts.get((s, k), 0) + 1
+        greatest = t if greatest is None else max(greatest, t)
+    return {key: n for key, n in counts.items() if n >= min_count}
+
+
+@pytest.mark.parametrize("size,slide,delay", [(30, 10, 0), (30, 10, 15), (60, 60, 45), (20, 1, 5)])
+def test_bursts_match_a_brute_force_transcription(spark, size, slide, delay):
+    import random
+    rnd = random.Random(size * 100 + slide + delay)
+    secs = [rnd.randint(0, 300) for _ in range(250)]
+    kinds = [rnd.choice(["RT", "MT"]) for _ in secs]
+    data = [(i, T0 + dt.timedelta(microseconds=i), dt.datetime.fromtimestamp(s, UTC), k)
+            for i, (s, k) in enumerate(zip(secs, kinds))]
+    r = spark.createDataFrame(data, "entry_id bigint, arrived_at timestamp, ts timestamp, kind string")
+    got = counts_by_kind(bursts.burst_windows(r, size, slide, delay, 3))
+    assert got == brute_force_bursts(secs, kinds, size, slide, delay, 3)
+    if slide == size:
+        assert counts_by_kind(bursts.tumbling_burst_windows(r, size, delay, 3)) == got

@@ -221,3 +221,56 @@ def test_orderings_stay_exact_when_ranges_are_merged(spark):
         assert got == best
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def brute_force_components(pairs, extra=()):
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    for v in extra:
+        find(v)
+    groups = {}
+    for v in list(parent):
+        groups.setdefault(find(v), []).append(v)
+    return {v: min(members) for members in groups.values() for v in members}
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_components_match_union_find(spark, seed):
+    import random
+    rnd = random.Random(seed)
+    pairs = [(rnd.randint(0, 200), rnd.randint(0, 200)) for _ in range(150)]
+    got = as_map(graph.connected_components(edges(spark, pairs)), value="component")
+    assert got == brute_force_components(pairs)
+
+
+def test_pagerank_active_matches_brute_force(spark):
+    import random
+    rnd = random.Random(6)
+    pairs = [(rnd.randint(0, 30), rnd.randint(0, 30)) for _ in range(120)]
+    deg = {}
+    for a, _ in pairs:
+        deg[a] = deg.get(a, 0) + 1
+    rank = {v: 0.15 for p in pairs for v in p}
+    active = set(rank)
+    for _ in range(6):
+        got = {}
+        for a, b in pairs:
+            if a in active:
+                got[b] = got.get(b, 0.0) + rank[a] / deg[a]
+        rank = {v: (0.15 + 0.85 * got[v]) if v in got else r for v, r in rank.items()}
+        active = set(got)
+    result = as_map(graph.pagerank_active(edges(spark, pairs), rounds=6))
+    assert result.keys() == rank.keys()
+    for v in rank:
+        assert result[v] == pytest.approx(rank[v])

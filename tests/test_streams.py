@@ -268,3 +268,23 @@ def test_stream_partitions_leave_the_session_setting_alone(spark):
     state = os.path.join(out, "wc", "state", "0")
     assert len([d for d in os.listdir(state) if d.isdigit()]) == 3
     assert read_latest_snapshot(spark, f"{out}/w").count() > 0
+
+
+def test_interval_word_count_stream_equals_batch_on_closed_intervals(spark):
+    from tidepool.operators import posts as pops
+    from tidepool.streaming.trending import start_interval_word_counts
+
+    base = tempfile.mkdtemp(prefix="tidepool-stream-")
+    landing, out = os.path.join(base, "landing"), os.path.join(base, "out")
+    os.makedirs(landing)
+    # posts made up for the test; the last one, far in the future, closes the intervals
+    land(landing, 0, [post(1, 3, "Green tea, green TEA"), post(2, 20, "tea time")], "json")
+    land(landing, 1, [post(3, 35, "the tea"), post(2, 50, "tea time")], "json")
+    land(landing, 2, [post(9, 100_000, "end")], "json")
+    stop = spark.createDataFrame([("the",)], "word string")
+    run(start_interval_word_counts(read_landed_json(spark, landing, 1), stop, out, delay="1 minute"))
+    got = spark.read.parquet(f"{out}/counts")
+    flat = earliest_delivery(flatten_posts(spark.read.schema(POST_SCHEMA).json(landing)))
+    want = pops.interval_word_counts(pops.drop_stopwords(pops.tokenize(flat, "ingested_at"), stop))
+    t_end = dt.datetime(2026, 3, 2, 1, tzinfo=dt.timezone.utc)
+    assert sorted(got.collect()) == sorted(want.where(F.col("window_start") < F.lit(t_end)).collect())

@@ -288,3 +288,16 @@ def test_interval_word_count_stream_equals_batch_on_closed_intervals(spark):
     want = pops.interval_word_counts(pops.drop_stopwords(pops.tokenize(flat, "ingested_at"), stop))
     t_end = dt.datetime(2026, 3, 2, 1, tzinfo=dt.timezone.utc)
     assert sorted(got.collect()) == sorted(want.where(F.col("window_start") < F.lit(t_end)).collect())
+
+
+def test_running_collection_stops_itself_at_the_limit(spark):
+    from tidepool.streaming.runner import collect_until
+
+    base = tempfile.mkdtemp(prefix="tidepool-stream-")
+    landing, out = os.path.join(base, "landing"), os.path.join(base, "out")
+    os.makedirs(landing)
+    land(landing, 0, [post(i, i) for i in range(1, 6)], "json")
+    q = collect_until(read_landed_json(spark, landing).select("post_id", "text"), f"{out}/rows", f"{out}/ck",
+                      limit=3, every="1 second", poll_s=0.5)
+    assert not q.isActive
+    assert spark.read.schema("post_id bigint, text string").csv(f"{out}/rows").count() == 3

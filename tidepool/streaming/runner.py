@@ -79,14 +79,17 @@ def collect_until(df: DataFrame, path: str, checkpoint: str, limit: int, every:
     if every is None:
         return q
     import time
-    written = {}
+    # Count committed output (the file sink's log lists only committed files);
+    # sink progress metrics are not reported by every sink.
+    reader = df.sparkSession.read.schema(df.schema).option("multiLine", "true")
     while q.isActive:
-        for p in q.recentProgress:
-            written[p.batchId] = p.sink.numOutputRows or 0
-        if sum(written.values()) >= limit:
-            q.stop()
-            break
         time.sleep(poll_s)
+        try:
+            done = reader.csv(path).count()
+        except Exception:
+            done = 0
+        if done >= limit:
+            q.stop()
     return q
 
 

@@ -199,8 +199,7 @@ def _fingerprint(e: DataFrame):
     return (row["n"], row["h"])
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """(id, component): weakly connected components labelled by their smallest id.
 
     Alternates the large-star and small-star edge rewrites (Kiveris et al.,
@@ -208,31 +207,29 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     set stops changing; then every component is a star around its minimum.
     Only per-vertex minima are aggregated, so no neighbour list is ever
     collected.  ``vertices`` (column ``id``) adds vertices without edges.
+
+    The minima are written out before they are joined back: adaptive execution
+    splits a skewed join only when no side is an aggregate, and late rounds
+    hang a whole component's edges on one hub.
     """
     e = (edges.where(F.col("src") != F.col("dst"))
               .select(F.least("src", "dst").alias("u"), F.greatest("src", "dst").alias("v"))
               .distinct())
     e = materialize(e)
-    fp = _fingerprint(e)
-    for _ in range(max_rounds):
+    before, now = None, _fingerprint(e)
+    while now != before:
         both = e.select(F.col("u").alias("x"), F.col("v").alias("y")).unionByName(
             e.select(F.col("v").alias("x"), F.col("u").alias("y")))
-        mins = both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m"))
-        large = (both.where(F.col("y") > F.col("x")).join(mins, "x")
-                     .select(F.col("m").alias("u"), F.col("y").alias("v")).distinct())
-        large = materialize(large)
-        smin = large.groupBy("v").agg(F.min("u").alias("m"))
+        mins = materialize(both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m")))
+        large = materialize(both.where(F.col("y") > F.col("x")).join(mins, "x")
+                            .select(F.col("m").alias("u"), F.col("y").alias("v")).distinct())
+        smin = materialize(large.groupBy("v").agg(F.min("u").alias("m")))
         small = large.join(smin, "v")
-        s = (small.select(F.col("m").alias("u"), F.col("v").alias("v"))
-                  .unionByName(small.where(F.col("u") != F.col("m"))
-                               .select(F.col("m").alias("u"), F.col("u").alias("v")))
-                  .distinct())
-        s = materialize(s)
-        nfp = _fingerprint(s)
-        e = s
-        if nfp == fp:
-            break
-        fp = nfp
+        e = materialize(small.select(F.col("m").alias("u"), F.col("v").alias("v"))
+                        .unionByName(small.where(F.col("u") != F.col("m"))
+                                     .select(F.col("m").alias("u"), F.col("u").alias("v")))
+                        .distinct())
+        before, now = now, _fingerprint(e)
     labels = e.groupBy(F.col("v").alias("id")).agg(F.min("u").alias("component"))
     centers = e.select(F.col("u").alias("id"), F.col("u").alias("component"))
     lab = labels.unionByName(centers).groupBy("id").agg(F.min("component").alias("component"))

@@ -33,8 +33,8 @@ def fails_rules(n_words: Column, n_repeat_words: Column, min_words: int = 50, ma
     return (n_words < min_words) | (100 * n_repeat_words > max_repeat_pct * n_words)
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with one struct column ``rules`` of the measures and ``base_failed``.
+def measure(docs: DataFrame, text: str = "text", into: str = "rules") -> DataFrame:
+    """``docs`` with one struct column ``into`` of the measures and ``base_failed``.
 
     An input column of that name is replaced.  Three-word windows are found
     again by their hashes: every window's position is packed into the low bits
@@ -61,14 +61,14 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     covered = F.aggregate(F.transform(starts, lambda p, i: F.least(F.lit(3), F.get(starts, i + 1) - p)),
                           F.lit(0).cast("long"), lambda a, b: a + b)
     lines = F.filter(F.split(whole, "\n"), lambda x: x.rlike(WORD_CHAR))
-    found = found.withColumn("rules", F.struct(
+    found = found.withColumn(into, F.struct(
         F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         (F.size(F.split(whole, SYMBOL)) - 1).cast("long").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         covered.alias("n_repeat_words"))).drop(*scratch)
-    failed = fails_rules(F.col("rules.n_words"), F.col("rules.n_repeat_words"))
-    return found.withColumn("rules", F.col("rules").withField("base_failed", failed))
+    failed = fails_rules(F.col(into).n_words, F.col(into).n_repeat_words)
+    return found.withColumn(into, F.col(into).withField("base_failed", failed))
 
 
 def host_rates(judged: DataFrame, host: str, failed: Column) -> DataFrame:
@@ -95,19 +95,25 @@ def host_rates(judged: DataFrame, host: str, failed: Column) -> DataFrame:
 
 
 def judge(docs: DataFrame, judged: DataFrame | None = None, host: str = "source", text: str = "text",
-          max_rate: float = 0.5) -> DataFrame:
-    """``docs`` with ``rules``: the measures, ``host_rate`` and the verdict ``kept``.
+          max_rate: float = 0.5, into: str = "rules") -> DataFrame:
+    """``docs`` with the struct ``into``: the measures, ``host_rate`` and the verdict ``kept``.
 
     ``judged`` may hold the same rows already measured; else texts are measured
     once for the host rates and once for the result, so that no text is shuffled.
     Host counts are written out before the join, which lets adaptive execution
     spread a host that holds a large share of all documents over several tasks.
     """
-    judged = measure(docs, text) if judged is None else judged
-    rates = host_rates(judged, host, F.col("rules.base_failed"))
+    judged = measure(docs, text, into) if judged is None else judged
+    rates = host_rates(judged, host, F.col(into).base_failed)
     key, rate = free_name(judged, "host"), free_name(judged, "host_rate")
     found = judged.join(rates.select(F.col("host").alias(key), F.col("rate").alias(rate)),
                         F.col(host) == F.col(key), "left")
-    kept = ~F.col("rules.base_failed") & (F.coalesce(F.col(rate), F.lit(0.0)) <= max_rate)
-    return found.withColumn("rules", F.col("rules").withField("host_rate", F.col(rate)).withField("kept", kept)
+    kept = ~F.col(into).base_failed & (F.coalesce(F.col(rate), F.lit(0.0)) <= max_rate)
+    return found.withColumn(into, F.col(into).withField("host_rate", F.col(rate)).withField("kept", kept)
                             ).drop(key, rate)
+
+
+def keep_passing(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that pass the rules and whose host does, with their columns as they are."""
+    into = free_name(docs, "rules")
+    return judge(docs, host=host, text=text, into=into).where(F.col(into).kept).drop(into)

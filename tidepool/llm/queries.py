@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir, materialize, table
-from . import bpe, html_text, quality_rules, simhash, warc
+from . import bpe, chunk_dedup, html_text, packing, quality_model, quality_rules, simhash, suffix_dedup, warc
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,6 +36,28 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bpe.round_trip(table(spark, tables_dir, "documents"), bpe.default_tokenizer())
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability of being junk or abusive, and whether it is kept: (doc_id, p_bad, kept)."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    weights = quality_model.fit(docs, table(spark, tables_dir, "labels"))
+    return quality_model.score(docs, weights).select("doc_id", "p_bad", (F.col("p_bad") <= 0.5).alias("kept"))
+
+
+def repeated_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document loses to passages found earlier: (doc_id, n_bytes, n_removed, n_spans, kept_sha256)."""
+    return chunk_dedup.remove_repeats(table(spark, tables_dir, "documents")).drop("kept")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as pieces of training sequences of at most 2048 tokens."""
+    return packing.pack(table(spark, tables_dir, "documents"), bpe.default_tokenizer("word_bpe_49k.json"))
+
+
+def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document loses to 100-byte strings found earlier: (doc_id, n_bytes, n_removed, n_spans, kept_sha256)."""
+    return suffix_dedup.remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text")).drop("kept", "row")
+
+
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document, and whether it and its source pass."""
     docs = table(spark, tables_dir, "documents")

@@ -105,7 +105,7 @@ def judge(docs: DataFrame, judged: DataFrame | None = None, host: str = "source"
     """
     judged = measure(docs, text, into) if judged is None else judged
     rates = host_rates(judged, host, F.col(into).base_failed)
-    key, rate = free_name(judged, "host"), free_name(judged, "host_rate")
+    key, rate = free_name(judged, "of_host"), free_name(judged, "host_rate")
     found = judged.join(rates.select(F.col("host").alias(key), F.col("rate").alias(rate)),
                         F.col(host) == F.col(key), "left")
     kept = ~F.col(into).base_failed & (F.coalesce(F.col(rate), F.lit(0.0)) <= max_rate)
@@ -113,7 +113,13 @@ def judge(docs: DataFrame, judged: DataFrame | None = None, host: str = "source"
                             ).drop(key, rate)
 
 
-def keep_passing(docs: DataFrame, host: str = "source", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that pass the rules and whose host does, with their columns as they are."""
-    into = free_name(docs, "rules")
-    return judge(docs, host=host, text=text, into=into).where(F.col(into).kept).drop(into)
+def keep_passing(docs: DataFrame, id_col: str = "doc_id", host: str = "source", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that pass the rules and whose host does, with their columns as they are.
+
+    Texts are measured once; the ids of rejected documents are then taken out.
+    Rows that repeat an id stay or go together, rows without one stay.
+    """
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(host).alias("host"), F.col(text).alias("text"))
+    measured = materialize(measure(rows).select("doc_id", "host", "rules"))
+    rejected, key = judge(measured, judged=measured, host="host").where("not rules.kept"), free_name(docs, "rejected")
+    return docs.join(rejected.select(F.col("doc_id").alias(key)), F.col(id_col) == F.col(key), "left_anti")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir, materialize, table
-from . import bpe, chunk_dedup, html_text, packing, quality_model, quality_rules, simhash, suffix_dedup, warc
+from . import bpe, chunk_dedup, html_text, neighbours, packing, quality_model, quality_rules, simhash, suffix_dedup, warc
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,6 +58,12 @@ def repeated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suffix_dedup.remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text")).drop("kept", "row")
 
 
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.9 or more: (vec_id, n_links, component_id, kept)."""
+    found = neighbours.near_duplicates(table(spark, tables_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
 def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of every document, and whether it and its source pass."""
     docs = table(spark, tables_dir, "documents")

@@ -188,23 +188,6 @@ def test_transposed_random_cells_are_uncorrelated(spark):
     assert r.n == 300 * 299 // 2 and abs(r.c) < 0.02
 
 
-def test_block_and_coordinate_products_agree(spark):
-    rnd = random.Random(9)
-    mats = {m: [[(round(rnd.uniform(-1, 1), 3) if rnd.random() < 0.4 else None) for _ in range(n)] for _ in range(n)]
-            for m, n in ((1, 7), (2, 10))}
-    a = cells(spark, mats)
-    coord = {(r.matrix_id, r.i, r.j): r.v for r in linalg.matmul(a, a).collect()}
-    tiles = linalg.to_blocks(a, 3)
-    back = {(r.matrix_id, r.i, r.j): r.v for r in linalg.from_blocks(tiles, 3).collect()}
-    assert back == {(m, i, j): v for m, x in mats.items() for i, row in enumerate(x)
-                    for j, v in enumerate(row) if v}
-    dense = {(r.matrix_id, r.i, r.j): r.v
-             for r in linalg.from_blocks(linalg.block_matmul(tiles, tiles, 3), 3).collect()}
-    for key, v in coord.items():
-        assert dense.get(key, 0.0) == pytest.approx(v, abs=1e-12)
-    assert all(key in coord for key in dense)
-
-
 def test_error_curve_scores_every_snapshot(spark):
     from tidepool.plans.learn import score_snapshots
     ex = examples_df(spark, [(1, 22, 1, [(0, 1.0)]), (2, 22, -1, [(0, 1.0)]), (3, 22, 1, [])])

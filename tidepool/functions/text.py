@@ -26,7 +26,7 @@ def anagram_signature(word) -> Column:
 def digit_id(c, max_digits: int = 18) -> Column:
     """Parse 1..max_digits ASCII digits as bigint, else null (no sign, no spaces)."""
     c = col_(c)
-    return F.when(c.rlike(f"^[0-9]{{1,{max_digits}}}$"), c.cast("bigint"))
+    return F.when(c.rlike(f"^[0-9]{{1,{max_digits}}}\\z"), c.try_cast("bigint"))
 
 
 def strict_utc_timestamp(c) -> Column:
@@ -34,7 +34,7 @@ def strict_utc_timestamp(c) -> Column:
     has another shape or names no real date and time.  Independent of the
     session time zone."""
     c = col_(c)
-    shaped = c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    shaped = c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\\z")
     parsed = F.try_to_timestamp(F.concat(c, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
     return F.when(shaped, parsed)
 
@@ -51,7 +51,7 @@ def strip_one_hash(token) -> Column:
 
 def is_alphabetic(word) -> Column:
     """One or more characters, all Unicode alphabetic."""
-    return col_(word).rlike("^\\p{IsAlphabetic}+$")
+    return col_(word).rlike("^\\p{IsAlphabetic}+\\z")
 
 
 def seeded_hash(*parts) -> Column:

@@ -39,30 +39,32 @@ def tumbling_burst_windows(rows: DataFrame, size_s: int = 60, delay_s: int = 0,
     t = F.unix_micros("ts")
     key = F.struct(*[F.col(c) for c in arrival])
     keyed = rows.select("kind", t.alias("_t"), key.alias("_a")).withColumn(
-        "_b", F.col("_t") - F.pmod(F.col("_t"), F.lit(size_us)))
+        "_b", F.expr(f"_t div {size_us} - int(_t < 0 and _t % {size_us} != 0)"))
     buckets = keyed.groupBy("_b").agg(
         F.min("_a").alias("_full"),
-        F.min(F.when(F.col("_t") - F.col("_b") >= off_us, F.col("_a"))).alias("_tail"))
-    # A suffix minimum of the full-bucket minima, read at b + (q + 2) * size
-    # for every window b: bucket rows and lookup rows are ordered together by
+        F.min(F.when(F.pmod(F.col("_t"), F.lit(size_us)) >= off_us, F.col("_a"))).alias("_tail"))
+    # A suffix minimum of the full-bucket minima, read at b + q + 2
+    # for every window number b: bucket rows and lookup rows are ordered together by
     # position (descending, buckets first on ties) and scanned once.
     marks = buckets.select(F.col("_b").alias("_pos"), F.lit(0).alias("_q"), F.lit(None).cast("bigint").alias("_w"),
                            "_full")
-    looks = buckets.select((F.col("_b") + F.lit((q + 2) * size_us)).alias("_pos"), F.lit(1).alias("_q"),
+    looks = buckets.select((F.col("_b") + F.lit(q + 2)).alias("_pos"), F.lit(1).alias("_q"),
                            F.col("_b").alias("_w"), F.lit(None).cast(marks.schema["_full"].dataType).alias("_full"))
     scan = Window.orderBy(F.desc("_pos"), F.asc("_q")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after = (marks.unionByName(looks).select("_q", "_w", F.min("_full").over(scan).alias("_after"))
                   .where(F.col("_q") == 1).select(F.col("_w").alias("_b"), "_after"))
     # the partial bucket holding E itself, joined by position
-    tail = buckets.select((F.col("_b") - F.lit((q + 1) * size_us)).alias("_b"), F.col("_tail").alias("_at"))
+    tail = buckets.select((F.col("_b") - F.lit(q + 1)).alias("_b"), F.col("_tail").alias("_at"))
     first_late = (buckets.select("_b").join(after, "_b", "left").join(tail, "_b", "left")
                          .select("_b", F.least("_at", "_after").alias("_late")))
     counted = (keyed.join(first_late, "_b")
                     .where(F.col("_late").isNull() | (F.col("_a") < F.col("_late")))
                     .groupBy("_b", "kind").agg(F.count(F.lit(1)).alias("n"))
                     .where(F.col("n") >= min_count))
-    return counted.select(F.timestamp_micros("_b").alias("window_start"),
-                          F.timestamp_micros(F.col("_b") + F.lit(size_us)).alias("window_end"), "kind", "n")
+    # A bound beyond what a timestamp can hold is null.
+    start = F.try_multiply("_b", F.lit(size_us))
+    return counted.select(F.timestamp_micros(start).alias("window_start"),
+                          F.timestamp_micros(F.try_add(start, F.lit(size_us))).alias("window_end"), "kind", "n")
 
 
 def _floor(x, step: int):

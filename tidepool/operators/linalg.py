@@ -138,58 +138,3 @@ def random_trace_of_square(spark: SparkSession, matrix_id: int, n: int, seed: in
         contrib = F.when(i == j, a * a).otherwise(F.lit(2.0) * a * at)
     return cells.agg(F.sum(contrib).alias("trace")).select(
         mid.alias("matrix_id"), F.lit(n).cast("bigint").alias("n"), "trace")
-
-
-# ---------------------------------------------------------------- dense blocks
-
-BLOCK_SCHEMA = "matrix_id bigint, bi bigint, bj bigint, vals array<double>"
-
-
-def to_blocks(entries: DataFrame, block: int) -> DataFrame:
-    """(matrix_id, bi, bj, vals): dense row-major ``block`` x ``block`` tiles of a
-    coordinate matrix; absent cells are 0 and all-zero tiles are absent."""
-    keyed = entries.select("matrix_id", (F.col("i") / block).cast("bigint").alias("bi"),
-                           (F.col("j") / block).cast("bigint").alias("bj"),
-                           (F.pmod("i", F.lit(block)) * block + F.pmod("j", F.lit(block))).alias("pos"), "v")
-    tiles = keyed.groupBy("matrix_id", "bi", "bj").agg(F.map_from_entries(F.collect_list(F.struct("pos", "v"))).alias("m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(block * block - 1)),
-                        lambda p: F.coalesce(F.element_at("m", p), F.lit(0.0)))
-    return tiles.select("matrix_id", "bi", "bj", dense.alias("vals"))
-
-
-def from_blocks(blocks: DataFrame, block: int, keep_zeros: bool = False) -> DataFrame:
-    """Coordinate rows (matrix_id, i, j, v) of dense tiles."""
-    cells = blocks.select("matrix_id", "bi", "bj", F.posexplode("vals").alias("pos", "v"))
-    out = cells.select("matrix_id", (F.col("bi") * block + (F.col("pos") / block).cast("bigint")).alias("i"),
-                       (F.col("bj") * block + F.pmod("pos", F.lit(block))).alias("j"), "v")
-    return out if keep_zeros else out.where(F.col("v") != 0)
-
-
-def block_matmul(a: DataFrame, b: DataFrame, block: int) -> DataFrame:
-    """Product of tiled matrices per matrix_id: tiles meet on the inner block
-    index (an equi-join), each pair is multiplied with NumPy inside the task,
-    and the partial products are summed per output tile (grouped, so one
-    output tile's partials are combined in one task, never the whole matrix).
-    """
-    import numpy as np
-    import pandas as pd
-
-    left = a.select("matrix_id", "bi", F.col("bj").alias("bk"), F.col("vals").alias("av"))
-    right = b.select("matrix_id", F.col("bi").alias("bk"), "bj", F.col("vals").alias("bv"))
-    pairs = left.join(right, ["matrix_id", "bk"]).select("matrix_id", "bi", "bj", "av", "bv")
-
-    def multiply(batches):
-        for pdf in batches:
-            prods = [(np.asarray(x, dtype=np.float64).reshape(block, block) @
-                      np.asarray(y, dtype=np.float64).reshape(block, block)).ravel()
-                     for x, y in zip(pdf["av"], pdf["bv"])]
-            yield pd.DataFrame({"matrix_id": pdf["matrix_id"], "bi": pdf["bi"], "bj": pdf["bj"], "vals": prods})
-
-    partial = pairs.mapInPandas(multiply, BLOCK_SCHEMA)
-
-    def add(pdf):
-        total = np.sum(np.stack([np.asarray(v, dtype=np.float64) for v in pdf["vals"]]), axis=0)
-        return pd.DataFrame({"matrix_id": [pdf["matrix_id"].iloc[0]], "bi": [pdf["bi"].iloc[0]],
-                             "bj": [pdf["bj"].iloc[0]], "vals": [total]})
-
-    return partial.groupBy("matrix_id", "bi", "bj").applyInPandas(add, BLOCK_SCHEMA)

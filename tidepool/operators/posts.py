@@ -163,7 +163,7 @@ def frequent_hashtags(posts: DataFrame, share: float = 0.01) -> DataFrame:
     """
     counts = (posts.select(F.explode("hashtags").alias("_t")).select(F.lower("_t").alias("tag"))
                    .groupBy("tag").agg(F.count(F.lit(1)).alias("n")))
-    total = posts.agg(F.sum(F.size("hashtags"))).first()[0] or 0
+    total = posts.agg(F.sum(F.coalesce(F.array_size("hashtags"), F.lit(0)))).first()[0] or 0
     return counts.where(F.col("n") >= F.lit(share * total)).select("tag", F.col("n").cast("double").alias("n_est"))
 
 

@@ -32,17 +32,6 @@ def example_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_examples(table(spark, tables_dir, "examples"))[1]
 
 
-def ingest_example_shards(spark: SparkSession, shards_dir: str, output_dir: str, **options) -> DataFrame:
-    """The same ingest over a folder of TFRecord shards (one task per shard)."""
-    from ..sources.tfrecord import read_example_shards
-    raw = read_example_shards(spark, shards_dir, **options).persist()
-    ok, bad = parse_examples(raw)
-    ok.write.parquet(f"{output_dir}/examples")
-    bad.write.parquet(f"{output_dir}/quarantine")
-    raw.unpersist()
-    return spark.read.parquet(f"{output_dir}/examples")
-
-
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(example_id, shard, split, worker): five training workers by shard, the last shard held out."""
     return ops.holdout_split(valid_examples(spark, tables_dir))

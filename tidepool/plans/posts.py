@@ -13,7 +13,7 @@ from ..operators import wordgraph as wg
 from ..operators.ordering import number_rows
 from ..session import fresh_dir, materialize, table
 from ..sources.posts import FLAT_COLUMNS, earliest_delivery, flatten_posts, posts as read_posts
-from ..streaming.runner import read_batches, run, table_stream, write_batch, write_batches
+from ..streaming.runner import is_folder, read_batches, run, table_stream, write_batch, write_batches
 
 DEFAULT_MAX_FRIENDS = 500
 _TAGGED = ["text", "hashtags", "friends_count"]
@@ -42,11 +42,9 @@ def ingest_post_stream(landed: DataFrame, output_dir: str, every: str | None = N
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         fresh = earliest_delivery(flatten_posts(batch))
-        try:
+        if is_folder(batch.sparkSession, out):
             seen = _published_ids(batch.sparkSession, out, batch_id)
             fresh = fresh.join(seen, "post_id", "left_anti")
-        except AnalysisException:
-            pass
         write_batch(fresh.select(*FLAT_COLUMNS), out, batch_id)
 
     return write_batches(landed, f"{output_dir}/_checkpoint", handler, every=every)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_INT = "^[+-]?[0-9]+$"
+_INT = "^[+-]?[0-9]+\\z"
 # Largest epoch second a Spark timestamp can hold (microseconds in a signed 64-bit value).
 _MAX_EPOCH_S = 9_223_372_036_854
 
@@ -43,7 +43,7 @@ def parse_activity_log(log: DataFrame, keep=("entry_id", "arrived_at")) -> tuple
                .when(ua.isNull(), "user_a is not a 32-bit integer")
                .when(ub.isNull(), "user_b is not a 32-bit integer")
                .when(secs.isNull(), "time is not a 64-bit integer")
-               .when(F.abs(secs) > F.lit(_MAX_EPOCH_S), "time is outside the timestamp range"))
+               .when(~secs.between(-_MAX_EPOCH_S, _MAX_EPOCH_S), "time is outside the timestamp range"))
     keep = list(keep)
     typed = log.select(*keep, "line", ua.alias("user_a"), ub.alias("user_b"),
                        secs.alias("_s"), k.alias("kind"), reason.alias("reason"))

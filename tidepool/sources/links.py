@@ -24,8 +24,8 @@ def parse_link_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = lines.where(~comment).select(
         "line_no", "line",
         F.get(fields, 0).alias("_s"), F.get(fields, 1).alias("_d"))
-    src = F.when(F.col("_s").rlike("^[0-9]+$"), F.col("_s").try_cast("bigint"))
-    dst = F.when(F.col("_d").rlike("^[0-9]+$"), F.col("_d").try_cast("bigint"))
+    src = F.when(F.col("_s").rlike("^[0-9]+\\z"), F.col("_s").try_cast("bigint"))
+    dst = F.when(F.col("_d").rlike("^[0-9]+\\z"), F.col("_d").try_cast("bigint"))
     typed = parsed.select("line_no", "line", src.alias("src"), dst.alias("dst"))
     ok = F.col("src").isNotNull() & F.col("dst").isNotNull()
     return (typed.where(ok).select("line_no", "src", "dst"),

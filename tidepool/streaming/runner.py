@@ -15,13 +15,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet`` as a file stream (schema taken from the table)."""
+    """Read ``<tables_dir>/<name>.parquet`` as a file stream (schema taken from the table).
+
+    The table may be one file or a folder of part files.
+    """
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    # A file stream watches folders: for a table in one file, its own folder with only that name let in.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder of that name exists in the storage the path names."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(place) and store.getFileStatus(place).isDirectory()
 
 
 def table_partitions(spark: SparkSession, tables_dir: str, name: str) -> int:

@@ -1,8 +1,8 @@
 """Document quality from weak labels.
 
 Several simple labellers look at every document and vote "bad", "good" or not
-at all; people's reviews, where there are any, are one labeller more.  No
-labeller is trusted outright: expectation-maximisation over the vote patterns
+at all; people's reviews of quality and toxicity, where there are any, are two
+labellers more.  No labeller is trusted outright: expectation-maximisation over the vote patterns
 of all documents estimates how often each is right, and with that the
 probability that a document is bad.  These probabilities train a linear scorer
 over hashed words, which then judges every document, reviewed or not.
@@ -34,7 +34,8 @@ BAD, NONE, GOOD = 1, 0, -1
 #: Words that are insults in themselves.
 INSULTS = frozenset("clown disgusting idiot loser moron pathetic scum stupid trash worthless".split())
 SYMBOLS = "#*$%&|<>!{}[]=_~^\\"
-LABELLERS = ("symbols", "tables", "shouting", "stutter", "monotony", "insult", "abuse", "prose", "review")
+LABELLERS = ("symbols", "tables", "shouting", "stutter", "monotony", "insult", "abuse", "prose", "quality review",
+             "toxicity review")
 
 
 @dataclass
@@ -70,7 +71,7 @@ def traits(text: str) -> Traits:
 def votes(t: Traits) -> list[int]:
     """Votes of all labellers but the reviews, in the order of ``LABELLERS``."""
     if not t.size:
-        return [NONE] * (len(LABELLERS) - 1)
+        return [NONE] * (len(LABELLERS) - 2)
     odd = [t.symbols > 0.05, t.bars > 0.1, t.upper > 0.4, t.stutter > 0.2,
            t.size >= 50 and t.variety < 0.15, t.insults >= 1, t.insults >= 2]
     plain = not any(odd) and t.symbols < 0.02 and t.upper < 0.2 and t.stutter < 0.05
@@ -84,21 +85,28 @@ def features(t: Traits, bits: int) -> np.ndarray:
     return np.unique(np.array(found, np.int64) & ((1 << bits) - 1))
 
 
+def _log_odds(p: np.ndarray | float) -> np.ndarray:
+    return np.log(p / (1 - p))
+
+
 def label_model(patterns: np.ndarray, counts: np.ndarray, prior: float = 0.2,
                 rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
-    """(accuracy per labeller, probability of "bad" per pattern) by expectation-maximisation.
+    """(accuracies, probability of "bad" per pattern) by expectation-maximisation.
 
-    ``patterns`` has a row of votes for each pattern, ``counts`` its number of documents.
+    ``patterns`` has a row of votes for each pattern, ``counts`` its number of
+    documents.  An accuracy is the share of a labeller's votes that are right,
+    first for the votes "bad" of each labeller, then for their votes "good".
     """
-    right, votes_cast = np.full(patterns.shape[1], 0.8), np.abs(patterns)
-    bad = np.full(len(patterns), prior)
+    bad_votes, good_votes = patterns == BAD, patterns == GOOD
+    cast = np.hstack([bad_votes, good_votes]).astype(np.float64)
+    right, bad = np.full(cast.shape[1], 0.8), np.full(len(patterns), prior)
     for _ in range(rounds):
-        odds = np.log(prior / (1 - prior)) + patterns @ np.log(right / (1 - right))
-        bad = 1 / (1 + np.exp(-odds))
-        agree = np.where(patterns == BAD, bad[:, None], 1 - bad[:, None]) * votes_cast
-        right = (counts @ agree + 8) / (counts @ votes_cast + 10)
-        right = np.clip(right, 0.55, 0.995)
-        prior = float(np.clip(counts @ bad / max(counts.sum(), 1), 0.01, 0.99))
+        # A vote moves the odds from those of any document to those of documents with that vote.
+        even, (of_bad, of_good) = _log_odds(prior), np.split(_log_odds(right), 2)
+        bad = 1 / (1 + np.exp(-(even + bad_votes @ (of_bad - even) - good_votes @ (of_good + even))))
+        agree = np.hstack([bad_votes * bad[:, None], good_votes * (1 - bad[:, None])])
+        right = np.clip((counts @ agree + 8) / (counts @ cast + 10), 0.55, 0.995)
+        prior = float(np.clip(counts @ bad / max(counts.sum(), 1), 0.01, 0.5))
     return right, bad
 
 
@@ -136,12 +144,13 @@ def vote_table(docs: DataFrame, reviews: DataFrame | None, id_col: str = "doc_id
 
     found = map_batches(docs.select(F.col(id_col).cast("long"), F.col(text)), step, "doc_id long, votes array<int>")
     if reviews is None:
-        return found.withColumn("votes", F.array_append("votes", F.lit(NONE)))
-    verdict = F.max(F.when((F.col("quality") == 0) | (F.col("toxic") == 1), BAD)
-                    .when(F.col("quality").isNotNull() | F.col("toxic").isNotNull(), GOOD))
-    reviewed = reviews.groupBy("doc_id").agg(verdict.alias("verdict"))
+        return found.withColumn("votes", F.concat("votes", F.array(F.lit(NONE), F.lit(NONE))))
+    reviewed = reviews.groupBy("doc_id").agg(F.array(
+        F.max(F.when(F.col("quality") == 0, BAD).when(F.col("quality").isNotNull(), GOOD).otherwise(NONE)),
+        F.max(F.when(F.col("toxic") == 1, BAD).when(F.col("toxic").isNotNull(), GOOD).otherwise(NONE))).alias("reviews"))
+    unseen = F.array(F.lit(NONE), F.lit(NONE))
     return found.join(reviewed, "doc_id", "left").select(
-        "doc_id", F.array_append("votes", F.coalesce("verdict", F.lit(NONE))).alias("votes"))
+        "doc_id", F.concat("votes", F.coalesce("reviews", unseen)).alias("votes"))
 
 
 def fit(docs: DataFrame, reviews: DataFrame | None = None, id_col: str = "doc_id", text: str = "text",

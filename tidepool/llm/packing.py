@@ -17,6 +17,7 @@ from __future__ import annotations
 import functools
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -59,8 +60,8 @@ class WordIds(dict):
                 if len(self) + len(new) > self.max_words:
                     self.clear()
                     new = list(words)
-                coded = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-                self.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded))
+                coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+                self.update((w, array("I", c.ids).tobytes()) for w, c in zip(new, coded))
                 yield from (b"".join(map(self.__getitem__, text_words)) for text_words in block)
                 block, held = [], 0
 

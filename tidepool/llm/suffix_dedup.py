@@ -205,10 +205,15 @@ def match_shard(batch: pa.Table, length: int) -> list[pa.RecordBatch]:
     The windows have their digest in ``w1`` and ``w2``, which are null for stretches.
     """
     ids, at, first, last = (batch[c].to_numpy().astype(np.int64) for c in ("doc_id", "at", "first", "last"))
-    known = batch["cut"].is_null().to_numpy()
+    order = np.lexsort((at, ids))
+    same = batch["cut"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy().astype(np.int64)
+    # Of equal cuttings only the earliest is sorted, the others are repeats of it.
+    key = ((same * (length + 1) + first) * (length + 1) + last)[order]
+    earliest = np.zeros(len(ids), bool)
+    earliest[order[np.unique(key, return_index=True)[1]]] = True
+    known = (same < 0) | ~earliest
     out = [(ids[known], (at + first)[known], (at + last)[known] + length, None)]
-    own = np.flatnonzero(~known)
-    own = own[np.lexsort((at[own], ids[own]))]
+    own = order[~known[order]]
     if len(own):
         cuts = batch["cut"].take(pa.array(own)).combine_chunks()
         rows = np.frombuffer(b"".join(utf8_views(cuts)), np.uint8).reshape(len(own), -1)

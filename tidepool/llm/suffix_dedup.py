@@ -66,7 +66,10 @@ def anchor_places(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchors(docs: DataFrame, length: int) -> DataFrame:
-    """(h, doc_id, pos) of every anchor; texts shorter than ``length`` have none."""
+    """(h, doc_id, n): how often each anchor occurs in each document.
+
+    One row per anchor and document keeps text that repeats itself from piling up on one anchor.
+    """
     def blocks(texts: list[memoryview]) -> Iterator[tuple[int, int]]:
         start, held = 0, 0
         for i, text in enumerate(texts, 1):
@@ -85,12 +88,15 @@ def anchors(docs: DataFrame, length: int) -> DataFrame:
             places, ends = anchor_places(hashes, length - GRAM + 1), np.cumsum(sizes)
             doc = np.searchsorted(ends, places, side="right")
             inside = (places + GRAM <= ends[doc]) & (sizes[doc] >= length)
-            places, doc = places[inside], doc[inside]
-            out.append((hashes[places].view(np.int64), ids[a:b][doc], (places - ends[doc] + sizes[doc]).astype(np.int32)))
+            h, doc = hashes[places[inside]].view(np.int64), doc[inside]
+            order = np.lexsort((h, doc))
+            h, doc = h[order], doc[order]
+            first = np.flatnonzero(np.concatenate(([True], (h[1:] != h[:-1]) | (doc[1:] != doc[:-1])))[:len(h)])
+            out.append((h[first], ids[a:b][doc[first]], np.diff(np.append(first, len(h))).astype(np.int32)))
         if out:
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["h", "doc_id", "pos"])
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["h", "doc_id", "n"])
 
-    return map_batches(docs.select("doc_id", "text"), step, "h long, doc_id long, pos int")
+    return map_batches(docs.select("doc_id", "text"), step, "h long, doc_id long, n int")
 
 
 def cuttings(marked: DataFrame, length: int, slice_rows: int) -> DataFrame:
@@ -109,8 +115,12 @@ def cuttings(marked: DataFrame, length: int, slice_rows: int) -> DataFrame:
         ids, texts, marks = batch.column(0).to_pylist(), utf8_views(batch.column(1)), batch.column(2)
         for i in order:
             text, doc_id = texts[i], ids[i]
-            size, found = len(text), marks[i].values
-            for pos, h, n in sorted(zip(*(found.field(k).to_pylist() for k in range(3)))):
+            size, often = len(text), dict(zip(*(marks[i].values.field(k).to_pylist() for k in range(2))))
+            hashes = gram_hashes(np.frombuffer(text, np.uint8))
+            spots = anchor_places(hashes, left + 1)
+            for pos, h in zip(spots.tolist(), hashes[spots].view(np.int64).tolist()):
+                if (n := often.get(h)) is None:
+                    continue
                 at = pos - left
                 first, last = max(0, -at), min(left, size - length - at)
                 cut = bytes(text[max(at, 0):at + left + length])
@@ -270,8 +280,8 @@ def repeated_stretches(docs: DataFrame, length: int = 100, slice_rows: int = 10_
     is dealt to several shards.
     """
     places = anchors(docs, length).repartition(shuffle_partitions(docs.sparkSession), "h")
-    often = places.groupBy("h").agg(F.count(F.lit(1)).cast("int").alias("n")).where("n > 1")
-    marks = places.join(often, "h").groupBy("doc_id").agg(F.collect_list(F.struct("pos", "h", "n")).alias("marks"))
+    often = places.groupBy("h").agg(F.sum("n").alias("n")).where("n > 1")
+    marks = places.drop("n").join(often, "h").groupBy("doc_id").agg(F.collect_list(F.struct("h", "n")).alias("marks"))
     marked = docs.join(marks, "doc_id").select("doc_id", "text", "marks")
     found = materialize(match_shards(cuttings(marked, length, slice_rows), length))
     windows = found.where("w1 is not null").withColumn(

@@ -65,6 +65,20 @@ def anchor_places(hashes: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(_sliding(np.concatenate((edge, least, edge)), width, np.maximum) == hashes)
 
 
+def anchor_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(place, first, last) of each anchor: it is the leftmost least hash of the windows that start there."""
+    least, places = _sliding(hashes, width, np.minimum), anchor_places(hashes, width)
+    passed = np.zeros(len(hashes) + 1, np.int64)
+    passed[places + 1] = 1
+    owner, values = np.cumsum(passed)[:len(least)], hashes[places]
+    late = np.flatnonzero(values[owner] != least)
+    while len(late):
+        owner[late] += 1
+        late = late[values[owner[late]] != least[late]]
+    first = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
+    return places[owner[first]], first, np.append(first[1:], len(least)) - 1
+
+
 def anchors(docs: DataFrame, length: int) -> DataFrame:
     """(h, doc_id, n): how often each anchor occurs in each document.
 
@@ -102,10 +116,11 @@ def anchors(docs: DataFrame, length: int) -> DataFrame:
 def cuttings(marked: DataFrame, length: int, slice_rows: int) -> DataFrame:
     """(h, part, shared, doc_id, at, first, last, cut) around each repeated anchor.
 
-    ``cut`` holds all windows with the anchor, ``at`` is the document position of
-    its first byte, and windows start at ``first`` to ``last`` in it.  Of equal
-    cuttings in one batch only the earliest has its bytes, the others are known
-    to be repeats and have none.
+    ``cut`` holds the windows the anchor stands for, which start at ``first`` to
+    ``last``, counted from the document position ``at``.  The anchor is always
+    ``length - GRAM`` bytes after that, so equal windows have equal starts.  Of
+    equal cuttings in one batch only the earliest has its bytes, the others are
+    known to be repeats and have none.
     """
     left = length - GRAM
 
@@ -115,19 +130,18 @@ def cuttings(marked: DataFrame, length: int, slice_rows: int) -> DataFrame:
         ids, texts, marks = batch.column(0).to_pylist(), utf8_views(batch.column(1)), batch.column(2)
         for i in order:
             text, doc_id = texts[i], ids[i]
-            size, often = len(text), dict(zip(*(marks[i].values.field(k).to_pylist() for k in range(2))))
+            often = dict(zip(*(marks[i].values.field(k).to_pylist() for k in range(2))))
+            dealt = xxhash.xxh32_intdigest(doc_id.to_bytes(8, "little", signed=True))
             hashes = gram_hashes(np.frombuffer(text, np.uint8))
-            spots = anchor_places(hashes, left + 1)
-            for pos, h in zip(spots.tolist(), hashes[spots].view(np.int64).tolist()):
+            places, starts, ends = anchor_windows(hashes, left + 1)
+            for pos, h, start, end in zip(places.tolist(), hashes[places].view(np.int64).tolist(),
+                                          starts.tolist(), ends.tolist()):
                 if (n := often.get(h)) is None:
                     continue
-                at = pos - left
-                first, last = max(0, -at), min(left, size - length - at)
-                cut = bytes(text[max(at, 0):at + left + length])
-                cut = cut.rjust(len(cut) + first, b"\0").ljust(left + length, b"\0")
-                known = seen.setdefault((cut, first, last), (doc_id, pos)) != (doc_id, pos)
-                part = xxhash.xxh32_intdigest(doc_id.to_bytes(8, "little", signed=True)) % -(-n // slice_rows)
-                rows.append((h, part, n > slice_rows, doc_id, at, first, last, None if known else cut))
+                at, cut = pos - left, bytes(text[start:end + length])
+                known = seen.setdefault((cut, start - at), (doc_id, pos)) != (doc_id, pos)
+                rows.append((h, dealt % -(-n // slice_rows), n > slice_rows, doc_id, at, start - at, end - at,
+                             None if known else cut))
         if rows:
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
                 pa.int64(), pa.int32(), pa.bool_(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()))],
@@ -136,70 +150,74 @@ def cuttings(marked: DataFrame, length: int, slice_rows: int) -> DataFrame:
     return map_batches(marked, step, "h long, part int, shared boolean, doc_id long, at int, first int, last int, cut binary")
 
 
-def suffix_order(rows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(order, rank) of the ``length``-byte windows of equally long rows of bytes.
+def _refine(old: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(order, rank, tied) of suffixes by ``key``, which sorts within the groups of equal rank ``old``."""
+    order = np.argsort(key, kind="stable")
+    old, key, at = old[order], key[order], np.arange(len(key))
+    new = np.concatenate(([True], key[1:] != key[:-1]))[:len(key)]
+    group = np.concatenate(([True], old[1:] != old[:-1]))[:len(key)]
+    rank = old + np.maximum.accumulate(np.where(new, at, 0)) - np.maximum.accumulate(np.where(group, at, 0))
+    return order, rank, ~(new & np.append(new[1:], True)[:len(key)])
+
+
+def suffix_ranks(rows: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
+    """Rank of the ``length``-byte window at each start (first axis) of each row (second axis).
 
-    Starts from 8-byte prefixes and doubles the compared length; only groups of
-    more than one suffix are sorted again.  Windows are numbered row by row.
+    Rows are aligned at their anchors, so only suffixes with the same start are
+    sorted together.  They are ordered by 8-byte prefixes first, then the
+    compared length doubles; only groups of more than one suffix are sorted
+    again.  Ranks are set where a window from ``first`` to ``last`` needs them.
     """
     m, width = rows.shape
-    depth, places = 8, width - 7
-    keys = np.zeros((m, places), np.uint64)
-    for i in range(8):
-        keys = keys << np.uint64(8) | rows[:, i:i + places]
-    _, rank, sizes = np.unique(keys, return_inverse=True, return_counts=True)
-    starts = np.cumsum(sizes) - sizes
-    rank, single = starts[rank.ravel()].reshape(m, places), (sizes == 1)[rank.ravel()].reshape(m, places)
+    depth, columns = 8, np.ascontiguousarray(rows.T)
+    rank, tied, key = np.zeros((width - 7, m), np.int64), [], np.zeros(m, np.uint64)
+    for column in columns[:7]:
+        key = key << np.uint64(8) | column
+    for k in range(width - 7):
+        live = np.flatnonzero((first <= k) & (k <= last + length - depth))
+        key = key << np.uint64(8) | columns[k + 7]
+        order, ranks, more = _refine(np.zeros(len(live), np.int64), key[live])
+        rank[k, live[order]] = ranks
+        tied.append(live[order][more])
     while depth < length:
         step = min(depth, length - depth)
-        places = width - depth - step + 1
-        ahead, rank, single = rank[:, step:step + places], rank[:, :places].copy(), single[:, :places].copy()
-        open_rows, open_cols = np.nonzero(~single)
-        key = rank[open_rows, open_cols] * (m * width) + ahead[open_rows, open_cols]
-        _, group, sizes = np.unique(key, return_inverse=True, return_counts=True)
-        order = np.argsort(group, kind="stable")
-        old = rank[open_rows, open_cols][order]
-        at = np.arange(len(old))
-        begins = np.concatenate(([True], old[1:] != old[:-1]))[:len(old)]
-        new = np.concatenate(([True], group[order][1:] != group[order][:-1]))[:len(old)]
-        offset = at - np.maximum.accumulate(np.where(begins, at, 0))
-        value = old + np.maximum.accumulate(np.where(new, at, 0)) - (at - offset)
-        rank[open_rows[order], open_cols[order]] = value
-        single[open_rows, open_cols] = (sizes == 1)[group]
         depth += step
-    return np.argsort(rank.ravel(), kind="stable"), rank
+        for k in range(width - depth + 1):
+            live = tied[k][k <= last[tied[k]] + length - depth]
+            if len(live):
+                old = rank[k, live]
+                order, ranks, more = _refine(old, old * m + rank[k + step, live])
+                rank[k, live[order]], tied[k] = ranks, live[order][more]
+    return rank[:width - length + 1]
 
 
-def common_prefixes(rows: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
-    """Common prefix, up to ``length``, of each window in ``order`` with the one before it.
+def repeated_windows(rows: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
+    """For each row and start, whether an earlier row has the same window there.
 
-    If both windows of a pair move on by one byte and keep their order, what
-    comes between them shares all but one byte of their prefix.  So all rows
-    advance together and compare few bytes again.
+    Windows next to each other in suffix order are compared.  If both move on by
+    one byte and keep their order, what comes between them shares all but one
+    byte of their common prefix, so few bytes are compared again.
     """
     m, width = rows.shape
-    places = width - length + 1
-    before = np.full(m * places, -1)
-    before[order[1:]] = order[:-1]
-    at = np.empty(m * places, np.int64)
-    at[order] = np.arange(m * places)
-    before, prefix = before.reshape(m, places), np.zeros((m, places), np.int64)
-    flat, base, known = rows.ravel(), np.arange(m) * width, np.zeros(m, np.int64)
-    for a in range(places):
-        other_row, other = np.divmod(before[:, a], places)
-        theirs, ours = other_row * width + other, base + a
-        live = np.flatnonzero((before[:, a] >= 0) & (known < length))
-        while len(live):
-            live = live[flat[ours[live] + known[live]] == flat[theirs[live] + known[live]]]
-            known[live] += 1
-            live = live[known[live] < length]
-        prefix[:, a] = np.where(before[:, a] >= 0, known, 0)
-        if a + 1 < places:
-            next_own = np.arange(m) * places + a + 1
-            kept = (before[:, a] >= 0) & (other < places - 1)
-            kept &= at[np.where(kept, before[:, a] + 1, 0)] < at[next_own]
-            known = np.where(kept, np.maximum(known - 1, 0), 0)
-    return prefix.ravel()[order]
+    rank, repeated = suffix_ranks(rows, first, last, length), np.zeros((m, width - length + 1), bool)
+    before, prefix = np.full(m, -1), np.zeros(m, np.int64)
+    for k in range(width - length + 1):
+        live = np.flatnonzero((first <= k) & (k <= last))
+        order = live[np.argsort(rank[k, live], kind="stable")]
+        ours, theirs, at = order[1:], order[:-1], np.full(m + 1, m)
+        at[order] = np.arange(len(order))
+        known = np.where(at[before[ours]] < at[ours], np.maximum(prefix[ours] - 1, 0), 0)
+        fresh, open_ = np.flatnonzero(known == 0), np.flatnonzero(known)
+        differ = rows[:, k:k + length][ours[fresh]] != rows[:, k:k + length][theirs[fresh]]
+        known[fresh] = np.where(differ.any(axis=1), differ.argmax(axis=1), length)
+        while len(open_):
+            open_ = open_[rows[ours[open_], k + known[open_]] == rows[theirs[open_], k + known[open_]]]
+            known[open_] += 1
+            open_ = open_[known[open_] < length]
+        before[:], prefix[:] = -1, 0
+        before[ours], prefix[ours] = theirs, known
+        repeated[ours[known == length], k] = True
+    return repeated
 
 
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -218,30 +236,23 @@ def match_shard(batch: pa.Table, length: int) -> list[pa.RecordBatch]:
     order = np.lexsort((at, ids))
     same = batch["cut"].combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy().astype(np.int64)
     # Of equal cuttings only the earliest is sorted, the others are repeats of it.
-    key = ((same * (length + 1) + first) * (length + 1) + last)[order]
-    earliest = np.zeros(len(ids), bool)
-    earliest[order[np.unique(key, return_index=True)[1]]] = True
-    known = (same < 0) | ~earliest
+    _, earliest, group = np.unique((same * length + first)[order], return_index=True, return_inverse=True)
+    source = np.empty(len(ids), np.int64)
+    source[order] = order[earliest][group]
+    known = (same < 0) | (ids != ids[source]) | (at != at[source])
     out = [(ids[known], (at + first)[known], (at + last)[known] + length, None)]
-    own = order[~known[order]]
+    own = order[(~known & (source == np.arange(len(ids))))[order]]
     if len(own):
-        cuts = batch["cut"].take(pa.array(own)).combine_chunks()
-        rows = np.frombuffer(b"".join(utf8_views(cuts)), np.uint8).reshape(len(own), -1)
-        places = rows.shape[1] - length + 1
-        order, _ = suffix_order(rows, length)
-        classes = np.empty(rows.shape[0] * places, np.int64)
-        classes[order] = np.cumsum(common_prefixes(rows, order, length) < length)
-        valid = (np.arange(places) >= first[own, None]) & (np.arange(places) <= last[own, None])
-        # Windows in corpus order: by document, then by position in it.
-        doc_rank = np.unique(ids[own], return_inverse=True)[1]
-        place = (doc_rank[:, None] << 32) + at[own, None] + np.arange(places)
-        least = np.full(classes.max() + 1, np.iinfo(np.int64).max)
-        np.minimum.at(least, classes[valid.ravel()], place[valid])
-        later = valid & (place > least[classes].reshape(place.shape))
+        width = 2 * length - GRAM
+        cuts = batch["cut"].take(pa.array(own)).to_pylist()
+        rows = np.frombuffer(b"".join((bytes(f) + c).ljust(width, b"\0") for f, c in zip(first[own].tolist(), cuts)),
+                             np.uint8).reshape(-1, width)
+        later = repeated_windows(rows, first[own], last[own], length)
         row, start, end = _runs(later)
         out.append((ids[own][row], at[own][row] + start, at[own][row] + end - 1 + length, None))
-        shared = batch["shared"].to_numpy()[own]
-        row, start = np.nonzero(valid & ~later & shared[:, None])
+        places = np.arange(later.shape[1])
+        unmatched = (places >= first[own, None]) & (places <= last[own, None]) & ~later
+        row, start = np.nonzero(unmatched & batch["shared"].to_numpy()[own, None])
         if len(row):
             digests = b"".join(xxhash.xxh3_128_digest(rows[r, s:s + length]) for r, s in zip(row.tolist(), start.tolist()))
             begin = at[own][row] + start

@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import materialize, shuffle_partitions
+from ..session import shuffle_partitions
 from .common import map_batches, utf8_views
 
 GRAM = 32
@@ -125,7 +125,7 @@ def cuttings(marked: DataFrame, length: int, slice_rows: int) -> DataFrame:
     left = length - GRAM
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, seen = [], {}
+        batch, rows, seen = batch.filter(batch.column(2).is_valid()), [], {}
         order = np.argsort(batch.column(0).to_numpy(zero_copy_only=False), kind="stable").tolist()
         ids, texts, marks = batch.column(0).to_pylist(), utf8_views(batch.column(1)), batch.column(2)
         for i in order:
@@ -284,21 +284,23 @@ def match_shards(cut: DataFrame, length: int, shard_rows: int = 20_000) -> DataF
     return dealt.mapInArrow(run, "doc_id long, start int, end int, w1 long, w2 long")
 
 
-def repeated_stretches(docs: DataFrame, length: int = 100, slice_rows: int = 10_000) -> DataFrame:
+def repeated_stretches(docs: DataFrame, dealt: DataFrame, length: int = 100, slice_rows: int = 10_000) -> DataFrame:
     """(doc_id, stretches): the parts of each document to remove; they may overlap.
 
-    ``docs`` has (doc_id, text).  An anchor with more than ``slice_rows`` places
+    ``docs`` has (doc_id, text), ``dealt`` the same rows partitioned by document.  An anchor with more than ``slice_rows`` places
     is dealt to several shards.
     """
-    places = anchors(docs, length).repartition(shuffle_partitions(docs.sparkSession), "h")
-    often = places.groupBy("h").agg(F.sum("n").alias("n")).where("n > 1")
-    marks = places.drop("n").join(often, "h").groupBy("doc_id").agg(F.collect_list(F.struct("h", "n")).alias("marks"))
-    marked = docs.join(marks, "doc_id").select("doc_id", "text", "marks")
-    found = materialize(match_shards(cuttings(marked, length, slice_rows), length))
-    windows = found.where("w1 is not null").withColumn(
-        "least", F.min(F.struct("doc_id", "start")).over(Window.partitionBy("w1", "w2")))
-    merged = windows.where(F.struct("doc_id", "start") != F.col("least"))
-    stretches = found.where("w1 is null").unionByName(merged.drop("least"))
+    places = anchors(docs, length).withColumn("n", F.sum("n").over(Window.partitionBy("h"))).where("n > 1")
+    marks = places.groupBy("doc_id").agg(F.collect_list(F.struct("h", "n")).alias("marks"))
+    # All columns of the documents are kept, so that a later join by document can read the same shuffle.
+    rest = [c for c in dealt.columns if c not in ("doc_id", "text")]
+    marked = dealt.join(marks, "doc_id", "left").select("doc_id", "text", "marks", *rest)
+    found = match_shards(cuttings(marked, length, slice_rows), length)
+    # Stretches stand alone; of equal windows from several shards the earliest stays.
+    alone = F.col("w1").isNull()
+    same = Window.partitionBy(alone, F.coalesce("w1", "doc_id"), F.coalesce("w2", F.col("start").cast("long")))
+    stretches = found.withColumn("least", F.min(F.struct("doc_id", "start")).over(same)).where(
+        alone | (F.struct("doc_id", "start") != F.col("least")))
     return stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
 
 
@@ -329,8 +331,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     rest = [F.col(c) for c in docs.columns if c != text]
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text).alias("text"), F.struct(*rest).alias("row"))
     # Both joins by document read this one shuffle.
-    rows = rows.repartition(shuffle_partitions(spark), "doc_id")
-    stretches = repeated_stretches(rows, length, slice_rows)
-    return map_batches(rows.join(stretches, "doc_id", "left").select("doc_id", "text", "stretches", "row"), step,
+    dealt = rows.repartition(shuffle_partitions(spark), "doc_id")
+    stretches = repeated_stretches(rows, dealt, length, slice_rows)
+    return map_batches(dealt.join(stretches, "doc_id", "left").select("doc_id", "text", "stretches", "row"), step,
                        "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string, row "
                        + rows.schema["row"].dataType.simpleString())

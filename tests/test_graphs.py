@@ -181,7 +181,7 @@ def test_hot_words_are_split_without_changing_pairs(spark):
             [rnd.choice("abcdefgh")] for i in range(90)]
     b = spark.createDataFrame(list(enumerate(data)), "id bigint, words array<string>")
     plain = {(r.src, r.dst) for r in wordgraph.shared_word_edges(b).collect()}
-    split = {(r.src, r.dst) for r in wordgraph.shared_word_edges(b, hot_factor=1, min_rows=5).collect()}
+    split = {(r.src, r.dst) for r in wordgraph.shared_word_edges(b, hot_factor=1, min_pairs=5).collect()}
     want = {(i, j) for i in range(90) for j in range(90) if i != j and set(data[i]) & set(data[j])}
     assert plain == split == want
 
@@ -274,3 +274,11 @@ def test_pagerank_active_matches_brute_force(spark):
     assert result.keys() == rank.keys()
     for v in rank:
         assert result[v] == pytest.approx(rank[v])
+
+
+def test_a_word_in_many_bags_is_sliced_by_its_pairs(spark):
+    from tidepool.operators import skew
+    held = spark.range(20_000).select("id", F.when(F.col("id") % 10 == 0, F.col("id").cast("string"))
+                                      .otherwise("common").alias("word"))
+    slices = skew.pair_slices(held, held, ["word"], hot_factor=4).collect()
+    assert [r.word for r in slices] == ["common"] and slices[0]["_s"] > 4

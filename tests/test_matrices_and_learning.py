@@ -206,7 +206,7 @@ def test_salted_product_equals_plain_product(spark):
     left = a.select("matrix_id", "i", F.col("j").alias("k"), F.col("v").alias("av"))
     right = a.select("matrix_id", F.col("i").alias("k"), "j", F.col("v").alias("bv"))
     plain = sorted(left.join(right, ["matrix_id", "k"]).collect())
-    split = sorted(skew.salted_join(left, right, ["matrix_id", "k"], "i", hot_factor=1, min_rows=5)
+    split = sorted(skew.salted_join(left, right, ["matrix_id", "k"], "i", hot_factor=1, min_pairs=5)
                    .select(*left.join(right, ["matrix_id", "k"]).columns).collect())
     assert plain == split and len(plain) == 40 * 40 + 39
 

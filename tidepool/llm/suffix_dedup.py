@@ -7,7 +7,7 @@ Sorting all suffixes of a corpus in one place does not scale, so equal strings
 are first brought together.  Of all ``GRAM``-byte pieces of a window the one
 with the least hash is its anchor; equal windows have equal anchors.  Anchors
 are counted over the corpus, and only around those found more than once is the
-text cut out, with all windows that hold the anchor.  Cuttings with the same
+text cut out, with all windows the anchor stands for.  Cuttings with the same
 anchor meet in one shard.  There a suffix array, refined by doubling as Larsson
 and Sadakane do and stopped at ``length`` bytes, puts equal windows next to each
 other; their common prefixes, found as Kasai et al. do, tell where one ends and

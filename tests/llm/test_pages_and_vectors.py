@@ -77,3 +77,17 @@ def test_vector_groups_match_all_pairs(spark):
     assert found == {i: (int(near[i].sum()), int(group[i])) for i in range(len(x))} | {i: (0, i) for i, _ in odd}
     assert reached[-1] >= 0.99
     assert neighbours.near_duplicates(vectors.limit(0)).count() == 0
+
+
+def test_one_link_joins_two_dense_groups(spark):
+    angles = np.concatenate([np.linspace(0, 0.2, 24), np.linspace(0.645, 0.845, 24)])  # linked up to 0.451
+    order = np.arange(48).reshape(2, 24).T.ravel()  # ids alternate between the groups
+    rows = [(i, [float(np.cos(a)), float(np.sin(a))]) for i, a in enumerate(angles[order])]
+    x = np.array([r[1] for r in rows])
+    near = (x @ x.T >= 0.9) & ~np.eye(48, dtype=bool)
+    assert near[::2, 1::2].sum() == 1
+    units = neighbours.unit_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    one = units.select(F.lit(0).alias("g"), F.lit(0).alias("part"), "v")
+    found = neighbours.compare_groups(one, units.withColumn("worst", F.lit(-1.0)), 8, 0.9).collect()
+    strong = [(r.v, r.other) for r in found if r.cosine >= 0.9]
+    assert sum((a + b) % 2 for a, b in strong) == 1 and all(near[a, b] for a, b in strong)

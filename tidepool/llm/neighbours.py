@@ -8,7 +8,9 @@ sample of vectors is compared with all others to audit the lists; while they
 miss true links, another round follows with new random planes.
 
 Links, pairs with a cosine of ``threshold`` or more, join vectors to
-components.  A list full of links is saturated: there may be more of them than
+components.  Besides the lists, every group that is compared passes on a
+spanning forest of its links, so that a single link between two dense groups
+counts although both its ends have closer neighbours.  A list full of links is saturated: there may be more of them than
 it holds.  Such lists are enlarged to the whole component, whose members are
 compared with each other block by block; only the number of links is kept, not
 the pairs.
@@ -75,8 +77,24 @@ def deal(groups: DataFrame, size: int, seed: int) -> DataFrame:
         F.xxhash64("v", F.lit(seed)), F.coalesce(F.ceil(F.col("n") / size), F.lit(1))).alias("part"))
 
 
+def spanning_forest(linked: np.ndarray) -> tuple[list[int], list[int]]:
+    """Pairs of ``linked`` (square, symmetric) that connect all it connects, at most one per member."""
+    fresh, ends, others = linked.any(axis=1), [], []
+    while fresh.any():
+        reached = [int(fresh.argmax())]
+        fresh[reached[0]] = False
+        while reached and fresh.any():
+            a = reached.pop()
+            new = np.flatnonzero(linked[a] & fresh).tolist()
+            fresh[new] = False
+            reached += new
+            ends += [a] * len(new)
+            others += new
+    return ends, others
+
+
 def compare_groups(groups: DataFrame, units: DataFrame, keep: int, threshold: float) -> DataFrame:
-    """(v, other, cosine): each member's ``keep`` most similar in its group, and its link of the smallest id.
+    """(v, other, cosine): each member's ``keep`` most similar in its group, and links that connect all linked members.
 
     ``groups`` has (g, part, v); ``units`` has (v, x, worst), and only cosines above ``worst`` are of use to v.
     """
@@ -95,8 +113,7 @@ def compare_groups(groups: DataFrame, units: DataFrame, keep: int, threshold: fl
             useful = np.zeros(cosine.shape, bool)
             np.put_along_axis(useful, top, True, axis=1)
             useful &= cosine > worst[:, None]
-            linked = cosine >= threshold
-            useful[np.arange(len(ids)), linked.argmax(axis=1)] |= linked.any(axis=1)
+            useful[spanning_forest(cosine >= threshold)] = True
             a, b = np.nonzero(useful)
             out.append((ids[a], ids[b], cosine[a, b]))
         if out:

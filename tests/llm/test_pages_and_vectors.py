@@ -91,3 +91,22 @@ def test_one_link_joins_two_dense_groups(spark):
     found = neighbours.compare_groups(one, units.withColumn("worst", F.lit(-1.0)), 8, 0.9).collect()
     strong = [(r.v, r.other) for r in found if r.cosine >= 0.9]
     assert sum((a + b) % 2 for a, b in strong) == 1 and all(near[a, b] for a, b in strong)
+
+
+def test_audit_sees_missing_links_of_rare_pairs(spark):
+    rng = np.random.default_rng(8)
+    hot, pairs = np.eye(32)[0] + 0.01 * rng.standard_normal((300, 32)), rng.standard_normal((20, 32))
+    rows = enumerate([*hot, *pairs, *pairs, *rng.standard_normal((200, 32))])
+    units = neighbours.unit_vectors(spark.createDataFrame([(i, x.tolist()) for i, x in rows],
+                                                          "vec_id long, embedding array<double>"))
+    truth, enough = neighbours.audit(units, 540, 0.9, 8, sample=16, most=256, rare=10)
+    few = {r.v for r in truth.where("n <= 8").collect()}
+    assert enough and len(few) >= 10 and few <= set(range(300, 340))
+    lists = spark.createDataFrame([(i, 8) for i in range(300)], "v long, held int")
+    assert neighbours.recall_of(lists, truth, 8) == 0
+
+
+def test_longer_codes_get_more_plane_sets():
+    for bits in (1, 8, 18):
+        apart = 1 - (1 - np.arccos(0.9) / np.pi) ** bits
+        assert apart ** (2 * neighbours.plane_sets(bits, 0.9, 0.99)) <= 0.01

@@ -4,8 +4,8 @@ Every vector keeps a short list of the most similar vectors found so far.  The
 lists start from random groups of vectors that lie on the same side of random
 planes.  Then each vector's neighbours, in both directions, are compared with
 one another, since neighbours of neighbours are likely to be close.  A fixed
-sample of vectors is compared with all others to audit the lists; while they
-miss true links, another round follows with new random planes.
+sample of vectors is compared with all others to audit the lists, those of
+vectors with few links also on their own; while they miss true links, another round follows with new random planes.
 
 Links, pairs with a cosine of ``threshold`` or more, join vectors to
 components.  Besides the lists, every group that is compared passes on a
@@ -130,19 +130,54 @@ def best(found: DataFrame, keep: int) -> DataFrame:
     return pairs.groupBy("v").agg(F.slice(ranked, 1, keep).alias("list"))
 
 
-def true_links(units: DataFrame, sample: int, threshold: float) -> DataFrame:
-    """(v, n): number of links of up to ``sample`` vectors, each compared with all others."""
+def true_links(units: DataFrame, sample: int, threshold: float, block: int = 1024) -> DataFrame:
+    """(v, n): number of links of those of up to ``sample`` vectors that have any, each compared with all others."""
     rows = units.orderBy(F.xxhash64("v")).limit(sample).toArrow()
     sent = units.sparkSession.sparkContext.broadcast((rows["v"].to_numpy(), _matrix(rows["x"].combine_chunks())))
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, x = sent.value
-        near = (x @ _matrix(batch.column(1)).T >= threshold) & (ids[:, None] != batch.column(0).to_numpy())
-        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(near.sum(axis=1))], ["v", "n"])
+        others, y = batch.column(0).to_numpy(), _matrix(batch.column(1)).T
+        n = np.concatenate([((x[a:a + block] @ y >= threshold) & (ids[a:a + block, None] != others)).sum(axis=1)
+                            for a in range(0, len(ids), block)])
+        return pa.RecordBatch.from_arrays([pa.array(ids[n > 0]), pa.array(n[n > 0])], ["v", "n"])
 
     return map_batches(units, step, "v long, n long").groupBy("v").agg(F.sum("n").alias("n"))
 
 
+def audit(units: DataFrame, n: int, threshold: float, keep: int, sample: int, most: int,
+          rare: int) -> tuple[DataFrame, bool]:
+    """(``true_links`` of a sample, whether it tells enough about vectors with few links).
+
+    From ``sample`` vectors the sample grows up to ``most``, until ``rare`` of
+    them have links, but no more than ``keep``, or until it holds all ``n``.
+    """
+    while True:
+        truth = materialize(true_links(units, sample, threshold))
+        enough = sample >= n or truth.where(F.col("n") <= keep).count() >= rare
+        if enough or sample >= most:
+            return truth, enough
+        sample = min(4 * sample, most)
+
+
+def recall_of(lists: DataFrame, truth: DataFrame, keep: int) -> float:
+    """Mean share of a sampled vector's links that its list holds, as far as it has room.
+
+    Taken over all vectors of ``truth`` and over those with at most ``keep`` links; the smaller one counts.
+    """
+    room = F.least(F.col("n"), F.lit(keep))
+    share = F.least(F.coalesce("held", F.lit(0)), room) / room
+    found = truth.join(lists.select("v", "held"), "v", "left").agg(
+        F.avg(share), F.avg(F.when(F.col("n") <= keep, share))).first()
+    return min((f for f in found if f is not None), default=1.0)
+
+
+def plane_sets(bits: int, threshold: float, recall: float) -> int:
+    """Sets of ``bits`` planes with which two rounds bring a share ``recall`` of the weakest links together."""
+    together = (1 - np.arccos(threshold) / np.pi) ** bits
+    return int(np.ceil(np.log(1 - recall) / 2 / np.log1p(-together)))
+
+
 def count_links(units: DataFrame, groups: DataFrame, threshold: float, block: int = 512) -> DataFrame:
     """(v, n_links) within the components ``groups`` (id, component), compared block by block."""
     sizes = materialize(groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")))
@@ -171,12 +206,16 @@ def count_links(units: DataFrame, groups: DataFrame, threshold: float, block: in
 
 def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embedding", threshold: float = 0.9,
                     keep: int = 8, sets: int = 8, group_size: int = 64, sample: int = 1024, recall: float = 0.99,
+                    max_sample: int = 16_384, rare: int = 100,
                     report: Callable[[float], None] | None = None) -> DataFrame:
     """(vec_id, n_links, component_id) of every row.
 
-    ``component_id`` is the smallest id that links lead to.  ``recall`` is the
-    share of the sample's links that the lists must hold, as far as they have
-    room; ``report`` is called with it after each round.
+    ``component_id`` is the smallest id that links lead to.  ``recall`` is what
+    the lists must reach by ``recall_of`` on the sample of ``audit``; ``report``
+    is called with it after each round.  If even ``max_sample`` vectors hold
+    fewer than ``rare`` with few links, the search also goes on until a round
+    adds hardly any links to lists that have room.  ``sets`` is the least
+    number of plane sets; longer codes get more of them.
     """
     units = materialize(unit_vectors(vectors, id_col, vector))
     n = units.count()
@@ -185,8 +224,9 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector: str = "e
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     width = len(units.first().x) // 8
     bits = max(1, int(np.log2(n / group_size)) + 1)
-    truth = materialize(true_links(units, sample, threshold).where("n > 0"))
-    rng, lists, links, seed = np.random.default_rng(7), None, None, 0
+    sets = max(sets, plane_sets(bits, threshold, recall))
+    truth, enough = audit(units, n, threshold, keep, sample, max_sample, rare)
+    rng, lists, links, seed, known = np.random.default_rng(7), None, None, 0, 0
     while True:
         state = units.withColumn("worst", F.lit(-1.0))
         groups = sides(units, rng.standard_normal((sets, bits, width)))
@@ -203,13 +243,12 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector: str = "e
         if lists is not None:
             found = found.unionByName(lists.select("v", F.explode("list").alias("l")).select("v", "l.other", "l.cosine"))
         lists, seed = materialize(best(found, keep)), seed + 1
-        held = F.size(F.filter("list", lambda e: e.cosine >= threshold))
-        got, want = truth.join(lists, "v", "left").agg(
-            F.sum(F.least(F.coalesce(held, F.lit(0)), F.col("n"))), F.sum(F.least(F.col("n"), F.lit(keep)))).first()
-        reached = got / want if want else 1.0
+        counted = lists.withColumn("held", F.size(F.filter("list", lambda e: e.cosine >= threshold)))
+        reached = recall_of(counted, truth, keep)
+        before, known = known, 0 if enough else counted.where(F.col("held") < keep).agg(F.sum("held")).first()[0] or 0
         if report:
             report(reached)
-        if seed > 1 and reached >= recall:
+        if seed > 1 and reached >= recall and known * recall <= before:
             break
     groups = materialize(connected_components(links))
     counted = count_links(units, groups, threshold).join(groups.withColumnRenamed("id", "v"), "v")

@@ -54,6 +54,19 @@ def test_main_text_is_the_article_without_its_asides(spark):
     assert found[6].text.split() == ["x"] * 20_000
 
 
+def test_main_text_survives_labels_bare_signs_and_commenters():
+    def text(page):
+        return html_text.main_text(page, {"p": -0.1, "div": -0.1, "article": -0.1, "form": -0.1})
+
+    for label in ("entry-content with-sidebar", "post has-comments", "no-ads"):
+        assert text(f"<div class='{label}'><p>All of the text.</p></div>") == "All of the text."
+    assert text("<p>If a < b then b > a.</p>") == "If a < b then b > a."
+    post, reply = "<article><p>The post itself.</p></article>", "<article><p>A reader's long reply to it.</p></article>"
+    for label in ("comments", "wide cookie-notice"):
+        assert text(f"{post}<div class='{label}'><div>{reply}</div>{reply}</div>") == "The post itself."
+    assert text(f"<div class=ad>Buy this{post}") == text(f"<form><p>Search</p>{post}</form>") == "The post itself."
+
+
 def test_vector_groups_match_all_pairs(spark):
     rng = np.random.default_rng(4)
     centers = rng.standard_normal((6, 16))

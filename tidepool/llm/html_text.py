@@ -9,14 +9,15 @@ notice or advert can pay for the tags between it and the content.
 
 Elements that are never main text (menus, forms, scripts and the like, or
 elements whose class or id says advert, comments, cookie notice, ...) are left
-out before the scan, also inside the content.
+out before the scan, also inside the content.  A class or id says so only as a
+whole: ``cookie-notice`` does, ``with-sidebar`` does not.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -51,19 +52,38 @@ def _is_aside(tag: str, attrs: str) -> bool:
         return True
     if tag in ("html", "body", "article", "main") or "=" not in attrs:
         return False
-    labels = " ".join(LABEL.findall(attrs)).lower()
-    return not ASIDE_LABELS.isdisjoint(re.findall(r"[a-z]+", labels))
+    names = " ".join(v.strip("\"'") for v in LABEL.findall(attrs)).lower().split()
+    return any(ASIDE_LABELS.issuperset(re.split(r"[-_]+", name.strip("-_"))) for name in names)
+
+
+def _closed(found: list[re.Match]) -> set[int]:
+    """Positions of the start tags that have an end tag of their own."""
+    opened: defaultdict[str, list[int]] = defaultdict(list)
+    closed = set()
+    for i, token in enumerate(found):
+        if token["tag"]:
+            places = opened[token["tag"].lower()]
+            if not token["close"]:
+                places.append(i)
+            elif places:
+                closed.add(places.pop())
+    return closed
 
 
 def tokens(page: str) -> Iterator[tuple[str, str]]:
     """(tag, "") or ("", text) for what is left of the page without its asides.
 
     A skipped element ends at its own end tag; an unclosed one ends where an
-    element around it does.  Closing tags have a leading slash.
+    element around it does, or where an article starts.  Forms may be wrapped
+    around whole pages, so an article ends them as well.  Closing tags have a
+    leading slash.
     """
     skipped: list[str] = []  # the skipped element and what is open inside it
     opened: Counter[str] = Counter()
-    for found in TOKEN.finditer(page):
+    whole = False  # whether articles inside the skipped element belong to it
+    matches = list(TOKEN.finditer(page))
+    closed = _closed(matches)
+    for i, found in enumerate(matches):
         tag = (found["tag"] or "").lower()
         if not tag:
             text = found[0]
@@ -82,7 +102,7 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
             opened[tag] -= opened[tag] > 0
             yield "/" + tag, ""
         elif skipped:
-            if tag in ("article", "main", "body"):
+            if tag in ("main", "body") or tag == "article" and not whole:
                 skipped.clear()
                 opened[tag] += 1
                 yield tag, ""
@@ -91,6 +111,7 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
         elif _is_aside(tag, found["attrs"]):
             if tag not in VOID:
                 skipped.append(tag)
+                whole = i in closed and tag != "form"
         else:
             opened[tag] += 1
             yield tag, ""
@@ -106,22 +127,22 @@ def main_text(page: str | None, weights: dict[str, float], unseen: float = -3.0)
             total, start = 0.0, i + 1
         elif total > best:
             best, best_run = total, (start, i + 1)
-    parts = []
+    parts: list[str | None] = []  # None ends a block
     for tag, text in found[slice(*best_run)]:
         if not tag:
             parts.append(text)
         elif tag.lstrip("/") in BLOCKS:
-            parts.append("<")
+            parts.append(None)
         elif tag == "br":
             parts.append(" ")
     blocks = (" ".join(html.unescape(b).split()) for b in _split_blocks(parts))
     return "\n".join(b for b in blocks if b)
 
 
-def _split_blocks(parts: list[str]) -> Iterator[str]:
+def _split_blocks(parts: list[str | None]) -> Iterator[str]:
     block: list[str] = []
     for part in parts:
-        if part == "<":
+        if part is None:
             yield "".join(block)
             block = []
         else:

@@ -140,6 +140,11 @@ def test_chunks_resist_insertions_and_leave_single_texts_alone(docs, texts):
         assert hashlib.sha256(r.kept.encode()).hexdigest() == r.kept_sha256
 
 
+def test_short_repeats_go_only_as_whole_documents():
+    assert chunk_dedup.repeated_runs([20, 45], [1, 0], 64) == [(0, 45)]
+    assert chunk_dedup.repeated_runs([20, 45], [1], 64) == chunk_dedup.repeated_runs([45, 90], [0], 64) == []
+
+
 def test_encoding_matches_the_tokenizers_library(docs, texts):
     from tokenizers import Tokenizer
     path = bpe.default_tokenizer()

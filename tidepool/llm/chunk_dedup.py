@@ -6,7 +6,8 @@ a passage does not move the borders inside it.  Chunks are compared by a 128-bit
 digest over all documents; the first place of a chunk (smallest document id,
 then position) keeps it, and every other place loses it if it lies in a run of
 repeated chunks of at least ``min_run`` bytes.  Shorter runs are left alone, as
-unrelated texts share short phrases.
+unrelated texts share short phrases, unless they are the whole document: copies
+of short texts go as well.
 
 Chunks never split a character.  Null texts count as empty.  Rows that repeat
 a document id are taken as copies of one document.
@@ -76,7 +77,7 @@ def repeated_chunks(found: DataFrame) -> DataFrame:
 
 
 def repeated_runs(ends: list[int], repeated: list[int], min_run: int) -> list[tuple[int, int]]:
-    """(start, end) of the runs of repeated chunks that have at least ``min_run`` bytes."""
+    """(start, end) of the runs of repeated chunks that have at least ``min_run`` bytes or are the whole text."""
     runs: list[list[int]] = []
     for n in sorted(repeated):
         start = ends[n - 1] if n else 0
@@ -84,7 +85,7 @@ def repeated_runs(ends: list[int], repeated: list[int], min_run: int) -> list[tu
             runs[-1][1] = ends[n]
         else:
             runs.append([start, ends[n]])
-    return [(a, b) for a, b in runs if b - a >= min_run]
+    return [(a, b) for a, b in runs if b - a >= min_run or b - a == ends[-1]]
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text", mean_bytes: int = 32,

@@ -190,6 +190,19 @@ def test_related_documents_share_a_sequence():
     assert all(len(kinds) == 1 for kinds in together.values())
 
 
+def test_related_documents_meet_from_anywhere(spark):
+    from tokenizers import Tokenizer
+    path = bpe.default_tokenizer("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    words = [w for w in sorted(library.get_vocab()) if w.isascii() and w.isalpha() and len(w) > 5
+             and len(library.encode(w, add_special_tokens=False).ids) == 1][:60]
+    docs = spark.createDataFrame([(i, " ".join([words[i % 60]] * 15)) for i in range(240)], "doc_id long, text string")
+    sequences = collections.defaultdict(set)
+    for p in packing.pack(docs, path, window=64, shard_docs=8).collect():
+        sequences[p.sequence_id].add(p.doc_id % 60)
+    assert len(words) == 60 and sum(len(s) == 1 for s in sequences.values()) > 0.8 * len(sequences)
+
+
 def test_quality_model_finds_unreviewed_junk(spark):
     rnd = random.Random(3)
     words = ["".join(rnd.choice("abcdefgh") for _ in range(rnd.randint(2, 8))) for _ in range(600)]

@@ -1,7 +1,9 @@
 """Training sequences of related documents, packed without gaps.
 
-Documents are dealt into shards, and each shard gets an inverted index of its
-token ids with BM25 weights; how common a token is counts over all documents.
+Documents are sorted by their most telling tokens over the whole corpus and dealt
+into shards in that order, so that related ones meet wherever they were stored.
+Each shard gets an inverted index of its token ids with BM25 weights; how common
+a token is counts over all documents.
 A sequence starts with one document and is filled with those unused documents
 that match it best.  The last one is cut at the sequence's end, and its rest
 starts the next sequence.  What is left at the end of a shard is cut into
@@ -83,8 +85,8 @@ def tokenize(docs: DataFrame, path: str, end_id: int = 1, id_col: str = "doc_id"
     return map_batches(docs.select(F.col(id_col).cast("long"), F.col(text)), step, "doc_id long, ids binary")
 
 
-def token_statistics(tokens: DataFrame) -> tuple[np.ndarray, float]:
-    """(weight of each token id, mean document length) over all documents.
+def token_statistics(tokens: DataFrame) -> tuple[np.ndarray, float, int]:
+    """(weight of each token id, mean document length, number of documents) over all documents.
 
     The weight is BM25's inverse document frequency, zero for tokens of half the
     documents or more.  There are as many as the tokenizer has ids.
@@ -105,11 +107,38 @@ def token_statistics(tokens: DataFrame) -> tuple[np.ndarray, float]:
     found = tokens.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toArrow()
     ids, n = found["id"].to_numpy(), found["n"].to_numpy()
     if not len(ids) or ids.max() < 0:
-        return np.zeros(1), 1.0
+        return np.zeros(1), 1.0, 0
     docs, size = int(n[ids == -1][0]), int(n[ids == -2][0])
     weights, real = np.zeros(ids.max() + 1), ids >= 0
     weights[ids[real]] = np.maximum(np.log((docs - n[real] + 0.5) / (n[real] + 0.5)), 0)
-    return weights, size / docs
+    return weights, size / docs, docs
+
+
+def sort_by_topic(tokens: DataFrame, weights: np.ndarray, mean: float, docs: int, shard_docs: int) -> DataFrame:
+    """``tokens`` (doc_id, ids) in the order of each document's three tokens of the highest BM25 weight.
+
+    Tokens that fit into one shard with all their documents weigh the same, and
+    those of a single document nothing.  Documents of a frequent token are split
+    by the next ones, then by id.
+    """
+    alone = np.log((docs - 0.5) / 1.5) if docs > 1 else 0.0
+    worth = np.where(weights < alone - 1e-9, np.minimum(weights, max(np.log(max(docs, 1) / shard_docs), 1.0)), 0)
+    sent = tokens.sparkSession.sparkContext.broadcast(worth)
+
+    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+        keys = np.full((batch.num_rows, 3), -1, np.int64)
+        for i, view in enumerate(utf8_views(batch.column(1))):
+            found, n = np.unique(np.frombuffer(view, "<u4"), return_counts=True)
+            value = sent.value[found] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(view) / 4 / mean))
+            top = np.argsort(-value, kind="stable")[:3]
+            top = top[value[top] > 0]
+            keys[i, :len(top)] = found[top]
+        return pa.RecordBatch.from_arrays(
+            [*batch.columns, *(pa.array(np.ascontiguousarray(k)) for k in keys.T)], ["doc_id", "ids", "t1", "t2", "t3"])
+
+    order = ["t1", "t2", "t3", "doc_id"]
+    keyed = map_batches(tokens.select("doc_id", "ids"), step, "doc_id long, ids binary, t1 long, t2 long, t3 long")
+    return keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids")
 
 
 class Index:
@@ -193,7 +222,8 @@ def pack(docs: DataFrame, path: str, window: int = 2048, end_id: int = 1, id_col
     spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "tokens")
     tokenize(docs, path, end_id, id_col, text).write.option("compression", "zstd").parquet(folder)
     tokens = spark.read.parquet(folder)
-    sent = spark.sparkContext.broadcast(token_statistics(tokens))
+    weights, mean, n_docs = token_statistics(tokens)
+    sent = spark.sparkContext.broadcast((weights, mean))
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
         names, texts, held = [], [], 0
@@ -220,4 +250,4 @@ def pack(docs: DataFrame, path: str, window: int = 2048, end_id: int = 1, id_col
                 "sequence_id": [base + p[3] for p in pieces], "offset": [p[4] for p in pieces]})
             base += pieces[-1][3] + 1
 
-    return tokens.select("doc_id", "ids").mapInArrow(run, PIECES)
+    return sort_by_topic(tokens, weights, mean, n_docs, shard_docs).mapInArrow(run, PIECES)

@@ -228,6 +228,24 @@ def test_quality_model_finds_unreviewed_junk(spark):
     assert sum((i in found) == good for i, good in truth.items()) > 0.99 * len(truth)
 
 
+def test_abuse_is_found_in_every_reviewed_language(spark):
+    rnd = random.Random(6)
+    rude = {"en": ["blarg", "snork"], "fr": ["zutard", "crapon"]}  # made-up insults
+    rows, toxic = [], {}
+    for i in range(800):
+        lang = "fr" if i % 2 else "en"
+        tokens = [f"{lang}{rnd.randrange(300)}" for _ in range(80)]
+        toxic[i] = i % 10 < 2
+        rows.append((i, " ".join(tokens + rude[lang] * toxic[i]), lang))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    reviews = spark.createDataFrame([(i, 1, int(toxic[i])) for i in range(400)], "doc_id long, quality int, toxic int")
+    assert quality_model.abusive_words(docs, reviews) == {k: frozenset(v) for k, v in rude.items()}
+    kept = {r.doc_id for r in quality_model.keep_good(docs, quality_model.fit(docs, reviews)).collect()}
+    for odd in (0, 1):
+        held_out = [i for i in range(400, 800) if i % 2 == odd]
+        assert sum((i in kept) != toxic[i] for i in held_out) > 0.95 * len(held_out)
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     path = bpe.default_tokenizer("word_bpe_49k.json")

@@ -4,9 +4,13 @@ Several simple labellers look at every document and vote "bad", "good" or not
 at all; people's reviews of quality and toxicity, where there are any, are two
 labellers more.  No labeller is trusted outright: expectation-maximisation over the vote patterns
 of all documents estimates how often each is right, and with that the
-probability that a document is bad.  These probabilities train a linear scorer
+probability that a document is bad.  Junk and abuse are estimated apart, as
+well-formed text can be abusive.  These probabilities train a linear scorer
 over hashed words, which then judges every document, reviewed or not.
 
+Which words are abusive is learned for each language from the reviews of
+toxicity; without such reviews nothing is taken for abuse.
+
 Vote patterns are counted over all documents.  The scorer is trained on a
 random sample of at most about ``max_rows`` documents.
 
@@ -19,23 +23,24 @@ from __future__ import annotations
 import operator
 import string
 import zlib
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
 from .common import free_name, map_batches
 
 BAD, NONE, GOOD = 1, 0, -1
-#: Words that are insults in themselves.
-INSULTS = frozenset("clown disgusting idiot loser moron pathetic scum stupid trash worthless".split())
 SYMBOLS = "#*$%&|<>!{}[]=_~^\\"
-LABELLERS = ("symbols", "tables", "shouting", "stutter", "monotony", "insult", "abuse", "prose", "quality review",
+LABELLERS = ("symbols", "tables", "shouting", "stutter", "monotony", "prose", "insult", "abuse", "quality review",
              "toxicity review")
+#: Places of the labellers that tell junk, and of those that tell abuse.
+JUNK, ABUSE = [0, 1, 2, 3, 4, 5, 8], [6, 7, 9]
 
 
 @dataclass
@@ -48,7 +53,6 @@ class Traits:
     upper: float         # share of words in capitals
     stutter: float       # share of words equal to the word before
     variety: float       # distinct words as a share of all
-    insults: int         # distinct insults
     size: int            # words
 
 
@@ -64,18 +68,22 @@ def traits(text: str) -> Traits:
         upper=sum(map(str.isupper, tokens)) / n,
         stutter=sum(map(operator.eq, tokens, tokens[1:])) / n,
         variety=len(distinct) / n,
-        insults=len(distinct & INSULTS),
         size=len(tokens))
 
 
-def votes(t: Traits) -> list[int]:
-    """Votes of all labellers but the reviews, in the order of ``LABELLERS``."""
+def votes(t: Traits, insults: frozenset[str] = frozenset()) -> list[int]:
+    """Votes of all labellers but the reviews, in the order of ``LABELLERS``.
+
+    ``insults`` are the abusive words of the text's language; without any, no labeller votes on abuse.
+    """
     if not t.size:
         return [NONE] * (len(LABELLERS) - 2)
     odd = [t.symbols > 0.05, t.bars > 0.1, t.upper > 0.4, t.stutter > 0.2,
-           t.size >= 50 and t.variety < 0.15, t.insults >= 1, t.insults >= 2]
+           t.size >= 50 and t.variety < 0.15]
     plain = not any(odd) and t.symbols < 0.02 and t.upper < 0.2 and t.stutter < 0.05
-    return [BAD if o else NONE for o in odd] + [GOOD if plain else NONE]
+    found = len(t.words & insults)
+    insult = (BAD if found else GOOD) if insults else NONE
+    return [BAD if o else NONE for o in odd] + [GOOD if plain else NONE, insult, BAD if found > 1 else NONE]
 
 
 def features(t: Traits, bits: int) -> np.ndarray:
@@ -136,13 +144,57 @@ def train(rows: list[np.ndarray], target: np.ndarray, bits: int, rounds: int = 1
     return np.append(weights, w[-1])
 
 
-def vote_table(docs: DataFrame, reviews: DataFrame | None, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def _language(docs: DataFrame, lang: str) -> Column:
+    return F.coalesce(F.col(lang).cast("string"), F.lit("")) if lang in docs.columns else F.lit("")
+
+
+def abusive_words(docs: DataFrame, reviews: DataFrame, id_col: str = "doc_id", text: str = "text", lang: str = "lang",
+                  least: int = 5, evidence: float = 12.0) -> dict[str, frozenset[str]]:
+    """For each language, the words found almost only in documents reviewed as toxic.
+
+    At least ``least`` toxic documents hold such a word, four times as many as
+    others, and ``evidence`` is the least log-likelihood gained over chance.
+    """
+    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
+        counts: defaultdict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0])
+        for t, language, toxic in zip(*(c.to_pylist() for c in batch.columns)):
+            for word in {"", *(w.strip(string.punctuation) for w in set((t or "").lower().split()))}:
+                counts[language, word][toxic] += 1
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in zip(*((*k, *n) for k, n in counts.items()))], ["lang", "word", "clean", "toxic"])
+
+    reviewed = reviews.where("toxic is not null").groupBy(F.col("doc_id").alias("reviewed_id")).agg(
+        F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
+    rows = docs.select(F.col(id_col).cast("long").alias("reviewed_id"), F.col(text).alias("text"),
+                       _language(docs, lang).alias("lang")).join(reviewed, "reviewed_id").select("text", "lang", "toxic")
+    counted = map_batches(rows, step, "lang string, word string, clean long, toxic long").groupBy("lang", "word").agg(
+        F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    # The empty word stands for all documents of a language.
+    found = counted.where((F.col("word") == "") | (F.col("toxic") >= least) & (F.col("toxic") >= 4 * F.col("clean"))).collect()
+    share = {r.lang: (r.toxic + 0.5) / (r.toxic + r.clean + 1) for r in found if not r.word}
+    words = defaultdict(set)
+    for r in found:
+        n, chance = r.toxic + r.clean, share[r.lang]
+        gain = r.toxic * np.log(r.toxic / n / chance) if r.toxic else 0.0
+        gain += r.clean * np.log(r.clean / n / (1 - chance)) if r.clean else 0.0
+        if r.word and r.toxic / n > chance and gain >= evidence:
+            words[r.lang].add(r.word)
+    return {language: frozenset(w) for language, w in words.items()}
+
+
+def vote_table(docs: DataFrame, reviews: DataFrame | None, id_col: str = "doc_id", text: str = "text",
+               lang: str = "lang") -> DataFrame:
     """(doc_id, votes): every document's votes; ``reviews`` has doc_id, quality and toxic."""
+    insults = {} if reviews is None else abusive_words(docs, reviews, id_col, text, lang)
+    sent = docs.sparkSession.sparkContext.broadcast(insults)
+
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [votes(traits(t or "")) for t in batch.column(1).to_pylist()]
+        found = [votes(traits(t or ""), sent.value.get(language, frozenset()))
+                 for t, language in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
         return pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["doc_id", "votes"])
 
-    found = map_batches(docs.select(F.col(id_col).cast("long"), F.col(text)), step, "doc_id long, votes array<int>")
+    rows = docs.select(F.col(id_col).cast("long"), F.col(text), _language(docs, lang))
+    found = map_batches(rows, step, "doc_id long, votes array<int>")
     if reviews is None:
         return found.withColumn("votes", F.concat("votes", F.array(F.lit(NONE), F.lit(NONE))))
     reviewed = reviews.groupBy("doc_id").agg(F.array(
@@ -154,14 +206,18 @@ def vote_table(docs: DataFrame, reviews: DataFrame | None, id_col: str = "doc_id
 
 
 def fit(docs: DataFrame, reviews: DataFrame | None = None, id_col: str = "doc_id", text: str = "text",
-        max_rows: int = 20_000, bits: int = 18, seed: int = 7) -> np.ndarray:
-    """Weights of the scorer for ``score``."""
-    voted = materialize(vote_table(docs, reviews, id_col, text))
+        max_rows: int = 20_000, bits: int = 18, seed: int = 7, lang: str = "lang") -> np.ndarray:
+    """Weights of the scorer for ``score``; without a column ``lang`` all texts count as one language."""
+    voted = materialize(vote_table(docs, reviews, id_col, text, lang))
     counted = voted.groupBy("votes").agg(F.count(F.lit(1)).alias("n")).collect()
     if not counted:
         return train([], np.array([]), bits)
     patterns = np.array([r.votes for r in counted], np.int64)
-    _, bad = label_model(patterns, np.array([r.n for r in counted], np.float64))
+    counts, good = np.array([r.n for r in counted], np.float64), np.ones(len(patterns))
+    for kind in (JUNK, ABUSE):
+        if patterns[:, kind].any():
+            good *= 1 - label_model(patterns[:, kind], counts)[1]
+    bad = 1 - good
     chance = dict(zip((tuple(r.votes) for r in counted), bad))
     share = min(1.0, max_rows / sum(r.n for r in counted))
 

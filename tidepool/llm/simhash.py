@@ -1,13 +1,12 @@
-"""Near-duplicate documents by SimHash fingerprints and multi-index hashing.
+"""Near-duplicate documents by SimHash fingerprints filed under their neighbours.
 
 A fingerprint has one bit per hash bit, set when more than half of the text's
 word shingles have it set.  Two documents are linked when their fingerprints
 differ in at most ``max_distance`` bits; linked documents, directly or through
 others, form one component.
 
-The fingerprint is cut into two segments with a table each.  In the table of a
-segment a fingerprint is filed under every value within one bit of that segment
-(a Hamming ball) joined with its exact other segment.  Two fingerprints that
+One table files each fingerprint under every value within one bit of it (a
+Hamming ball of 65 values), which serves distances of up to two bits.  Two fingerprints that
 differ in two bits or fewer always share such a key, and at most 65 distinct
 fingerprints can share one, so every table cell is small however many documents
 are alike.  A cell's members are linked to its smallest fingerprint once their

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir, materialize, table
-from . import bpe, chunk_dedup, html_text, neighbours, packing, quality_model, quality_rules, simhash, suffix_dedup, warc
+from . import (bpe, chunk_dedup, html_text, neighbours, packing, quality_model, quality_rules, simhash, suffix_dedup,
+               token_counts, warc)
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,3 +76,9 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with close fingerprints: (doc_id, fingerprint, component_id)."""
     found = simhash.near_duplicates(table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_lengths(spark: SparkSession, tables_dir: str, limit: int = 1024) -> DataFrame:
+    """Length of every document, and whether it is over ``limit`` tokens: (doc_id, n_bytes, n_tokens, over_limit)."""
+    found = token_counts.count_tokens(table(spark, tables_dir, "documents"), bpe.default_tokenizer())
+    return found.withColumn("over_limit", F.col("n_tokens") > limit)

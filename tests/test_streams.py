@@ -94,37 +94,6 @@ def test_post_stream_drops_repeat_deliveries_across_restarts(spark):
     assert got.count() == 4 and got.where(F.col("text") != "x").count() == 0
 
 
-def test_trending_streams_equal_batch_on_closed_intervals(spark):
-    from tidepool.operators import posts as pops
-    from tidepool.streaming.runner import read_batches
-    from tidepool.streaming.trending import start_trending
-
-    base = tempfile.mkdtemp(prefix="tidepool-stream-")
-    landing, out = os.path.join(base, "landing"), os.path.join(base, "out")
-    os.makedirs(landing)
-    # posts made up for the test; a far-future post closes every interval
-    land(landing, 0, [post(1, 5, "green tea and cake", ["tea"]), post(2, 12, "tea tea time", ["Tea", "x"]),
-                      post(1, 14, "green tea and cake", ["tea"])], "json")
-    land(landing, 1, [post(3, 40, "cake is good cake", ["cake"]), post(4, 44, "the tea", ["tea"]),
-                      post(5, 70, "more tea please", ["tea"])], "json")
-    land(landing, 2, [post(9, 100_000, "end", ["tea"])], "json")
-    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
-    updates = spark.createDataFrame(
-        [(1, "tags", t0, ["tea", "cake"], None), (2, "max_friends", t0, None, 100)],
-        "update_id bigint, stream string, emitted_at timestamp, tags array<string>, max_friends int")
-    stop = spark.createDataFrame([("the",), ("and",)], "word string")
-    q1, q2 = start_trending(read_landed_json(spark, landing, 1), updates, stop, out, delay="1 minute")
-    run(q1)
-    run(q2)
-    got = read_batches(spark, f"{out}/top_words")
-    flat = earliest_delivery(flatten_posts(spark.read.schema(POST_SCHEMA).json(landing)))
-    matched = pops.filter_posts_asof(flat, updates)
-    words = pops.drop_stopwords(pops.tokenize(matched.select("post_id", "text", "ingested_at"), "ingested_at"), stop)
-    want = pops.top_half(pops.interval_word_counts(words)).where(F.col("window_start") < F.lit(t0 + dt.timedelta(hours=1)))
-    assert sorted(got.collect()) == sorted(want.collect())
-    assert got.count() > 0
-
-
 def test_stream_collection_stops_at_the_limit_across_restarts(spark):
     from tidepool.streaming.runner import collect_until
 

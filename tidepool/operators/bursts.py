@@ -71,19 +71,18 @@ def _floor(x, step: int):
     return x - F.pmod(x, F.lit(step))
 
 
-def burst_windows(rows: DataFrame, size_s: int = 60, slide_s: int | None = None, delay_s: int = 0,
-                  min_count: int = 100, arrival=("arrived_at", "entry_id")) -> DataFrame:
-    """(window_start, window_end, kind, n) with n >= min_count.
+def window_spans(rows: DataFrame, size_s: int = 60, slide_s: int | None = None, delay_s: int = 0,
+                 arrival=("arrived_at", "entry_id"), seen_us: int | None = None) -> DataFrame:
+    """(kind, c, hi, m): numbers of rows that count in the windows starting from ``c`` to ``hi`` (epoch seconds).
 
-    ``rows`` needs ``ts`` (timestamp), ``kind`` and the arrival-order columns.
-    Windows are epoch-aligned, ``size_s`` long, starting every ``slide_s``
-    seconds (tumbling by default); ``size_s`` must be a multiple of ``slide_s``.
+    ``seen_us`` is the greatest event time, in microseconds, that arrived before all ``rows``.
     """
     slide = slide_s or size_s
     if size_s % slide:
         raise ValueError("window size must be a multiple of the slide")
     timed = rows.select(*arrival, "kind", F.unix_micros("ts").alias("_us"))
-    marked = running_max_before(timed, list(arrival), "_us", name="_w_us")
+    marked = running_max_before(timed, list(arrival), "_us", name="_w_us").withColumn(
+        "_w_us", F.greatest("_w_us", F.lit(seen_us).cast("bigint")))
     t = F.floor(F.col("_us") / 1_000_000).cast("bigint")
     last_start = _floor(t, slide)
     first_start = last_start - F.lit(size_s - slide)
@@ -91,9 +90,21 @@ def burst_windows(rows: DataFrame, size_s: int = 60, slide_s: int | None = None,
     w = F.floor(F.col("_w_us") / 1_000_000).cast("bigint")
     not_before = _floor(w - F.lit(delay_s + size_s), slide) + F.lit(slide)
     c = F.when(F.col("_w_us").isNull(), first_start).otherwise(F.greatest(first_start, not_before))
-    spans = (marked.select("kind", c.alias("c"), last_start.alias("hi"))
-                   .where(F.col("c") <= F.col("hi"))
-                   .groupBy("kind", "c", "hi").agg(F.count(F.lit(1)).alias("m")))
+    return (marked.select("kind", c.alias("c"), last_start.alias("hi"))
+                  .where(F.col("c") <= F.col("hi"))
+                  .groupBy("kind", "c", "hi").agg(F.count(F.lit(1)).alias("m")))
+
+
+def bursts_of_spans(spans: DataFrame, size_s: int = 60, slide_s: int | None = None, min_count: int = 100,
+                    before_s: int | None = None) -> DataFrame:
+    """(window_start, window_end, kind, n) with n >= min_count, from ``window_spans``.
+
+    With ``before_s``, only windows that start before that second.
+    """
+    slide = slide_s or size_s
+    if before_s is not None:
+        end = before_s - 1 - (before_s - 1) % slide
+        spans = spans.where(F.col("c") <= end).withColumn("hi", F.least("hi", F.lit(end)))
     if slide < size_s:
         spans = _near_bursts(spans, size_s, min_count)
     per_window = (spans.select("kind", "m", F.explode(F.sequence("c", "hi", F.lit(slide))).alias("s"))
@@ -104,6 +115,17 @@ def burst_windows(rows: DataFrame, size_s: int = 60, slide_s: int | None = None,
                              "kind", "n")
 
 
+def burst_windows(rows: DataFrame, size_s: int = 60, slide_s: int | None = None, delay_s: int = 0,
+                  min_count: int = 100, arrival=("arrived_at", "entry_id")) -> DataFrame:
+    """(window_start, window_end, kind, n) with n >= min_count.
+
+    ``rows`` needs ``ts`` (timestamp), ``kind`` and the arrival-order columns.
+    Windows are epoch-aligned, ``size_s`` long, starting every ``slide_s``
+    seconds (tumbling by default); ``size_s`` must be a multiple of ``slide_s``.
+    """
+    return bursts_of_spans(window_spans(rows, size_s, slide_s, delay_s, arrival), size_s, slide_s, min_count)
+
+
 def _near_bursts(spans: DataFrame, size_s: int, min_count: int) -> DataFrame:
     """Keep only spans that can feed a window reaching ``min_count``.
 

@@ -80,7 +80,8 @@ def rule_versions(updates: DataFrame, stream: str, value: str) -> DataFrame:
              .select(F.col("emitted_at").alias("valid_from"), "valid_to", "value"))
 
 
-def attach_asof(rows: DataFrame, versions: DataFrame, t: str, name: str, bucket_s: int = 60) -> DataFrame:
+def attach_asof(rows: DataFrame, versions: DataFrame, t: str, name: str, bucket_s: int = 60,
+                last: int | None = None) -> DataFrame:
     """Left-join the version in force at ``rows[t]`` as column ``name`` (null
     before the first version).  Works on batch and streaming ``rows``.
 
@@ -88,11 +89,12 @@ def attach_asof(rows: DataFrame, versions: DataFrame, t: str, name: str, bucket_
     lookup is an equi-join on the bucket plus a range check; exactly one
     version covers an instant.  The open-ended last version is kept only in
     its start bucket, and rows later than that bucket look there, so no
-    bound on future times is needed.  The last start is read from the
-    (small) version table.
+    bound on future times is needed.  ``last`` is the last version's start in
+    microseconds; if not given, it is read from the (small) version table.
     """
     us = bucket_s * 1_000_000
-    last = versions.agg(F.max(F.unix_micros("valid_from"))).first()[0]
+    if last is None:
+        last = versions.agg(F.max(F.unix_micros("valid_from"))).first()[0]
     last_bucket = (last // us) if last is not None else 0
     b_from = F.floor(F.unix_micros("valid_from") / us)
     b_to = F.coalesce(F.floor((F.unix_micros("valid_to") - 1) / us), b_from)
@@ -113,35 +115,51 @@ def control_tags(updates: DataFrame) -> list[str]:
     return sorted(r["t"] for r in rows)
 
 
-def posts_with_rules(posts: DataFrame, updates: DataFrame, bucket_s: int = 60) -> DataFrame:
-    """Attach ``tags`` and ``max_friends`` in force at each post's ingested_at.
+def posts_with_rules(posts: DataFrame, updates: DataFrame, bucket_s: int = 60, all_tags: Sequence[str] | None = None,
+                     last: Sequence[int | None] = (None, None)) -> DataFrame:
+    """Attach ``tags`` and ``max_friends`` in force at each post's ingested_at, and the updates that set them
+    (``tags_update``, ``limit_update``).
 
     Before the first tags update the list is every tag in the updates; before
-    the first limit update the limit is 1.
+    the first limit update the limit is 1.  A null list or limit that an update
+    sets stays null.  A caller that knows ``all_tags``, or the ``last`` update of
+    each kind in microseconds, saves a pass over the updates for each.
     """
-    all_tags = control_tags(updates)
-    p = attach_asof(posts, rule_versions(updates, "tags", "tags"), "ingested_at", "tags", bucket_s)
-    p = attach_asof(p, rule_versions(updates, "max_friends", "max_friends"), "ingested_at", "max_friends",
-                    bucket_s)
+    all_tags = control_tags(updates) if all_tags is None else all_tags
+    for stream, rule, end in (("tags", "_tags", last[0]), ("max_friends", "_limit", last[1])):
+        set_by = updates.withColumn("_set", F.struct("update_id", F.col(stream).alias("value")))
+        posts = attach_asof(posts, rule_versions(set_by, stream, "_set"), "ingested_at", rule, bucket_s, end)
     all_lit = F.array(*[F.lit(t) for t in all_tags]) if all_tags else F.array().cast("array<string>")
-    return (p.withColumn("tags", F.coalesce("tags", all_lit))
-             .withColumn("max_friends", F.coalesce("max_friends", F.lit(1)).cast("int")))
+    return posts.select(
+        *[c for c in posts.columns if c not in ("_tags", "_limit")],
+        F.when(F.col("_tags").isNull(), all_lit).otherwise(F.col("_tags.value")).alias("tags"),
+        F.when(F.col("_limit").isNull(), 1).otherwise(F.col("_limit.value")).cast("int").alias("max_friends"),
+        F.col("_tags.update_id").alias("tags_update"), F.col("_limit.update_id").alias("limit_update"))
 
 
-def filter_posts_asof(posts: DataFrame, updates: DataFrame, bucket_s: int = 60) -> DataFrame:
-    """(post_id, position, tag, text, max_friends, ingested_at) judged by the
-    rules in force when each post arrived."""
-    p = posts_with_rules(posts, updates, bucket_s)
-    ok = p.where(F.col("friends_count").isNotNull() & (F.col("friends_count") < F.col("max_friends")))
+def matching_tags(judged: DataFrame) -> DataFrame:
+    """(post_id, position, tag, text, max_friends, ingested_at): the hashtag occurrences of posts from
+    ``posts_with_rules`` that their rules let through."""
+    ok = judged.where(F.col("friends_count").isNotNull() & (F.col("friends_count") < F.col("max_friends")))
     occ = _entries(ok, "text", "tags", "max_friends", "ingested_at")
     return (occ.where(F.array_contains("tags", F.col("tag")))
                .select("post_id", "position", "tag", "text", "max_friends", "ingested_at"))
 
 
-def filter_posts_asof_stream(posts: DataFrame, updates: DataFrame, bucket_s: int = 60) -> DataFrame:
-    """Streaming form of ``filter_posts_asof``: the rule table is static for
-    the life of the query (stream-static joins)."""
-    return filter_posts_asof(posts, updates, bucket_s)
+def filter_posts_asof(posts: DataFrame, updates: DataFrame, bucket_s: int = 60) -> DataFrame:
+    """(post_id, position, tag, text, max_friends, ingested_at) judged by the
+    rules in force when each post arrived."""
+    return matching_tags(posts_with_rules(posts, updates, bucket_s))
+
+
+def rule_effects(judged: DataFrame) -> DataFrame:
+    """(update_id, judged, passed): how many posts from ``posts_with_rules`` each update judged and let through."""
+    listed = F.exists(F.col("hashtags"), lambda h: F.array_contains(F.col("tags"), F.lower(h)))
+    passed = F.coalesce((F.col("friends_count") < F.col("max_friends")) & listed, F.lit(False))
+    by = judged.select(passed.cast("bigint").alias("passed"),
+                       F.explode(F.array("tags_update", "limit_update")).alias("update_id"))
+    return by.where(F.col("update_id").isNotNull()).groupBy("update_id").agg(
+        F.count(F.lit(1)).alias("judged"), F.sum("passed").alias("passed"))
 
 
 def hashtag_bursts(posts: DataFrame, min_count: int = 20, size: str = "1 minute") -> DataFrame:

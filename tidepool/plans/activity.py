@@ -1,12 +1,11 @@
 """Jobs over the ``activity_log`` table: typed ingest and burst detection.
 
-The batch burst jobs decide lateness exactly from the arrival order
-(arrived_at, entry_id) and close every window at the end of input: tumbling
-windows through per-bucket minima of the arrival key (no ordering of the
-rows at all), sliding windows through a running maximum of event time over
-the arrival order.  The
-streaming job uses Spark's event-time watermark instead, whose drops depend
-on micro-batch boundaries.
+The log is read as a stream.  Lateness is decided exactly from the arrival order
+(arrived_at, entry_id), and every window closes at the end of input: tumbling
+windows through per-bucket minima of the arrival key over the landed rows (no
+ordering of the rows at all), sliding windows while the log is read, through a
+running maximum of event time.  ``late_tolerant_bursts_stream`` uses Spark's
+event-time watermark instead, whose drops depend on micro-batch boundaries.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.errors import AnalysisException
 from ..operators import bursts
 from ..session import fresh_dir, materialize, table
 from ..sources.activity import parse_activity_log
+from ..streaming import live_bursts
 from ..streaming.runner import (append_to_parquet, read_batches, run, start_with_partitions, table_partitions,
                                 table_stream, write_split_batches)
 
@@ -27,11 +27,6 @@ ROW_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampType()), T.StructField("kind", T.StringType())])
 
 
-def activity_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of every well-formed log line."""
-    return parse_activity_log(table(spark, tables_dir, "activity_log"))[0]
-
-
 def ingest_log_stream(log_stream: DataFrame, output_dir: str, every: str | None = None,
                       keep=("entry_id", "arrived_at")):
     """Parse a stream of log lines into ``rows`` and ``quarantine`` tables
@@ -57,12 +52,8 @@ def activity_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _tumbling(spark, tables_dir, delay_s: int, min_count: int) -> DataFrame:
-    """Tumbling bursts; the parsed rows are cached for the two passes over them
-    and released once the (small) result is materialized."""
-    rows = activity_rows(spark, tables_dir).select("entry_id", "arrived_at", "ts", "kind").persist()
-    found = materialize(bursts.tumbling_burst_windows(rows, 60, delay_s, min_count))
-    rows.unpersist()
-    return found
+    """Tumbling bursts over the rows that the log stream has landed."""
+    return materialize(bursts.tumbling_burst_windows(activity_log_ingest(spark, tables_dir), 60, delay_s, min_count))
 
 
 def _write_report(spark, found: DataFrame, output_dir: str | None, label: str) -> DataFrame:
@@ -78,10 +69,16 @@ def tumbling_bursts(spark: SparkSession, tables_dir: str, min_count: int = 100,
 
 
 def sliding_bursts(spark: SparkSession, tables_dir: str, min_count: int = 100,
-                   output_dir: str | None = None) -> DataFrame:
-    """One-minute windows sliding every second."""
-    found = bursts.burst_windows(activity_rows(spark, tables_dir), 60, 1, 0, min_count)
-    return _write_report(spark, found, output_dir, "sliding-bursts")
+                   output_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One-minute windows sliding every second, from the log read as a stream.
+
+    Run again with the same ``output_dir`` it takes up what has been logged since.
+    """
+    out = output_dir or fresh_dir(spark, "sliding-bursts")
+    run(live_bursts.start_bursts(table_stream(spark, tables_dir, "activity_log", max_files_per_trigger), out,
+                                 min_count=min_count))
+    live_bursts.close_bursts(spark, out, min_count=min_count)
+    return read_batches(spark, f"{out}/bursts", "window_start timestamp, window_end timestamp, kind string, n bigint")
 
 
 def late_tolerant_bursts(spark: SparkSession, tables_dir: str, min_count: int = 100, delay_s: int = 100,

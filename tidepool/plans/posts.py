@@ -13,6 +13,7 @@ from ..operators import wordgraph as wg
 from ..operators.ordering import number_rows
 from ..session import fresh_dir, materialize, table
 from ..sources.posts import FLAT_COLUMNS, earliest_delivery, flatten_posts, posts as read_posts
+from ..streaming import live_posts
 from ..streaming.runner import is_folder, read_batches, run, table_stream, write_batch, write_batches
 
 DEFAULT_MAX_FRIENDS = 500
@@ -152,15 +153,35 @@ def trending_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
     return matched, ops.top_half(ops.interval_word_counts(words))
 
 
+def _run_filter(spark: SparkSession, tables_dir: str, out: str, **options) -> None:
+    """Stream the posts and rule updates that are there through the live filter, then close it."""
+    landed, updates = (table_stream(spark, tables_dir, name) for name in ("posts", "rule_updates"))
+    run(live_posts.start_filter(landed, updates, out, **options))
+    live_posts.close_filter(spark, out, **options)
+
+
 def trending_words(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whole trending-words job: matched post texts to one delimited sink, each
-    interval's top half of words to a second."""
+    interval's top half of words to a second.
+
+    Posts and rules are read as streams.  Run again with the same ``output_dir``
+    it takes up what has landed since, and both sinks hold every row once.
+    """
     out = output_dir or fresh_dir(spark, "trending")
-    matched, top = trending_rows(spark, tables_dir)
-    _write_delimited(matched.select("post_id", "text"), f"{out}/matched")
-    top = materialize(top)
-    _write_delimited(top, f"{out}/top_words")
-    return top
+    _run_filter(spark, tables_dir, out, stopwords=table(spark, tables_dir, "stopwords"))
+    return read_batches(spark, f"{out}/top_words", "window_start timestamp, word string, n bigint, rank int")
+
+
+def rule_update_effects(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """(update_id, stream, emitted_at, judged, passed): how many posts every tag-list or friend-limit update judged
+    and let through, from the live filter."""
+    out = output_dir or fresh_dir(spark, "rule-effects")
+    _run_filter(spark, tables_dir, out)
+    counts = read_batches(spark, f"{out}/effects", "update_id bigint, judged bigint, passed bigint").groupBy(
+        "update_id").agg(F.sum("judged").alias("judged"), F.sum("passed").alias("passed"))
+    updates = _updates(spark, tables_dir).where(F.col("stream").isin("tags", "max_friends"))
+    return updates.join(counts, "update_id", "left").select(
+        "update_id", "stream", "emitted_at", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("judged", "passed")])
 
 
 def interval_word_bags(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -254,19 +275,33 @@ WHERE friends_count IS NOT NULL AND friends_count < {DEFAULT_MAX_FRIENDS}
   AND list_contains({_CONTROL_TAGS_SQL}, tag)
 """
 
+_JUDGED_SQL = f"""
+SELECT p.*, t.update_id AS tags_update, l.update_id AS limit_update,
+       CASE WHEN t.update_id IS NULL THEN {_CONTROL_TAGS_SQL} ELSE t.tags END AS rule_tags,
+       CASE WHEN l.update_id IS NULL THEN 1 ELSE l.max_friends END AS max_friends
+FROM ({POSTS_SQL}) p
+ASOF LEFT JOIN (SELECT * FROM rule_updates WHERE stream = 'tags'
+                QUALIFY row_number() OVER (PARTITION BY emitted_at ORDER BY update_id DESC) = 1) t
+  ON p.ingested_at >= t.emitted_at
+ASOF LEFT JOIN (SELECT * FROM rule_updates WHERE stream = 'max_friends'
+                QUALIFY row_number() OVER (PARTITION BY emitted_at ORDER BY update_id DESC) = 1) l
+  ON p.ingested_at >= l.emitted_at
+"""
+
 _ASOF_SQL = f"""
-WITH tv AS (SELECT emitted_at, arg_max(tags, update_id) AS tags FROM rule_updates WHERE stream = 'tags'
-            GROUP BY emitted_at),
-lv AS (SELECT emitted_at, arg_max(max_friends, update_id) AS max_friends FROM rule_updates
-       WHERE stream = 'max_friends' GROUP BY emitted_at),
-p AS ({POSTS_SQL}),
-pt AS (SELECT p.*, tv.tags AS rule_tags FROM p ASOF LEFT JOIN tv ON p.ingested_at >= tv.emitted_at),
-pl AS (SELECT pt.*, lv.max_friends AS rule_max FROM pt ASOF LEFT JOIN lv ON pt.ingested_at >= lv.emitted_at),
-e AS (SELECT pl.*, (generate_subscripts(pl.hashtags, 1) - 1)::INTEGER AS position,
-             lower(unnest(pl.hashtags)) AS tag FROM pl)
-SELECT post_id, position, tag, text, coalesce(rule_max, 1)::INTEGER AS max_friends, ingested_at FROM e
-WHERE friends_count IS NOT NULL AND friends_count < coalesce(rule_max, 1)
-  AND list_contains(coalesce(rule_tags, {_CONTROL_TAGS_SQL}), tag)
+SELECT post_id, position, tag, text, max_friends::INTEGER AS max_friends, ingested_at
+FROM (SELECT *, (generate_subscripts(hashtags, 1) - 1)::INTEGER AS position, lower(unnest(hashtags)) AS tag
+      FROM ({_JUDGED_SQL}))
+WHERE friends_count < max_friends AND list_contains(rule_tags, tag)
+"""
+
+RULE_UPDATE_EFFECTS_SQL = f"""
+WITH j AS MATERIALIZED ({_JUDGED_SQL}),
+c AS (SELECT unnest([tags_update, limit_update]) AS update_id, post_id IN (SELECT post_id FROM ({_ASOF_SQL})) AS passed FROM j)
+SELECT u.update_id, u.stream, u.emitted_at, count(c.update_id)::BIGINT AS judged,
+       (count(*) FILTER (WHERE c.passed))::BIGINT AS passed
+FROM rule_updates u LEFT JOIN c USING (update_id)
+WHERE u.stream IN ('tags', 'max_friends') GROUP BY ALL
 """
 
 FILTER_POSTS_ASOF_SQL = f"SELECT post_id, position, tag, text, max_friends FROM ({_ASOF_SQL})"

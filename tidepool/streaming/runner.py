@@ -158,14 +158,23 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return df.drop("batch")
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder, none if it does not exist."""
+    if not is_folder(spark, path):
+        return []
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in store.listStatus(place)]
+
+
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the batches written under ``path``, ascending."""
+    return sorted(int(n.split("=", 1)[1]) for n in folder_names(spark, path) if n.startswith("batch="))
+
+
 def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The most recent snapshot written by ``publish_snapshot``."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [st.getPath().getName() for st in fs.listStatus(root)]
-    ids = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch="))
-    return spark.read.parquet(batch_folder(path, ids[-1]))
+    return spark.read.parquet(batch_folder(path, batch_ids(spark, path)[-1]))
 
 
 def run(query: StreamingQuery, timeout_s: float | None = None) -> None:

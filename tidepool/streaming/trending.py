@@ -1,16 +1,4 @@
-"""Trending words as two streaming queries over landed posts.
-
-1. Matched posts: each post, once (repeat deliveries dropped within the
-   watermark), is judged by the control-stream rules in force at its
-   ingested_at (a stream-static range join against the versioned rule
-   table) and its matching hashtag occurrences are appended to a delimited
-   sink.
-2. Top words: the matched texts are tokenized, stop words removed (a
-   stream-static anti join), and words counted per 30-second ingestion-time
-   interval with a watermark; each interval is emitted once, after it
-   closes, and ``foreachBatch`` keeps the top half of each closed interval
-   (ranking is not available on a streaming DataFrame) and writes it per
-   batch, so a replayed batch replaces its own output.
+"""Words of landed posts, counted per interval while the stream runs.
 
 Intervals still open when the input ends are not emitted; to close them in a
 bounded run, land a post far in the future.
@@ -23,32 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import posts as ops
 from ..sources.posts import flatten_posts
-from .runner import append_delimited, write_batch, write_batches
-
-
-def matched_posts_stream(landed: DataFrame, updates: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Streaming (post_id, position, tag, text, max_friends, ingested_at)."""
-    flat = flatten_posts(landed).withWatermark("ingested_at", delay).dropDuplicatesWithinWatermark(["post_id"])
-    return ops.filter_posts_asof_stream(flat, updates)
-
-
-def start_trending(landed: DataFrame, updates: DataFrame, stopwords: DataFrame, output_dir: str,
-                   delay: str = "10 minutes", size: str = "30 seconds", every: str | None = None):
-    """Start both queries; returns (matched_query, top_words_query)."""
-    matched = matched_posts_stream(landed, updates, delay)
-    q1 = append_delimited(matched.select("post_id", "text"), f"{output_dir}/matched", f"{output_dir}/_ck_matched",
-                          every)
-    words = ops.drop_stopwords(ops.tokenize(matched.select("post_id", "text", "ingested_at"), "ingested_at"),
-                               stopwords)
-    # the watermark declared on the landed posts carries through the joins
-    counts = (words.groupBy(F.window("ingested_at", size).alias("w"), "word").agg(F.count(F.lit(1)).alias("n"))
-                   .select(F.col("w.start").alias("window_start"), "word", "n"))
-
-    def rank_closed(batch: DataFrame, batch_id: int) -> None:
-        write_batch(ops.top_half(batch), f"{output_dir}/top_words", batch_id)
-
-    q2 = write_batches(counts, f"{output_dir}/_ck_top", rank_closed, every=every, output_mode="append")
-    return q1, q2
+from .runner import append_to_parquet
 
 
 def start_interval_word_counts(landed: DataFrame, stopwords: DataFrame, output_dir: str,
@@ -56,8 +19,6 @@ def start_interval_word_counts(landed: DataFrame, stopwords: DataFrame, output_d
     """Stream the filtered words of all posts, counted per ingestion interval;
     each interval is appended to ``<output_dir>/counts`` once, after the
     watermark passes it."""
-    from .runner import append_to_parquet
-
     flat = flatten_posts(landed).withWatermark("ingested_at", delay).dropDuplicatesWithinWatermark(["post_id"])
     words = ops.drop_stopwords(ops.tokenize(flat.select("post_id", "text", "ingested_at"), "ingested_at"),
                                stopwords)

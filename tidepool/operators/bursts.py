@@ -14,15 +14,18 @@ counts are spread over their windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .ordering import running_max_before
 
 
-def tumbling_burst_windows(rows: DataFrame, size_s: int = 60, delay_s: int = 0, min_count: int = 100,
-                           arrival=("arrived_at", "entry_id")) -> DataFrame:
-    """Tumbling-window form of ``burst_windows`` without any global ordering.
+def on_time_rows(rows: DataFrame, size_s: int = 60, delay_s: int = 0, arrival=("arrived_at", "entry_id"),
+                 keep: Sequence[str] = ()) -> DataFrame:
+    """(_b, kind, *keep): the rows that are not late for their tumbling window, number ``_b``, without any
+    global ordering.
 
     A row of window [ws, ws + size) is late exactly when some earlier-arrived
     row has an event time >= E = ws + size + delay, i.e. when its arrival key
@@ -31,14 +34,13 @@ def tumbling_burst_windows(rows: DataFrame, size_s: int = 60, delay_s: int = 0,
     rows and of its rows at or after the bucket offset of E; a suffix
     minimum over the bucket table (one row per bucket present, so bounded by
     the time span, not the row count; one ordered scan) gives A for every
-    window.  The rows
-    are then counted in one partially aggregated pass against that table.
+    window.  The rows are then compared with that table in one pass.
     """
     us = 1_000_000
     size_us, q, off_us = size_s * us, delay_s // size_s, (delay_s % size_s) * us
     t = F.unix_micros("ts")
     key = F.struct(*[F.col(c) for c in arrival])
-    keyed = rows.select("kind", t.alias("_t"), key.alias("_a")).withColumn(
+    keyed = rows.select("kind", *keep, t.alias("_t"), key.alias("_a")).withColumn(
         "_b", F.expr(f"_t div {size_us} - int(_t < 0 and _t % {size_us} != 0)"))
     buckets = keyed.groupBy("_b").agg(
         F.min("_a").alias("_full"),
@@ -57,14 +59,57 @@ def tumbling_burst_windows(rows: DataFrame, size_s: int = 60, delay_s: int = 0,
     tail = buckets.select((F.col("_b") - F.lit(q + 1)).alias("_b"), F.col("_tail").alias("_at"))
     first_late = (buckets.select("_b").join(after, "_b", "left").join(tail, "_b", "left")
                          .select("_b", F.least("_at", "_after").alias("_late")))
-    counted = (keyed.join(first_late, "_b")
-                    .where(F.col("_late").isNull() | (F.col("_a") < F.col("_late")))
-                    .groupBy("_b", "kind").agg(F.count(F.lit(1)).alias("n"))
-                    .where(F.col("n") >= min_count))
-    # A bound beyond what a timestamp can hold is null.
-    start = F.try_multiply("_b", F.lit(size_us))
-    return counted.select(F.timestamp_micros(start).alias("window_start"),
-                          F.timestamp_micros(F.try_add(start, F.lit(size_us))).alias("window_end"), "kind", "n")
+    return (keyed.join(first_late, "_b")
+                 .where(F.col("_late").isNull() | (F.col("_a") < F.col("_late")))
+                 .select("_b", "kind", *keep))
+
+
+def _bounds(size_s: int) -> list[Column]:
+    """Start and end of tumbling window ``_b``; null beyond what a timestamp can hold."""
+    size_us = F.lit(size_s * 1_000_000)
+    start = F.try_multiply("_b", size_us)
+    return [F.timestamp_micros(start).alias("window_start"),
+            F.timestamp_micros(F.try_add(start, size_us)).alias("window_end")]
+
+
+def tumbling_burst_windows(rows: DataFrame, size_s: int = 60, delay_s: int = 0, min_count: int = 100,
+                           arrival=("arrived_at", "entry_id")) -> DataFrame:
+    """Tumbling-window form of ``burst_windows``, counted in one partially aggregated pass over ``on_time_rows``."""
+    counted = on_time_rows(rows, size_s, delay_s, arrival).groupBy("_b", "kind").agg(F.count(F.lit(1)).alias("n"))
+    return counted.where(F.col("n") >= min_count).select(*_bounds(size_s), "kind", "n")
+
+
+def burst_drivers(rows: DataFrame, size_s: int = 60, delay_s: int = 0, min_count: int = 100,
+                  arrival=("arrived_at", "entry_id"), user: str = "user_a") -> DataFrame:
+    """(window_start, kind, n, users, top_user, top_n): who caused each tumbling burst.
+
+    Rows are first counted per user, so a window is then aggregated from one row per user, also partially.
+    Ties go to the smallest user.
+    """
+    per_user = on_time_rows(rows, size_s, delay_s, arrival, [user]).groupBy("_b", "kind", user).agg(
+        F.count(F.lit(1)).alias("m"))
+    most = F.min(F.struct((-F.col("m")).alias("m"), F.col(user).alias("user")))
+    found = per_user.groupBy("_b", "kind").agg(F.sum("m").alias("n"), F.count(F.lit(1)).alias("users"), most.alias("top"))
+    return found.where(F.col("n") >= min_count).select(
+        _bounds(size_s)[0], "kind", "n", "users", F.col("top.user").alias("top_user"), (-F.col("top.m")).alias("top_n"))
+
+
+def delay_report(rows: DataFrame, size_s: int = 60, arrival=("arrived_at", "entry_id")) -> DataFrame:
+    """(delay_s, n, n_lost): how many rows need exactly that watermark delay to count in their tumbling window, and
+    how many need a longer one."""
+    timed = rows.select(*arrival, F.unix_seconds("ts").alias("_s"))
+    marked = running_max_before(timed, list(arrival), "_s", name="_w")
+    short = F.col("_w") - (_floor(F.col("_s"), size_s) + size_s)
+    need = F.when(F.coalesce(short, F.lit(-1)) < 0, 0).otherwise(short + 1)
+    # Longer delays are summed up within spans of 4096 seconds and over these spans, so no task orders them all.
+    counts = marked.groupBy(need.cast("bigint").alias("delay_s")).agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "_span", F.floor(F.col("delay_s") / 4096))
+    later = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    spans = counts.groupBy("_span").agg(F.sum("n").alias("_m")).select(
+        "_span", F.coalesce(F.sum("_m").over(later(Window.orderBy(F.desc("_span")))), F.lit(0)).alias("_longer"))
+    inside = F.coalesce(F.sum("n").over(later(Window.partitionBy("_span").orderBy(F.desc("delay_s")))), F.lit(0))
+    return counts.withColumn("_inside", inside).join(spans, "_span").select(
+        "delay_s", "n", (F.col("_inside") + F.col("_longer")).alias("n_lost"))
 
 
 def _floor(x, step: int):

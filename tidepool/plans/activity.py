@@ -12,13 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from ..operators import bursts
 from ..session import fresh_dir, materialize, table
 from ..sources.activity import parse_activity_log
 from ..streaming import live_bursts
-from ..streaming.runner import (append_to_parquet, read_batches, run, start_with_partitions, table_partitions,
+from ..streaming.runner import (append_to_parquet, is_folder, read_batches, run, start_with_partitions, table_partitions,
                                 table_stream, write_split_batches)
 
 ROW_SCHEMA = T.StructType([
@@ -40,10 +39,9 @@ def activity_log_ingest(spark: SparkSession, tables_dir: str, output_dir: str |
     """Typed activity rows, streamed from the landed log; malformed lines go to a quarantine with a reason."""
     out = output_dir or fresh_dir(spark, "activity-ingest")
     run(ingest_log_stream(table_stream(spark, tables_dir, "activity_log"), out))
-    try:
+    if is_folder(spark, f"{out}/rows"):
         return read_batches(spark, f"{out}/rows", ROW_SCHEMA)
-    except AnalysisException:
-        return spark.createDataFrame([], ROW_SCHEMA)
+    return spark.createDataFrame([], ROW_SCHEMA)
 
 
 def activity_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,6 +94,16 @@ def burst_report_lines(spark: SparkSession, tables_dir: str, min_count: int = 10
     return lines
 
 
+def burst_drivers(spark: SparkSession, tables_dir: str, min_count: int = 100) -> DataFrame:
+    """How many users caused each one-minute burst, and who was the most active, to tell a crowd from a bot."""
+    return bursts.burst_drivers(activity_log_ingest(spark, tables_dir), min_count=min_count)
+
+
+def watermark_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many log rows each possible watermark delay would lose, to choose the delay of the burst jobs."""
+    return bursts.delay_report(activity_log_ingest(spark, tables_dir))
+
+
 def late_tolerant_bursts_stream(spark: SparkSession, tables_dir: str, min_count: int = 100,
                                 delay: str = "100 seconds", output_dir: str | None = None,
                                 max_files_per_trigger: int | None = None,
@@ -169,3 +177,22 @@ SELECT printf('TimeWindow{{start=%d, end=%d}} Count: %d Type: %s',
               epoch_ms(window_start), epoch_ms(window_end), n, kind) AS line
 FROM ({TUMBLING_BURSTS_SQL})
 """
+
+_WAITED_SQL = f"""
+SELECT kind, user_a, s - ((s % 60) + 60) % 60 AS st, max(s) OVER (
+  ORDER BY arrived_at, entry_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS w FROM ({ACTIVITY_ROWS_SQL})
+"""
+
+BURST_DRIVERS_SQL = f"""
+WITH u AS (SELECT st, kind, user_a, count(*) AS m FROM ({_WAITED_SQL}) WHERE w IS NULL OR st + 60 > w GROUP BY ALL)
+SELECT to_timestamp(st) AS window_start, kind, sum(m)::BIGINT AS n, count(*)::BIGINT AS users,
+       first(user_a ORDER BY m DESC, user_a) AS top_user, max(m)::BIGINT AS top_n
+FROM u GROUP BY st, kind HAVING sum(m) >= 100
+"""
+
+WATERMARK_DELAY_REPORT_SQL = f"""
+WITH d AS (SELECT CASE WHEN w IS NULL OR st + 60 > w THEN 0 ELSE w - st - 59 END AS delay_s, count(*) AS n
+           FROM ({_WAITED_SQL}) GROUP BY 1)
+SELECT delay_s, n, coalesce(sum(n) OVER (ORDER BY delay_s DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT
+  AS n_lost FROM d
+"""

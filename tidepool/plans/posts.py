@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from ..operators import posts as ops
 from ..operators import wordgraph as wg
@@ -35,35 +34,37 @@ def ingest_post_stream(landed: DataFrame, output_dir: str, every: str | None = N
     post's earliest delivery and dropping repeats, also across restarts.
 
     Each micro-batch is reduced to the earliest delivery per post_id and then
-    anti-joined with the post ids already published, so a repeat delivery in
-    a later batch (or after a restart) is dropped; batches are written to
-    per-batch folders, so a replayed batch replaces its own output.
+    anti-joined with the published posts that were created in the same span of
+    time, so a repeat delivery in a later batch (or after a restart) is dropped,
+    and a batch's cost does not grow with the published table: file statistics
+    rule out the rest of it.  Batches are written to per-batch folders, so a
+    replayed batch replaces its own output.
     """
     out = f"{output_dir}/posts"
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         fresh = earliest_delivery(flatten_posts(batch))
         if is_folder(batch.sparkSession, out):
-            seen = _published_ids(batch.sparkSession, out, batch_id)
+            span = batch.agg(F.min("created_at"), F.max("created_at"))
+            seen = _published_ids(batch.sparkSession, out, batch_id, *span.first())
             fresh = fresh.join(seen, "post_id", "left_anti")
         write_batch(fresh.select(*FLAT_COLUMNS), out, batch_id)
 
     return write_batches(landed, f"{output_dir}/_checkpoint", handler, every=every)
 
 
-def _published_ids(spark, path, batch_id):
+def _published_ids(spark, path, batch_id, first, last):
     df = spark.read.option("basePath", path).parquet(f"{path}/batch=*")
-    return df.where(F.col("batch") < batch_id).select("post_id")
+    return df.where((F.col("batch") < batch_id) & F.col("created_at").between(F.lit(first), F.lit(last))).select("post_id")
 
 
 def post_stream_ingest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flat posts, streamed from the landed table; repeat deliveries dropped across restarts."""
     out = output_dir or fresh_dir(spark, "post-ingest")
     run(ingest_post_stream(table_stream(spark, tables_dir, "posts"), out))
-    try:
+    if is_folder(spark, f"{out}/posts"):
         return read_batches(spark, f"{out}/posts")
-    except AnalysisException:
-        return earliest_delivery(flatten_posts(table(spark, tables_dir, "posts"))).limit(0)
+    return earliest_delivery(flatten_posts(table(spark, tables_dir, "posts"))).limit(0)
 
 
 # ---------------------------------------------------------------- collections

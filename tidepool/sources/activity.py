@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _INT = "^[+-]?[0-9]+\\z"
@@ -34,20 +34,25 @@ def parse_activity_log(log: DataFrame, keep=("entry_id", "arrived_at")) -> tuple
     quarantine(<keep>, line, reason))`` where ``keep`` names the columns that
     identify a line (entry_id and arrived_at for the landed log table).
     """
-    f = F.split(F.regexp_replace("line", " +$", ""), " ", -1)
-    a, b, s, k = (F.get(f, i) for i in range(4))
-    ua = F.when(a.rlike(_INT), a.try_cast("int"))
-    ub = F.when(b.rlike(_INT), b.try_cast("int"))
-    secs = F.when(s.rlike(_INT), s.try_cast("bigint"))
-    reason = (F.when(F.size(f) < 4, "fewer than four fields")
-               .when(ua.isNull(), "user_a is not a 32-bit integer")
-               .when(ub.isNull(), "user_b is not a 32-bit integer")
-               .when(secs.isNull(), "time is not a 64-bit integer")
-               .when(~secs.between(-_MAX_EPOCH_S, _MAX_EPOCH_S), "time is outside the timestamp range"))
+    def read_numbers(f: Column) -> Column:
+        number = lambda i, kind: F.when(F.get(f, F.lit(i)).rlike(_INT), F.get(f, F.lit(i)).try_cast(kind))
+        return F.struct(F.size(f).alias("n"), number(0, "int").alias("user_a"), number(1, "int").alias("user_b"),
+                        number(2, "bigint").alias("s"), F.get(f, F.lit(3)).alias("kind"))
+
+    def judge(v: Column) -> Column:
+        reason = (F.when(v["n"] < 4, "fewer than four fields")
+                   .when(v["user_a"].isNull(), "user_a is not a 32-bit integer")
+                   .when(v["user_b"].isNull(), "user_b is not a 32-bit integer")
+                   .when(v["s"].isNull(), "time is not a 64-bit integer")
+                   .when(~v["s"].between(-_MAX_EPOCH_S, _MAX_EPOCH_S), "time is outside the timestamp range"))
+        return F.struct(v.alias("v"), reason.alias("reason"))
+
+    # Each step is a function over a one-element array: filters are pushed down with the whole expression in place of
+    # a column's name, and plain columns would so be worked out again wherever a condition names them.
+    fields = F.array(F.split(F.rtrim("line"), " ", -1))
     keep = list(keep)
-    typed = log.select(*keep, "line", ua.alias("user_a"), ub.alias("user_b"),
-                       secs.alias("_s"), k.alias("kind"), reason.alias("reason"))
-    rows = typed.where(F.col("reason").isNull()).select(
-        *keep, "user_a", "user_b", F.timestamp_seconds("_s").alias("ts"), "kind")
-    bad = typed.where(F.col("reason").isNotNull()).select(*keep, "line", "reason")
+    typed = log.select(*keep, "line", F.get(F.transform(F.transform(fields, read_numbers), judge), F.lit(0)).alias("p"))
+    rows = typed.where(F.col("p.reason").isNull()).select(
+        *keep, "p.v.user_a", "p.v.user_b", F.timestamp_seconds("p.v.s").alias("ts"), "p.v.kind")
+    bad = typed.where(F.col("p.reason").isNotNull()).select(*keep, "line", "p.reason")
     return rows, bad

@@ -44,17 +44,36 @@ def test_pagerank_hot_source_path_gives_same_ranks(spark):
     weighted = graph.distinct_edges(edges(spark, pairs))
     deg = weighted.groupBy("src").agg(F.count("*").alias("d"))
     w = weighted.join(deg, "src").select("src", "dst", (1.0 / F.col("d")).alias("w"))
-    hot = graph._SplitEdges(w, hot_factor=1, min_hot=10)
-    assert hot.n_hot >= 1
-    ranks = deg.select(F.col("src").alias("id"), F.lit(1.0).alias("rank"))
-    for _ in range(3):
-        ranks = hot.received(ranks).select("id", (0.15 + 0.85 * F.col("received")).alias("rank"))
-    got = as_map(ranks)
+    with graph._SplitEdges(w, hot_factor=1, min_hot=10) as hot:
+        assert hot.hot_ids.count() >= 1
+        ranks = deg.select(F.col("src").alias("id"), F.lit(1.0).alias("rank"))
+        for _ in range(3):
+            ranks = hot.received(ranks).select("id", (0.15 + 0.85 * F.col("received")).alias("rank"))
+        got = as_map(ranks)
     assert got.keys() == plain.keys()
     for k in got:
         assert got[k] == pytest.approx(plain[k])
 
 
+def test_rounds_leave_the_stored_edges_where_they_are(spark):
+    weighted = edges(spark, EDGES).distinct().withColumn("w", F.lit(0.5))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with graph._SplitEdges(weighted) as split:
+            ranks = split.received(split.sources.withColumn("rank", F.lit(1.0))).withColumnRenamed("received", "rank")
+            plan = split.received(ranks)._jdf.queryExecution().sparkPlan().toString()
+            final = split.received(ranks)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in plan
+    # One exchange gives the first round's ranks, one sums up each round; none lies between a join and the edges.
+    for scan in final.split("FileScan parquet")[:-1]:
+        above = scan.splitlines()[::-1]
+        node = next(line for line in above[1:] if "Join" in line or "Exchange" in line)
+        assert "Join" in node, final
+
+
 def test_components_on_a_long_chain_and_isolated_vertices(spark):
     chain = [(i, i + 1) for i in range(50, 0, -1)] + [(100, 101), (101, 101), (7, 7)]
     verts = spark.createDataFrame([(200,)], "id bigint")

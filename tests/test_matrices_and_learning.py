@@ -34,6 +34,14 @@ def test_random_matrix_is_independent_of_layout(spark):
     assert sorted(r.v for r in c.collect()) != sorted(r.v for r in a.where("matrix_id = 1").collect())
 
 
+def test_thousands_of_small_random_matrices(spark):
+    dims = spark.range(2000).select(F.col("id").alias("matrix_id"), (F.col("id") % 4).alias("n"))
+    got = linalg.random_matrix(spark, dims, run=2)
+    per = {r.matrix_id: (r.n, r.cells) for r in got.groupBy("matrix_id").agg(
+        F.count("v").alias("n"), F.countDistinct("i", "j").alias("cells")).collect()}
+    assert per == {m: ((m % 4) ** 2,) * 2 for m in range(2000) if m % 4}
+
+
 @pytest.mark.parametrize("dist,mean,var", [("normal", 0.0, 1.0), ("uniform", 0.5, 1 / 12)])
 def test_random_matrix_moments(spark, dist, mean, var):
     m = linalg.random_matrix(spark, [(3, 1000)], seed=42, distribution=dist)

@@ -2,9 +2,9 @@
 
 Rank propagation splits the edges by source degree once, up front:
 
-* ordinary sources: edges hash-partitioned by ``src`` and materialized, so the
-  per-round join with the ranks (which arrive hash-partitioned by vertex from
-  the previous round's aggregation) moves no edge data;
+* ordinary sources: edges in a table bucketed by ``src``, so the per-round join
+  with the ranks (which arrive hash-partitioned by vertex from the previous
+  round's aggregation) moves no edge data;
 * hot sources (more than ``total_edges / (hot_factor * partitions)`` out-links,
   so at most ``hot_factor * partitions`` of them): their edges stay spread
   evenly and meet their ranks through a broadcast whose size is bounded by
@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize, shuffle_partitions
+from ..session import bucketed, materialize, shuffle_partitions
+from .skew import lookup
 
 RESET = 0.15
 DAMPING = 0.85
@@ -45,39 +46,43 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
 
 def rank_contributions(edges: DataFrame, ranks: DataFrame | None = None) -> DataFrame:
     """(src, dst, contribution): each source's rank split evenly over its distinct
-    out-links.  Without ``ranks`` every source has rank 1.0."""
+    out-links.  Without ``ranks`` every source has rank 1.0.  Links of very large
+    sources stay where they are (``skew.lookup``)."""
     e = distinct_edges(edges)
     deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
-    r = ranks if ranks is not None else deg.select(F.col("src").alias("id"), F.lit(1.0).alias("rank"))
-    return (e.join(deg, "src").join(r.withColumnRenamed("id", "src"), "src")
-             .select("src", "dst", (F.col("rank") / F.col("d")).alias("contribution")))
+    if ranks is not None:
+        deg = deg.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+    share = deg.select("src", ((F.col("rank") if ranks is not None else F.lit(1.0)) / F.col("d")).alias("contribution"))
+    return lookup(e, share, "src").where(F.col("contribution").isNotNull()).select("src", "dst", "contribution")
 
 
 class _SplitEdges:
-    """Weighted edges (src, dst, w) laid out once for repeated rank propagation."""
+    """Weighted edges (src, dst, w) laid out once for repeated rank propagation.  A context manager: the stored
+    edges can be read inside it."""
 
     def __init__(self, weighted: DataFrame, hot_factor: int = 4, min_hot: int = 100_000,
                  partitions: int | None = None):
-        spark = weighted.sparkSession
-        self.partitions = partitions or shuffle_partitions(spark)
+        self.partitions = partitions or shuffle_partitions(weighted.sparkSession)
         deg = materialize(weighted.groupBy("src").agg(F.count(F.lit(1)).alias("d")))
         stats = deg.agg(F.sum("d").alias("total"), F.max("d").alias("top")).first()
         threshold = max(min_hot, (stats["total"] or 0) // max(1, hot_factor * self.partitions))
-        self.n_hot = 0
         self.hot = None
         if (stats["top"] or 0) > threshold:
             self.hot_ids = materialize(deg.where(F.col("d") > threshold).select(F.col("src").alias("id")))
-            self.n_hot = self.hot_ids.count()
             tagged = weighted.join(F.broadcast(self.hot_ids.withColumnRenamed("id", "src")
                                                .withColumn("_hot", F.lit(True))), "src", "left")
-            self.cold = materialize(tagged.where(F.col("_hot").isNull()).drop("_hot")
-                                    .repartition(self.partitions, "src"))
-            self.hot = materialize(tagged.where(F.col("_hot")).drop("_hot")
-                                   .repartition(self.partitions, "src", "dst"))
-        else:
-            self.cold = materialize(weighted.repartition(self.partitions, "src"))
+            self.hot = materialize(tagged.where(F.col("_hot")).drop("_hot").repartition(self.partitions, "src", "dst"))
+            weighted = tagged.where(F.col("_hot").isNull()).drop("_hot")
+        self._store = bucketed(weighted, "src", self.partitions)
         self.sources = deg.select(F.col("src").alias("id"))
 
+    def __enter__(self) -> _SplitEdges:
+        self.cold = self._store.__enter__()
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._store.__exit__(*error)
+
     def received(self, ranks: DataFrame) -> DataFrame:
         """(id, received): sum of rank(src) * w over edges, per destination."""
         r = ranks.select(F.col("id").alias("src"), "rank")
@@ -106,13 +111,13 @@ def pagerank(edges: DataFrame, rounds: int = 10, reset: float = RESET, damping:
     e = distinct_edges(edges)
     deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
     weighted = e.join(deg, "src").select("src", "dst", (F.lit(1.0) / F.col("d")).alias("w"))
-    split = _SplitEdges(weighted, partitions=partitions)
-    ranks = split.sources.withColumn("rank", F.lit(1.0))
-    for i in range(rounds):
-        ranks = split.received(ranks).select(
-            "id", (F.lit(reset) + F.lit(damping) * F.col("received")).alias("rank"))
-        if (i + 1) % checkpoint_every == 0 or i + 1 == rounds:
-            ranks = materialize(ranks)
+    with _SplitEdges(weighted, partitions=partitions) as split:
+        ranks = split.sources.withColumn("rank", F.lit(1.0))
+        for i in range(rounds):
+            ranks = split.received(ranks).select(
+                "id", (F.lit(reset) + F.lit(damping) * F.col("received")).alias("rank"))
+            if (i + 1) % checkpoint_every == 0 or i + 1 == rounds:
+                ranks = materialize(ranks)
     return ranks
 
 
@@ -136,7 +141,13 @@ def pagerank_active(edges: DataFrame, rounds: int = 20, reset: float = RESET,
     deg = lines.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
     multi = lines.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
     weighted = multi.join(deg, "src").select("src", "dst", (F.col("m") / F.col("d")).alias("w"))
-    split = _SplitEdges(weighted)
+    with _SplitEdges(weighted) as split:
+        return _active_rounds(split, lines, rounds, reset, damping, checkpoint_every)
+
+
+def _active_rounds(split: _SplitEdges, lines: DataFrame, rounds: int, reset: float, damping: float,
+                   checkpoint_every: int) -> DataFrame:
+    """The rounds of ``pagerank_active`` over stored edges."""
     vertices = lines.select(F.col("src").alias("id")).union(lines.select(F.col("dst").alias("id"))).distinct()
     state = materialize(vertices.select("id", F.lit(reset).alias("rank"), F.lit(True).alias("active"))
                         .repartition(split.partitions, "id"))

@@ -2,8 +2,7 @@
 
 Random stand-ins are a pure function of (seed, matrix_id, i, j) built from
 Spark's 64-bit xxHash, so they come out the same however the cells are
-partitioned or blocked, and they are generated on the executors from
-``spark.range``.
+partitioned or blocked, and they are generated on the executors.
 """
 
 from __future__ import annotations
@@ -54,28 +53,23 @@ def matrix_dims(entries: DataFrame) -> DataFrame:
     return entries.groupBy("matrix_id").agg(F.max("n").cast("bigint").alias("n"))
 
 
-def random_matrix(spark: SparkSession, dims: list[tuple[int, int]], seed: int = 42,
-                  distribution: str = "normal", cells_per_partition: int = 4_000_000) -> DataFrame:
+def random_matrix(spark: SparkSession, dims: DataFrame | list[tuple[int, int]], seed: int = 42,
+                  distribution: str = "normal", cells_per_partition: int = 4_000_000, run: int = 1 << 18) -> DataFrame:
     """All n*n cells of a random stand-in for each (matrix_id, n) in ``dims``.
 
-    One ``spark.range`` covers every cell of every matrix; each index is mapped
-    to (matrix_id, i, j) through the matrices' cell offsets (one entry per
-    matrix), so the work is spread evenly whatever the sizes.
+    The matrices' rows, cut into runs of at most ``run`` cells, are dealt out evenly and filled in where they arrive,
+    so one huge matrix and thousands of small ones are both spread over all tasks.
     """
-    offsets, total = [], 0
-    for mid, n in sorted(dims):
-        offsets.append((total, int(mid), int(n)))
-        total += int(n) * int(n)
-    parts = max(1, min(100_000, total // cells_per_partition + 1))
-    cells = spark.range(0, total, numPartitions=parts)
-    mid, base, n = F.lit(None).cast("bigint"), F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
-    for start, m, size in offsets:
-        hit = F.col("id") >= F.lit(start)
-        mid, base, n = (F.when(hit, F.lit(m)).otherwise(mid), F.when(hit, F.lit(start)).otherwise(base),
-                        F.when(hit, F.lit(size)).otherwise(n))
-    local = F.col("id") - base
-    located = cells.select(mid.alias("matrix_id"), (local / n).cast("bigint").alias("i"), F.pmod(local, n).alias("j"))
-    return located.withColumn("v", cell_value(seed, F.col("matrix_id"), F.col("i"), F.col("j"), distribution))
+    if isinstance(dims, list):
+        dims = spark.createDataFrame(dims, "matrix_id bigint, n bigint")
+    dims = dims.where(F.col("n") > 0)
+    total = dims.agg(F.sum(F.col("n").cast("double") * F.col("n"))).first()[0] or 0
+    last = F.col("n") - 1
+    runs = dims.select("matrix_id", "n", F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("i")).select(
+        "matrix_id", "n", "i", F.explode(F.sequence(F.lit(0).cast("bigint"), last, F.lit(run).cast("bigint"))).alias("j0"))
+    dealt = runs.repartition(int(total // cells_per_partition) + 1, "matrix_id", "i", "j0")
+    cells = dealt.select("matrix_id", "i", F.explode(F.sequence("j0", F.least(F.col("j0") + (run - 1), last))).alias("j"))
+    return cells.withColumn("v", cell_value(seed, F.col("matrix_id"), F.col("i"), F.col("j"), distribution))
 
 
 def matmul(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,16 +60,27 @@ def number_rows(df: DataFrame, order_by: Sequence, start: int = 0, name: str = "
                   .drop(_PID, _MID, "_tp_off", "_tp_m0"))
 
 
-def first_rows(df: DataFrame, order_by: Sequence, limit: int, top_k_max: int = 1000) -> DataFrame:
+def first_rows(df: DataFrame, order_by: Sequence, limit: int, top_k_max: int = 1000,
+               coarse: Column | None = None) -> DataFrame:
     """The first ``limit`` rows in ``order_by`` order (give a unique ordering).
 
     Small limits use Spark's top-k (each partition keeps ``limit`` rows and
     one task merges them).  Larger limits would make that merge hold
     ``limit`` rows per partition, so they number the rows in a distributed
     range-partitioned pass instead and keep the first ``limit``.
+
+    ``coarse`` is a rounded form of the first ordering column with few values,
+    such as the minute of a time.  Rows are then counted by it first, and only
+    those up to the value that holds the last row wanted are ordered.
     """
     if limit <= top_k_max:
         return df.orderBy(*order_by).limit(limit)
+    if coarse is not None:
+        so_far = Window.orderBy(F.asc_nulls_first("_tp_c")).rowsBetween(Window.unboundedPreceding, -1)
+        counts = df.groupBy(coarse.alias("_tp_c")).agg(F.count(F.lit(1)).alias("_tp_n"))
+        cut = counts.withColumn("_tp_b", F.coalesce(F.sum("_tp_n").over(so_far), F.lit(0))).where(
+            F.col("_tp_b") < limit).agg(F.max("_tp_c")).first()[0]
+        df = df.where(coarse.isNull() | (coarse <= F.lit(cut)))
     numbered = number_rows(df, order_by, name="_tp_rank")
     return numbered.where(F.col("_tp_rank") < limit).drop("_tp_rank")
 

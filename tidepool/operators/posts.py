@@ -45,9 +45,10 @@ def sample_posts(posts: DataFrame, fraction: float = 0.1, seed: int = 42) -> Dat
 
 
 def first_posts(posts: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` posts by (created_at, post_id), never funnelled
-    through one task for large limits (``ordering.first_rows``)."""
-    return first_rows(posts, ["created_at", "post_id"], limit)
+    """The first ``limit`` posts by (created_at, post_id).  Posts are counted per minute first, so those beyond the
+    limit are neither sorted nor written."""
+    minute = F.unix_seconds("created_at") - F.pmod(F.unix_seconds("created_at"), F.lit(60))
+    return first_rows(posts, ["created_at", "post_id"], limit, coarse=minute)
 
 
 # ---------------------------------------------------------------- hashtags

@@ -16,11 +16,10 @@ def _entries(spark, tables_dir):
 
 def random_matrix(spark: SparkSession, tables_dir: str, seed: int = 42, distribution: str = "normal",
                   n: int | None = None) -> DataFrame:
-    """A seeded random stand-in for every stored matrix, of its dimension (or
-    ``n``).  The list of matrices (one row each) is read on the driver to lay
-    out the cell ranges."""
-    dims = [(r["matrix_id"], n if n is not None else r["n"])
-            for r in linalg.matrix_dims(_entries(spark, tables_dir)).collect()]
+    """A seeded random stand-in for every stored matrix, of its dimension (or ``n``)."""
+    dims = linalg.matrix_dims(_entries(spark, tables_dir))
+    if n is not None:
+        dims = dims.withColumn("n", F.lit(n).cast("bigint"))
     return linalg.random_matrix(spark, dims, seed, distribution)
 
 

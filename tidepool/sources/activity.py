@@ -52,7 +52,9 @@ def parse_activity_log(log: DataFrame, keep=("entry_id", "arrived_at")) -> tuple
     fields = F.array(F.split(F.rtrim("line"), " ", -1))
     keep = list(keep)
     typed = log.select(*keep, "line", F.get(F.transform(F.transform(fields, read_numbers), judge), F.lit(0)).alias("p"))
+    # Later conditions on the time may be checked before this one, so times out of range must not fail.
+    time = F.timestamp_micros(F.try_multiply("p.v.s", F.lit(1_000_000)))
     rows = typed.where(F.col("p.reason").isNull()).select(
-        *keep, "p.v.user_a", "p.v.user_b", F.timestamp_seconds("p.v.s").alias("ts"), "p.v.kind")
+        *keep, "p.v.user_a", "p.v.user_b", time.alias("ts"), "p.v.kind")
     bad = typed.where(F.col("p.reason").isNotNull()).select(*keep, "line", "p.reason")
     return rows, bad

@@ -4,8 +4,10 @@ import gzip
 import hashlib
 import io
 import random
+import time
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidepool.llm import html_text, neighbours, warc
@@ -67,6 +69,34 @@ def test_main_text_survives_labels_bare_signs_and_commenters():
     assert text(f"<div class=ad>Buy this{post}") == text(f"<form><p>Search</p>{post}</form>") == "The post itself."
 
 
+@pytest.mark.parametrize("page,text", [
+    ("<article><h1>Title</h1><p>See <a>this</a>.</p><section><h2>Part</h2><p>Yes.</p></section>"
+     "<ul><li>alpha</li><li>beta</li></ul></article>", "Title\nSee this.\nPart\nYes.\nalpha\nbeta"),
+    ("<header><h1>My Great Site</h1>For all of us</header><article><header><h1>Own</h1></header><p>Some text.</p></article>",
+     "Own\nSome text."),
+    ("<div>Far away</div><div><p>One two three four five.</p><table><tr><td>a</td><td>b</td></tr></table><p>End.</p></div>",
+     "One two three four five.\na\nb\nEnd."),
+])
+def test_main_text_is_kept_whole(page, text):
+    """The pages are made up; their closing parts have more tags than words."""
+    assert html_text.main_text(page, {"p": -0.1, "article": -1.1}) == text
+
+
+@pytest.mark.parametrize("part", ['<a "', "<script ", "<!", "</", "<div></td>", "<nav><b></i>", "<article></main>"])
+def test_broken_pages_take_no_longer_than_others(part):
+    """The pages are deliberately broken: a tag that is never closed, over and over."""
+    began = time.process_time()
+    html_text.main_text(part * (200_000 // len(part)), {})
+    assert time.process_time() - began < 10
+
+
+def test_page_weights_do_not_depend_on_partitions(spark):
+    pages = [(i, f"<article><p>{'word ' * i}</p></article><p>{'x ' * (i % 7)}</p><i>y</i>") for i in range(200)]
+    df = spark.createDataFrame(pages, "page_id long, html string")
+    assert html_text.fit_tag_weights(df.repartition(7), max_pages=20) == \
+        html_text.fit_tag_weights(df.coalesce(1), max_pages=20)
+
+
 def test_vector_groups_match_all_pairs(spark):
     rng = np.random.default_rng(4)
     centers = rng.standard_normal((6, 16))

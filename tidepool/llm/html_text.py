@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 
 from .common import map_batches
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
-    | <(?P<raw>script|style|noscript|template|textarea|iframe|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
-    | <(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:"[^"]*"|'[^']*'|[^'">])*+)>
-    | <[!?/][^>]*>
+#: Attributes end at the next tag if their own is never closed.
+ATTRS = r"""(?:"[^"]*"|'[^']*'|[^'"<>])*+"""
+TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)
+    | <(?P<raw>script|style|noscript|template|textarea|iframe|svg)\b{ATTRS}>.*?(?:</(?P=raw)\s*>|\Z)
+    | <(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>{ATTRS})>
+    | <[!?/][^<>]*>
     | [^<]+ | <""", re.S | re.I | re.X)
 LABEL = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
@@ -39,6 +41,8 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     table tbody td tfoot th thead title tr ul""".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that hold a whole text, and those that do so if none of the former is around.
+WHOLE, PART = frozenset(("article", "main")), frozenset(("div", "section", "td"))
 #: Elements that never hold main text.
 ASIDE = frozenset("head nav aside footer form button select dialog menu".split())
 #: Words in a class, id or role that mark an element as something else than main text.
@@ -79,6 +83,7 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
     leading slash.
     """
     skipped: list[str] = []  # the skipped element and what is open inside it
+    within: Counter[str] = Counter()  # how often each tag is in that list
     opened: Counter[str] = Counter()
     whole = False  # whether articles inside the skipped element belong to it
     matches = list(TOKEN.finditer(page))
@@ -92,31 +97,62 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
             continue
         if found["close"]:
             if skipped:
-                if tag in skipped:
-                    while skipped.pop() != tag:
-                        pass
+                if within[tag]:
+                    last = ""
+                    while last != tag:
+                        last = skipped.pop()
+                        within[last] -= 1
                     continue
                 if not opened[tag]:
                     continue
                 skipped.clear()
+                within.clear()
             opened[tag] -= opened[tag] > 0
             yield "/" + tag, ""
         elif skipped:
             if tag in ("main", "body") or tag == "article" and not whole:
                 skipped.clear()
+                within.clear()
                 opened[tag] += 1
                 yield tag, ""
             elif tag not in VOID and not found["attrs"].endswith("/"):
                 skipped.append(tag)
-        elif _is_aside(tag, found["attrs"]):
+                within[tag] += 1
+        elif _is_aside(tag, found["attrs"]) or tag == "header" and not (opened["article"] or opened["main"]):
             if tag not in VOID:
                 skipped.append(tag)
+                within[tag] += 1
                 whole = i in closed and tag != "form"
         else:
             opened[tag] += 1
             yield tag, ""
 
 
+def _around(found: list[tuple[str, str]], start: int, end: int) -> tuple[int, int]:
+    """The run from ``start`` to ``end``, extended to the element that holds it.
+
+    That is the outermost article or main part around it, or else the innermost division.
+    """
+    opened: list[tuple[str, int]] = []
+    names: Counter[str] = Counter()
+    holders: list[tuple[str, int, int]] = []  # tag, start and end of the elements around the run, innermost first
+    for i, (tag, _) in enumerate(found):
+        if tag in WHOLE or tag in PART:
+            opened.append((tag, i))
+            names[tag] += 1
+        elif names[tag[1:]] and tag[0] == "/":
+            name, first = "", 0
+            while name != tag[1:]:
+                name, first = opened.pop()
+                names[name] -= 1
+            if first <= start and i + 1 >= end:
+                holders.append((name, first, i + 1))
+    holders += [(tag, i, len(found)) for tag, i in reversed(opened) if i <= start]
+    whole = [h for h in holders if h[0] in WHOLE]
+    _, *span = whole[-1] if whole else holders[0] if holders else ("", start, end)
+    return tuple(span)
+
+
 def main_text(page: str | None, weights: dict[str, float], unseen: float = -3.0) -> str:
     """The text blocks of the best run, one per line; empty if the page has no words."""
     found = list(tokens(page or ""))
@@ -128,7 +164,7 @@ def main_text(page: str | None, weights: dict[str, float], unseen: float = -3.0)
         elif total > best:
             best, best_run = total, (start, i + 1)
     parts: list[str | None] = []  # None ends a block
-    for tag, text in found[slice(*best_run)]:
+    for tag, text in found[slice(*_around(found, *best_run))] if best else ():
         if not tag:
             parts.append(text)
         elif tag.lstrip("/") in BLOCKS:
@@ -168,9 +204,10 @@ def _tag_counts(page: str) -> tuple[Counter, Counter, int]:
 
 
 def fit_tag_weights(pages: DataFrame, text: str = "html", max_pages: int = 2000) -> dict[str, float]:
-    """Tag weights from at most ``max_pages`` pages that mark their content with ``article``.
+    """Tag weights from about ``max_pages`` pages that mark their content with ``article``.
 
-    Without any labelled page every tag gets the weight of an unseen one.
+    Pages are chosen by a hash of their text, so the weights do not depend on how the table is stored.  Without any
+    labelled page every tag gets the weight of an unseen one.
     """
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
@@ -179,7 +216,9 @@ def fit_tag_weights(pages: DataFrame, text: str = "html", max_pages: int = 2000)
             rows += [(t, inside[t], outside[t], longest) for t in inside | outside]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["tag", "inside", "outside", "longest"])
 
-    labelled = pages.select(text).where(F.lower(text).contains("<article")).limit(max_pages)
+    labelled = pages.select(text).where(F.lower(text).contains("<article"))
+    share = max_pages / max(labelled.count(), max_pages)
+    labelled = labelled.where(F.pmod(F.xxhash64(text), F.lit(1 << 30)) < int(share * (1 << 30)))
     counts = map_batches(labelled, step, "tag string, inside long, outside long, longest long").groupBy("tag").agg(
         F.sum("inside").alias("inside"), F.sum("outside").alias("outside"), F.max("longest").alias("longest")).collect()
     longest = max((r.longest for r in counts), default=0)

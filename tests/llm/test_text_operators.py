@@ -253,3 +253,18 @@ def test_empty_tables_give_empty_results(docs):
                   chunk_dedup.remove_repeats(none), packing.pack(none, path), bpe.encode(none, bpe.default_tokenizer()),
                   quality_model.keep_good(none, quality_model.fit(none))):
         assert found.count() == 0
+
+
+def test_chunks_keep_to_their_sizes_and_find_their_way_back():
+    rnd = random.Random(9)
+    for text in ("-" * 100_000, "=" * 50_000, "中" * 20_000, "é-" * 9000, " ".join(sample_texts()[13:14])):
+        data = text.encode()
+        ends = chunk_dedup.chunk_ends(data, least=16, most=1000)
+        sizes = [b - a for a, b in zip([0, *ends], ends)]
+        assert sum(sizes) == len(data) and max(sizes) <= 1000 and min(sizes[:-1]) >= 16
+        assert all(data[a:b].decode() is not None for a, b in zip([0, *ends], ends))
+    # Text put in front moves borders only near the seam.
+    data = bytes(rnd.randrange(97, 123) for _ in range(20_000))
+    borders = {len(data) - e for e in chunk_dedup.chunk_ends(data)}
+    moved = {len(data) + 7 - e for e in chunk_dedup.chunk_ends(b"in fron" + data)}
+    assert len(borders - moved) < 5

@@ -29,8 +29,11 @@ from .common import map_batches, utf8_views
 GEAR = np.array([xxhash.xxh64_intdigest(bytes([b])) & 0xFFFF for b in range(256)], np.uint16)
 
 
-def chunk_ends(text: bytes | memoryview, mean_bytes: int = 32) -> list[int]:
-    """End positions of the text's chunks, the last one its length."""
+def chunk_ends(text: bytes | memoryview, mean_bytes: int = 32, least: int = 16, most: int = 4096) -> list[int]:
+    """End positions of the text's chunks, the last one its length.
+
+    A chunk has at least ``least`` bytes, but for the last, and at most ``most``, where no end was found before.
+    """
     data = np.frombuffer(text, np.uint8)
     if len(data) <= 16:
         return [len(data)] if len(data) else []
@@ -41,7 +44,17 @@ def chunk_ends(text: bytes | memoryview, mean_bytes: int = 32) -> list[int]:
         rolled[step:] += older
     cut = rolled[15:-1] < 65536 // mean_bytes
     cut &= (data[16:] & 0xC0) != 0x80
-    return [*(np.flatnonzero(cut) + 16).tolist(), len(data)]
+    ends, last = [], 0
+    for end in [*(np.flatnonzero(cut) + 16).tolist(), len(data)]:
+        while end - last > most:
+            last += most
+            while data[last] & 0xC0 == 0x80:
+                last -= 1
+            ends.append(last)
+        if end - last >= least or end == len(data):
+            ends.append(end)
+            last = end
+    return ends
 
 
 def chunks(docs: DataFrame, id_col: str = "doc_id", text: str = "text", mean_bytes: int = 32) -> DataFrame:

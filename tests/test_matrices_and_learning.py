@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidepool.operators import counters, learn, linalg
+from tidepool.plans.learn import train_from_weights
 
 
 def cells(spark, mats):
@@ -98,7 +99,7 @@ def _h(text):
     return int(hashlib.md5(text.encode()).hexdigest()[:8], 16)
 
 
-def brute_force_training(data, rounds, local_steps, batch, lr, seed=42):
+def brute_force_training(data, rounds, local_steps, batch, lr, seed=42, start=None):
     """Straight transcription of the training rule with Python dicts."""
     train = [d for d in data if d[1] != 22]
     by_worker = {}
@@ -113,7 +114,7 @@ def brute_force_training(data, rounds, local_steps, batch, lr, seed=42):
             seq += [order[i:i + batch] for i in range(0, len(order), batch)]
             epoch += 1
         seqs[wk] = seq[:need]
-    w = {}
+    w = dict(start or {})
     used = set()
     for r in range(rounds):
         total = {}
@@ -162,6 +163,26 @@ def test_training_matches_brute_force(spark, rounds, local_steps, batch, budget)
         assert got[f] == pytest.approx(want[f], abs=1e-9)
 
 
+def test_training_goes_on_from_given_weights(spark):
+    data = synthetic()
+    ex = examples_df(spark, data)
+    start = {0: 0.5, 3: -0.25, 99: 2.0}
+    given = spark.createDataFrame(list(start.items()), "feature bigint, weight double")
+    got = learn.train_rounds(ex, learn.holdout_split(ex), 2, 3, 4, 0.05, weights=given)
+    want = brute_force_training(data, 2, 3, 4, 0.05, start=start) | {99: 2.0}
+    assert {r.feature: r.weight for r in got.collect()} == pytest.approx(want, abs=1e-9)
+
+
+def test_training_from_seeded_weights(spark, tmp_path):
+    data = synthetic()
+    examples_df(spark, data).withColumnsRenamed({"indices": "index", "vals": "value"}).write.parquet(
+        f"{tmp_path}/examples.parquet")
+    got = train_from_weights(spark, str(tmp_path), rounds=2, local_steps=2, batch_size=3)
+    start = {f: _h(f"42:{f}") / 2**32 for f in range(13)}
+    want = brute_force_training(data, 2, 2, 3, 0.01, start=start)
+    assert {r.feature: r.weight for r in got.collect()} == pytest.approx(want, abs=1e-9)
+
+
 def test_minibatches_cover_each_worker(spark):
     ex = examples_df(spark, synthetic(300))
     split = learn.holdout_split(ex)

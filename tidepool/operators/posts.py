@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import ASCII_WS, is_alphabetic, seeded_hash, strip_one_hash
-from .ordering import first_rows
+from .ordering import first_rows, number_rows
 
 TWO32 = 2 ** 32
 
@@ -217,11 +217,10 @@ def interval_word_counts(words: DataFrame, t: str = "ingested_at", size: str = "
 
 def top_half(counts: DataFrame, by: str = "window_start") -> DataFrame:
     """Keep ranks 1..floor(d/2) per ``by`` (d = distinct words), ranked by n
-    descending then word."""
-    w = Window.partitionBy(by).orderBy(F.desc("n"), F.asc("word"))
-    d = F.count(F.lit(1)).over(Window.partitionBy(by))
-    ranked = counts.select("*", F.row_number().over(w).alias("rank"), d.alias("_d"))
-    return (ranked.where(F.col("rank") <= F.floor(F.col("_d") / 2))
+    descending then word.  A large interval is ranked by several tasks."""
+    ranked = number_rows(counts, [F.desc("n"), F.asc("word")], start=1, name="rank", partition_by=[by])
+    sizes = ranked.groupBy(by).agg(F.max("rank").alias("_d"))
+    return (ranked.join(sizes, by).where(F.col("rank") <= F.floor(F.col("_d") / 2))
                   .select(by, "word", "n", F.col("rank").cast("int").alias("rank")))
 
 

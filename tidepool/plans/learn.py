@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import seeded_hash
 from ..operators import learn as ops
 from ..session import fresh_dir, table
 from ..sources.examples import parse_examples
@@ -91,6 +92,17 @@ def train_local_sgd(spark: SparkSession, tables_dir: str, rounds: int = 100, loc
     return _train(spark, tables_dir, rounds, local_steps, 1, lr, seed)
 
 
+def train_from_weights(spark: SparkSession, tables_dir: str, start: DataFrame | None = None, rounds: int = 20,
+                       local_steps: int = 10, batch_size: int = 100, lr: float = 0.01, seed: int = 42) -> DataFrame:
+    """``train_local_minibatch_sgd`` from the weights ``start`` (feature, weight), such as a saved model.
+
+    Features it lacks start at 0.  Without a table every feature starts at a
+    value in [0, 1) that depends on ``seed`` and the feature alone.
+    """
+    initial = seeded_hash(F.lit(seed), F.col("feature")) / F.lit(2.0**32) if start is None else None
+    return _train(spark, tables_dir, rounds, local_steps, batch_size, lr, seed, weights=start, initial=initial)
+
+
 def error_curve(spark: SparkSession, tables_dir: str, every: int = 10, batch_size: int = 100,
                 steps: int | None = None, lr: float = 0.01, seed: int = 42,
                 output_dir: str | None = None) -> DataFrame:

@@ -149,11 +149,15 @@ def _language(docs: DataFrame, lang: str) -> Column:
 
 
 def abusive_words(docs: DataFrame, reviews: DataFrame, id_col: str = "doc_id", text: str = "text", lang: str = "lang",
-                  least: int = 5, evidence: float = 12.0) -> dict[str, frozenset[str]]:
+                  least: int = 5, evidence: float = 12.0, max_reviews: int = 50_000,
+                  seed: int = 11) -> dict[str, frozenset[str]]:
     """For each language, the words found almost only in documents reviewed as toxic.
 
     At least ``least`` toxic documents hold such a word, four times as many as
     others, and ``evidence`` is the least log-likelihood gained over chance.
+    Of more than ``max_reviews`` reviews about that many are used, picked by a
+    hash of the document, so that their ids can be sent to every task and the
+    texts stay where they are.
     """
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         counts: defaultdict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0])
@@ -163,10 +167,13 @@ def abusive_words(docs: DataFrame, reviews: DataFrame, id_col: str = "doc_id", t
         return pa.RecordBatch.from_arrays(
             [pa.array(c) for c in zip(*((*k, *n) for k, n in counts.items()))], ["lang", "word", "clean", "toxic"])
 
-    reviewed = reviews.where("toxic is not null").groupBy(F.col("doc_id").alias("reviewed_id")).agg(
-        F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
+    judged = reviews.where("toxic is not null")
+    share = min(1.0, max_reviews / max(judged.count(), 1))
+    reviewed = judged.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < int(share * 1_000_000)).groupBy(
+        F.col("doc_id").cast("long").alias("reviewed_id")).agg(F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
     rows = docs.select(F.col(id_col).cast("long").alias("reviewed_id"), F.col(text).alias("text"),
-                       _language(docs, lang).alias("lang")).join(reviewed, "reviewed_id").select("text", "lang", "toxic")
+                       _language(docs, lang).alias("lang")).join(F.broadcast(reviewed), "reviewed_id").select(
+        "text", "lang", "toxic")
     counted = map_batches(rows, step, "lang string, word string, clean long, toxic long").groupBy("lang", "word").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     # The empty word stands for all documents of a language.

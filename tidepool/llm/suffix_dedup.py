@@ -296,9 +296,10 @@ def repeated_stretches(docs: DataFrame, dealt: DataFrame, length: int = 100, sli
     rest = [c for c in dealt.columns if c not in ("doc_id", "text")]
     marked = dealt.join(marks, "doc_id", "left").select("doc_id", "text", "marks", *rest)
     found = match_shards(cuttings(marked, length, slice_rows), length)
-    # Stretches stand alone; of equal windows from several shards the earliest stays.
+    # Stretches stand alone and are dealt by document, so that they are gathered before they move on;
+    # of equal windows from several shards the earliest stays.
     alone = F.col("w1").isNull()
-    same = Window.partitionBy(alone, F.coalesce("w1", "doc_id"), F.coalesce("w2", F.col("start").cast("long")))
+    same = Window.partitionBy(alone, F.coalesce("w1", "doc_id"), F.coalesce("w2", F.lit(0)))
     stretches = found.withColumn("least", F.min(F.struct("doc_id", "start")).over(same)).where(
         alone | (F.struct("doc_id", "start") != F.col("least")))
     return stretches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("stretches"))

@@ -6,6 +6,7 @@ All conversations, vectors and texts are made up for these tests.
 import collections
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -148,6 +149,22 @@ def test_search_leaves_out_far_balls():
     assert scores.tolist() == sorted((x @ x[0]).tolist())[::-1][:5] and scored < 1500
 
 
+def test_many_queries_are_scored_in_bounded_memory():
+    rnd = np.random.default_rng(9)
+    x = rnd.integers(-99, 99, (2000, 8))
+    tree, n = hard_negatives.CoverTree(x), 5000
+    asked = {"x": rnd.integers(-99, 99, (n, 8)), "anchor": np.full(n, -1), "label": np.zeros(n, int),
+             "low": np.full(n, -(1 << 60)), "high": np.full(n, 1 << 60)}
+    tracemalloc.start()
+    try:
+        _, _, scores = hard_negatives.best_matches(tree, np.arange(2000), np.zeros(2000, int), asked, True, 5)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert scores.reshape(n, 5).tolist() == np.sort(asked["x"] @ x.T, axis=1)[:, :-6:-1].tolist()
+    assert peak < 60e6
+
+
 def odd_texts():
     rnd = random.Random(8)
     letters = "aabstmdrvelE''  \n\t 1²½!,.— éñß中　​😀٣\x00\x85 "

@@ -11,8 +11,8 @@ s + |q| r for its covering radius r.  The search opens the most promising node
 first and leaves out those that lie outside of a query's window or below its
 best rows so far.  Rows of the remaining leaves are scored exactly.
 
-Queries are sent to the tasks in blocks of ``block`` rows, which bounds their
-memory; each block meets all candidates where they lie.
+Queries are sent to the tasks in blocks of ``block`` rows, and a task scores them
+in slices, which bounds its memory; each block meets all candidates where they lie.
 
 Rows with a null id or label, a null vector or a null or non-finite component take
 no part, nor do vectors whose squared length exceeds a 64-bit integer.  A shorter
@@ -113,8 +113,11 @@ class CoverTree:
 
 
 def best_matches(tree: CoverTree, ids: np.ndarray, labels: np.ndarray, queries: dict[str, np.ndarray],
-                 same_label: bool, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query number, row id, score) of each query's ``k`` best rows whose score lies in its window."""
+                 same_label: bool, k: int, cells: int = 1_000_000) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query number, row id, score) of each query's ``k`` best rows whose score lies in its window.
+
+    At most about ``cells`` scores are held at once, however many queries meet in a node.
+    """
     q, low, high = queries["x"], queries["low"], queries["high"]
     real = q.astype(np.float64)
     lengths = np.sqrt(np.einsum("nd,nd->n", real, real))
@@ -139,22 +142,21 @@ def best_matches(tree: CoverTree, ids: np.ndarray, labels: np.ndarray, queries:
         for child in children:
             if e := entry(child, who):
                 heapq.heappush(heap, e)
-        if not len(rows):
-            continue
-        got = products(q[who], tree.x[rows], largest)
-        fits = (labels[rows] == queries["label"][who, None]) == same_label
-        fits &= (ids[rows] != queries["anchor"][who, None]) & (got >= low[who, None]) & (got <= high[who, None])
-        got = np.where(fits, got, NONE)
-        least = np.partition(got, -k, axis=1)[:, -k] if len(rows) > k else np.full(len(who), NONE)
-        at, row = np.nonzero((got > NONE) & (got >= np.maximum(least, scores[who, -1])[:, None]))
-        # The rows found here compete with the best so far; smaller ids win ties.
-        at_all = np.concatenate([at, np.repeat(np.arange(len(who)), k)])
-        score = np.concatenate([got[at, row].astype(np.int64), scores[who].ravel()])
-        name = np.concatenate([ids[rows[row]], found[who].ravel()])
-        ranked = np.lexsort((name, -1 - score, at_all))
-        first = np.searchsorted(at_all[ranked], np.arange(len(who)))
-        best = ranked[first[:, None] + np.arange(k)]
-        scores[who], found[who] = score[best], name[best]
+        for some in np.array_split(who, -(-len(who) * len(rows) // cells)) if len(rows) else []:
+            got = products(q[some], tree.x[rows], largest)
+            fits = (labels[rows] == queries["label"][some, None]) == same_label
+            fits &= (ids[rows] != queries["anchor"][some, None]) & (got >= low[some, None]) & (got <= high[some, None])
+            got = np.where(fits, got, NONE)
+            least = np.partition(got, -k, axis=1)[:, -k] if len(rows) > k else np.full(len(some), NONE)
+            at, row = np.nonzero((got > NONE) & (got >= np.maximum(least, scores[some, -1])[:, None]))
+            # The rows found here compete with the best so far; smaller ids win ties.
+            at_all = np.concatenate([at, np.repeat(np.arange(len(some)), k)])
+            score = np.concatenate([got[at, row].astype(np.int64), scores[some].ravel()])
+            name = np.concatenate([ids[rows[row]], found[some].ravel()])
+            ranked = np.lexsort((name, -1 - score, at_all))
+            first = np.searchsorted(at_all[ranked], np.arange(len(some)))
+            best = ranked[first[:, None] + np.arange(k)]
+            scores[some], found[some] = score[best], name[best]
     query, place = np.nonzero(scores > NONE)
     return query, found[query, place], scores[query, place]
 
@@ -190,6 +192,7 @@ def search(points: DataFrame, queries: DataFrame, same_label: bool, k: int, bloc
 
         found = map_batches(points, step, "anchor long, positive long, v long, score long")
         results.append(materialize(found.withColumn("rank", F.row_number().over(by_query)).where(F.col("rank") <= k)))
+        sent.unpersist()
     return functools.reduce(DataFrame.union, results)
 
 

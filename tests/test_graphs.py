@@ -205,6 +205,24 @@ def test_hot_words_are_split_without_changing_pairs(spark):
     assert plain == split == want
 
 
+@pytest.mark.parametrize("blocks", [0, 3])
+def test_pairs_and_their_counts_do_not_depend_on_the_method(spark, blocks):
+    import random
+    rnd = random.Random(11)
+    data = [[rnd.choice(["koup", "é", "", "b", "c", "d", str(i)]) for _ in range(rnd.randint(0, 4))] for i in range(60)]
+    b = spark.createDataFrame([(3 * i, w) for i, w in enumerate(data)], "id bigint, words array<string>").repartition(3)
+    sets = [set(w) for w in data]
+    near = {3 * i: {3 * j: len(data[j]) for j in range(60) if i != j and sets[i] & sets[j]} for i in range(60)}
+    stats = {i: (len(s), min(s), max(s), sum(s), sum(s) / len(s)) for i, s in ((i, n.values()) for i, n in near.items()) if s}
+    pairs, counted = (wordgraph.block_pairs(b, blocks, c, rows=50) if blocks else wordgraph.shared_word_edges(b, counted=c)
+                      for c in (False, True))
+    assert sorted(map(tuple, pairs.collect())) == sorted((i, j) for i, n in near.items() for j in n)
+    assert {r[0]: tuple(r[1:]) for r in wordgraph.neighbor_stats(b, counted).collect()} == stats
+    assert as_map(wordgraph.degrees(counted), value="degree") == {i: s[0] for i, s in stats.items()}
+    larger = sum(len(data[i // 3]) > size for i, n in near.items() for size in n.values())
+    assert wordgraph.count_larger_source_edges(b, counted).first()["n"] == larger
+
+
 @pytest.mark.parametrize("limit", [5, 1500])
 def test_first_rows_small_and_large_limits(spark, limit):
     from tidepool.operators.ordering import first_rows

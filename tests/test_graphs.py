@@ -223,6 +223,14 @@ def test_pairs_and_their_counts_do_not_depend_on_the_method(spark, blocks):
     assert wordgraph.count_larger_source_edges(b, counted).first()["n"] == larger
 
 
+def test_dense_word_graphs_are_not_joined_word_by_word(spark):
+    """Bags that share many words would meet once for each of them."""
+    b = spark.range(80).select("id", F.transform(F.sequence(F.lit(0), F.lit(19)), lambda i: i.cast("string")).alias("words"))
+    plan = wordgraph.shared_word_edges(b, dense=100)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
+    assert wordgraph.shared_word_edges(b, dense=100).count() == 80 * 79
+
+
 @pytest.mark.parametrize("limit", [5, 1500])
 def test_first_rows_small_and_large_limits(spark, limit):
     from tidepool.operators.ordering import first_rows

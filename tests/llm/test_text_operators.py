@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -181,6 +182,35 @@ def test_packed_pieces_hold_every_token_once(docs, texts):
         assert ends[-1] <= 64 and ends[-1].bit_count() == 1
 
 
+def test_words_are_put_together_from_known_pieces():
+    # Made-up words; some hold a special token or characters that change when they are composed or lower-cased.
+    from tokenizers import Tokenizer
+    path = bpe.default_tokenizer("word_bpe_49k.json")
+    library, words = Tokenizer.from_file(path), packing.WordIds(path, max_words=500)
+    rnd, letters = random.Random(8), [chr(c) for c in range(33, 0x500)]
+    texts = [form for c in letters for form in (c, f"a{c}b {c}", f"!{c}'S", f"{c}{c}9")]
+    texts += ["".join(rnd.choices([*letters[:220], "'", "'S", "'ll", "<|endoftext|>", " ", "0", "e\u0301"], k=7)) for _ in range(2000)]
+    for i in range(0, len(texts), 100):
+        found = words.encode(pa.array([None, *texts[i:i + 100]], pa.large_string()), b"\1\0\0\0").to_pylist()
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [
+            [*library.encode(t, add_special_tokens=False).ids, 1] for t in ["", *texts[i:i + 100]]]
+    known = packing.WordIds(path)
+    known.encode(pa.array(["Straße, 7"], pa.large_string()))
+    known.tokenizer = known.pieces.model = None
+    again = known.encode(pa.array(["STRAßE 7,7,"], pa.large_string())).to_pylist()[0]
+    assert np.frombuffer(again, "<u4").tolist() == library.encode("STRAßE 7,7,", add_special_tokens=False).ids
+
+
+def test_used_documents_leave_the_index_without_changing_scores():
+    rnd = np.random.default_rng(4)
+    docs = [rnd.integers(0, 50, n) for n in rnd.integers(1, 40, 30)]
+    index, wanted = packing.Index(docs, rnd.random(50), 20.0), np.arange(30) % 3 > 0
+    before = [index.scores(i) for i in range(30)]
+    index.keep(wanted)
+    assert all((index.scores(i) == np.where(wanted, before[i], 0)).all() for i in range(30))
+    assert len(index.doc) < sum(map(len, index.terms))
+
+
 def test_related_documents_share_a_sequence():
     docs = [np.array([k, k + 1, k + 2, k + 3] * 4) for k in (10, 20, 30, 10, 20, 30)]
     pieces = packing.pack_shard(docs, np.ones(40), 16.0, window=32)

@@ -17,55 +17,103 @@ packed once each.
 from __future__ import annotations
 
 import functools
+import json
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from ..session import fresh_dir
+from .bpe import byte_letters
 from .common import map_batches, utf8_views
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 K1, B = 1.2, 0.75
 
 
+#: Text handling of tokenizers that compose, lower-case and then cut texts into letters, digits and signs.
+LOWER = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+CUT = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+     "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+#: Words of ASCII, western European and basic Cyrillic letters. All are composed already, and each has one lower-case form.
+PLAIN = re.compile("[!-~À-ÖØ-öø-ÿŒœА-я]+")
+PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿœа-я]+|[0-9]|[^a-zß-öø-ÿœа-я0-9]+")
+LETTERS = {byte: letter for letter, byte in byte_letters().items()}
+
+
+class PieceIds(dict):
+    """Token ids of the pieces that words are cut into, four bytes each."""
+
+    def __init__(self, model: Model, max_pieces: int):
+        super().__init__()
+        self.model, self.max_pieces = model, max_pieces
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= self.max_pieces:
+            self.clear()
+        letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(LETTERS)
+        ids = self[piece] = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+        return ids
+
+
 class WordIds(dict):
     """Token ids of texts by a ``tokenizers`` file whose tokens never cross white space.
 
     Each word is tokenized once and its ids, four bytes each, are kept for the
-    next time; the map is emptied when it holds ``max_words`` words.
+    next time; the map is emptied when it holds ``max_words`` words.  New words
+    often differ from known ones only by capitals or signs, so where the file
+    allows it, plain words are put together from their pieces (``PieceIds``).
     """
 
     def __init__(self, path: str, max_words: int = 1_000_000):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
         self.tokenizer, self.max_words = Tokenizer.from_file(path), max_words
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-
-    def encode_all(self, texts: list[memoryview], together: int = 1 << 20) -> Iterator[bytes]:
-        """The ids of each text, learning the words of about ``together`` bytes at a time."""
-        block, held = [], 0
-        for i, text in enumerate(texts, 1):
-            block.append(bytes(text).split())
-            held += len(text)
-            if held >= together or i == len(texts):
-                words = set().union(*block)
-                new = [w for w in words if w not in self]
-                if len(self) + len(new) > self.max_words:
-                    self.clear()
-                    new = list(words)
-                coded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                self.update((w, array("I", c.ids).tobytes()) for w, c in zip(new, coded))
-                yield from (b"".join(map(self.__getitem__, text_words)) for text_words in block)
-                block, held = [], 0
+        self.pieces = PieceIds(self.tokenizer.model, max_words // 2)
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        added = spec["added_tokens"]
+        self.cuts = spec["normalizer"] == LOWER and spec["pre_tokenizer"] == CUT and not any(t["normalized"] for t in added)
+        self.added = re.compile("|".join(re.escape(t["content"]) for t in added) or "(?!)")
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= self.max_words:
+            self.clear()
+        text = word.decode()
+        if self.cuts and PLAIN.fullmatch(text) and not self.added.search(text):
+            ids = b"".join(map(self.pieces.__getitem__, PIECE.findall(text.lower())))
+        else:
+            ids = array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, texts: pa.Array, end: bytes = b"") -> pa.Array:
+        """The ids of each text, followed by ``end``; null is empty."""
+        # With a space behind it, each text has an empty last word, which stands for its end.
+        nothing, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
+        words = pc.ascii_split_whitespace(pc.binary_join_element_wise(texts.fill_null(""), nothing, space))
+        ends, words = words.offsets.to_numpy(), words.flatten().cast(pa.large_binary()).dictionary_encode()
+        at = words.indices.to_numpy().copy()
+        at[ends[1:] - 1] = len(words.dictionary)
+        known = pa.array([*map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)), end], pa.large_binary())
+        ids = known.take(pa.array(at))
+        starts = np.frombuffer(ids.buffers()[1], np.int64)[ends]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(starts), ids.buffers()[2]])
 
 
 @functools.lru_cache(maxsize=2)
@@ -74,15 +122,36 @@ def word_ids(path: str) -> WordIds:
     return WordIds(path)
 
 
-def tokenize(docs: DataFrame, path: str, end_id: int = 1, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, ids): every text's token ids and ``end_id``, as little-endian unsigned 32-bit integers."""
+def tokenize(docs: DataFrame, path: str, end_id: int = 1, id_col: str = "doc_id", text: str = "text",
+             together: int = 1 << 23) -> DataFrame:
+    """(doc_id, ids): every text's token ids and ``end_id``, as little-endian unsigned 32-bit integers.
+
+    Texts are tokenized about ``together`` bytes at a time, and a word that they share is looked up once.
+    """
     end = end_id.to_bytes(4, "little")
 
-    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids = [i + end for i in word_ids(path).encode_all(utf8_views(batch.column(1)))]
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(1).cast(pa.large_string())
+            block = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // together
+            cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)]
+            for a, b in zip(cuts, cuts[1:]):
+                ids = word_ids(path).encode(texts.slice(a, b - a), end)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), ids.cast(pa.binary())], ["doc_id", "ids"])
+
+    return docs.select(F.col(id_col).cast("long"), F.col(text)).mapInArrow(run, "doc_id long, ids binary")
 
-    return map_batches(docs.select(F.col(id_col).cast("long"), F.col(text)), step, "doc_id long, ids binary")
+
+def count_tokens(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(distinct ids in ascending order, occurrences of each).
+
+    Sorting a document's ids is much cheaper than an array with a place for every id of the vocabulary.
+    """
+    ids = np.sort(ids)
+    first = np.ones(len(ids) + 1, bool)
+    np.not_equal(ids[1:], ids[:-1], out=first[1:-1])
+    bounds = np.flatnonzero(first)
+    return ids[bounds[:-1]].astype(np.int64), bounds[1:] - bounds[:-1]
 
 
 def token_statistics(tokens: DataFrame) -> tuple[np.ndarray, float, int]:
@@ -95,7 +164,7 @@ def token_statistics(tokens: DataFrame) -> tuple[np.ndarray, float, int]:
         counts, docs, size = np.zeros(1, np.int64), 0, 0
         for batch in batches:
             for ids in utf8_views(batch.column(0)):
-                distinct = np.flatnonzero(np.bincount(np.frombuffer(ids, "<u4")))
+                distinct, _ = count_tokens(np.frombuffer(ids, "<u4"))
                 if len(distinct) and distinct[-1] >= len(counts):
                     counts = np.append(counts, np.zeros(distinct[-1] + 1 - len(counts), np.int64))
                 counts[distinct] += 1
@@ -128,11 +197,12 @@ def sort_by_topic(tokens: DataFrame, weights: np.ndarray, mean: float, docs: int
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys = np.full((batch.num_rows, 3), -1, np.int64)
         for i, view in enumerate(utf8_views(batch.column(1))):
-            found, n = np.unique(np.frombuffer(view, "<u4"), return_counts=True)
+            found, n = count_tokens(np.frombuffer(view, "<u4"))
             value = sent.value[found] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(view) / 4 / mean))
-            top = np.argsort(-value, kind="stable")[:3]
-            top = top[value[top] > 0]
-            keys[i, :len(top)] = found[top]
+            for k in range(min(len(found), 3)):
+                best = value.argmax()
+                if value[best] > 0:
+                    keys[i, k], value[best] = found[best], 0
         return pa.RecordBatch.from_arrays(
             [*batch.columns, *(pa.array(np.ascontiguousarray(k)) for k in keys.T)], ["doc_id", "ids", "t1", "t2", "t3"])
 
@@ -147,10 +217,9 @@ class Index:
     def __init__(self, docs: list[np.ndarray], weights: np.ndarray, mean: float):
         terms, values = [], []
         for ids in docs:
-            counts = np.bincount(ids)
-            found = np.flatnonzero(counts)
-            found = found[weights[found] > 0]
-            n = counts[found]
+            found, n = count_tokens(ids)
+            telling = weights[found] > 0
+            found, n = found[telling], n[telling]
             terms.append(found)
             values.append(weights[found] * n * (K1 + 1) / (n + K1 * (1 - B + B * len(ids) / mean)))
         flat, sizes = np.concatenate(terms), [len(t) for t in terms]
@@ -167,12 +236,20 @@ class Index:
         at = np.arange(sizes.sum()) + np.repeat(a - np.concatenate(([0], np.cumsum(sizes)[:-1])), sizes)
         return np.bincount(self.doc[at], self.value[at], minlength=self.n)
 
+    def keep(self, wanted: np.ndarray) -> None:
+        """Forget what other documents than the ``wanted`` ones hold; they score zero from now on."""
+        left = wanted[self.doc]
+        self.start = np.concatenate(([0], np.cumsum(left)))[self.start]
+        self.doc, self.value = self.doc[left], self.value[left]
+
 
 def pack_shard(docs: list[np.ndarray], weights: np.ndarray, mean: float, window: int = 2048) -> list[tuple]:
     """(document, start, length, sequence, offset) for every piece of a shard's documents."""
     index, unused = Index(docs, weights, mean), np.ones(len(docs), bool)
     pieces, sequence, filled, scores, upcoming = [], 0, 0, None, 0
-    for _ in range(len(docs)):
+    for turn in range(1, len(docs) + 1):
+        if turn % (len(docs) // 12 + 1) == 0:
+            index.keep(unused)
         if scores is None:
             while not unused[upcoming]:
                 upcoming += 1

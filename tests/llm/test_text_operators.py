@@ -201,6 +201,21 @@ def test_words_are_put_together_from_known_pieces():
     assert np.frombuffer(again, "<u4").tolist() == library.encode("STRAßE 7,7,", add_special_tokens=False).ids
 
 
+def test_new_words_are_tokenized_together():
+    # Made-up words; the last ones are not plain.
+    from tokenizers import Tokenizer
+    path = bpe.default_tokenizer("word_bpe_49k.json")
+    library, words, together = Tokenizer.from_file(path), packing.WordIds(path), []
+    find = words.pieces.find
+    words.pieces.find = lambda texts: together.append(len(texts)) or find(texts)
+    texts = [" ".join(f"W{chr(97 + i)}ö{chr(97 + k)}ss," for k in range(20)) for i in range(20)]
+    for some in (texts, ["日本 <|endoftext|> e\u0301"], ["日本"], [None], []):
+        found = words.encode(pa.array(some, pa.large_string()), b"\1\0\0\0").to_pylist()
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [
+            [*library.encode(t or "", add_special_tokens=False).ids, 1] for t in some]
+    assert together == [401]
+
+
 def test_used_documents_leave_the_index_without_changing_scores():
     rnd = np.random.default_rng(4)
     docs = [rnd.integers(0, 50, n) for n in rnd.integers(1, 40, 30)]

@@ -16,13 +16,14 @@ packed once each.
 
 from __future__ import annotations
 
+import codecs
 import functools
 import json
 import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import Model
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from ..session import fresh_dir
 from .bpe import byte_letters
@@ -49,71 +51,117 @@ CUT = {"type": "Sequence", "pretokenizers": [
      "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
 #: Words of ASCII, western European and basic Cyrillic letters. All are composed already, and each has one lower-case form.
-PLAIN = re.compile("[!-~À-ÖØ-öø-ÿŒœА-я]+")
-PIECE = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿœа-я]+|[0-9]|[^a-zß-öø-ÿœа-я0-9]+")
-LETTERS = {byte: letter for letter, byte in byte_letters().items()}
+PLAIN = "^[!-~À-ÖØ-öø-ÿŒœА-я]+$"
+PIECE = "'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿœа-я]+|[0-9]|[^a-zß-öø-ÿœа-я0-9]+"
+#: The letter that stands for each byte of a piece. The space stands for itself, since it parts the pieces.
+LETTERS = "".join(" " if byte == ord(" ") else letter for letter, byte in sorted(byte_letters().items(), key=lambda x: x[1]))
 
 
-class PieceIds(dict):
-    """Token ids of the pieces that words are cut into, four bytes each."""
+def join_values(values: pa.Array, at: pa.Array, ends: np.ndarray) -> pa.Array:
+    """The binary ``values`` at the places ``at``, put together between each two of ``ends``."""
+    found = values.take(at)
+    starts = np.frombuffer(found.buffers()[1], np.int64)[ends]
+    return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(starts), found.buffers()[2]])
 
-    def __init__(self, model: Model, max_pieces: int):
+
+class Known(dict):
+    """Token ids of strings, four bytes each, kept for the next time.
+
+    The map is emptied when it would hold more than ``most`` strings.
+    """
+
+    def __init__(self, most: int):
         super().__init__()
-        self.model, self.max_pieces = model, max_pieces
+        self.most = most
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.max_pieces:
+    def find(self, texts: list[str]) -> Iterable[bytes]:
+        """The ids of each text."""
+        raise NotImplementedError
+
+    def look_up(self, texts: pa.Array) -> pa.Array:
+        """The ids of each of the ``texts``, which are all different."""
+        texts = texts.to_numpy(zero_copy_only=False).tolist()
+        new = [t for t in texts if t not in self]
+        if len(self) + len(new) > self.most:
             self.clear()
-        letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(LETTERS)
-        ids = self[piece] = array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
-        return ids
+            new = texts
+        for i in range(0, len(new), 1000):
+            self.update(zip(new[i:i + 1000], self.find(new[i:i + 1000]), strict=True))
+        return pa.array(map(self.__getitem__, texts), pa.large_binary())
+
 
+class PieceIds(Known):
+    """Token ids of the pieces that words are cut into.
+
+    The last token of each piece has the model's end-of-word ``suffix``, so many
+    pieces are tokenized as one text and told apart by these tokens.
+    """
 
-class WordIds(dict):
+    def __init__(self, model: Model, suffix: str, most: int):
+        super().__init__(most)
+        self.model = Tokenizer(model)
+        self.model.pre_tokenizer = WhitespaceSplit()
+        vocabulary = self.model.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def find(self, texts: list[str]) -> Iterable[bytes]:
+        letters, _ = codecs.charmap_decode(" ".join(texts).encode(), "strict", LETTERS)
+        ids = np.array(self.model.encode_batch_fast([letters], add_special_tokens=False)[0].ids, "<u4")
+        ends, ids = ((np.flatnonzero(self.last[ids]) + 1) * 4).tolist(), ids.tobytes()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+
+class WordIds(Known):
     """Token ids of texts by a ``tokenizers`` file whose tokens never cross white space.
 
-    Each word is tokenized once and its ids, four bytes each, are kept for the
-    next time; the map is emptied when it holds ``max_words`` words.  New words
-    often differ from known ones only by capitals or signs, so where the file
-    allows it, plain words are put together from their pieces (``PieceIds``).
+    Each word is tokenized once.  New words often differ from known ones only by
+    capitals or signs, so where the file allows it, plain words are put together
+    from their pieces (``PieceIds``).
     """
 
     def __init__(self, path: str, max_words: int = 1_000_000):
-        super().__init__()
+        super().__init__(max_words)
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer, self.max_words = Tokenizer.from_file(path), max_words
+        self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.pieces = PieceIds(self.tokenizer.model, max_words // 2)
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        added = spec["added_tokens"]
-        self.cuts = spec["normalizer"] == LOWER and spec["pre_tokenizer"] == CUT and not any(t["normalized"] for t in added)
-        self.added = re.compile("|".join(re.escape(t["content"]) for t in added) or "(?!)")
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self.max_words:
-            self.clear()
-        text = word.decode()
-        if self.cuts and PLAIN.fullmatch(text) and not self.added.search(text):
-            ids = b"".join(map(self.pieces.__getitem__, PIECE.findall(text.lower())))
-        else:
-            ids = array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
-        self[word] = ids
-        return ids
+        added, suffix = spec["added_tokens"], spec["model"].get("end_of_word_suffix")
+        self.added = "|".join(re.escape(t["content"]) for t in added) or "^$"
+        self.pieces = None
+        if (suffix and spec["normalizer"] == LOWER and spec["pre_tokenizer"] == CUT and not any(t["normalized"] for t in added)
+                and all({c, c + suffix} <= spec["model"]["vocab"].keys() for c in LETTERS.replace(" ", ""))):
+            self.pieces = PieceIds(self.tokenizer.model, suffix, max_words // 2)
+
+    def find(self, texts: list[str]) -> Iterable[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def tokenize(self, words: pa.Array) -> pa.Array:
+        """The ids of each of the ``words``, which are all different."""
+        if self.pieces is None:
+            return self.look_up(words)
+        plain = pc.and_not(pc.match_substring_regex(words, PLAIN), pc.match_substring_regex(words, self.added))
+        cut = pc.replace_substring_regex(pc.utf8_lower(words.filter(plain)), PIECE, r"\0 ")
+        cut = pc.ascii_split_whitespace(pc.utf8_rtrim(cut, " "))
+        pieces = cut.flatten().dictionary_encode()
+        ids = join_values(self.pieces.look_up(pieces.dictionary), pieces.indices, cut.offsets.to_numpy())
+        others = pc.invert(plain)
+        # The plain words come first, the others behind them; sorting their old places gives each word's new one.
+        place = np.argsort(np.argsort(others.to_numpy(zero_copy_only=False), kind="stable"))
+        return pa.concat_arrays([ids, self.look_up(words.filter(others))]).take(pa.array(place))
 
     def encode(self, texts: pa.Array, end: bytes = b"") -> pa.Array:
         """The ids of each text, followed by ``end``; null is empty."""
         # With a space behind it, each text has an empty last word, which stands for its end.
         nothing, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
         words = pc.ascii_split_whitespace(pc.binary_join_element_wise(texts.fill_null(""), nothing, space))
-        ends, words = words.offsets.to_numpy(), words.flatten().cast(pa.large_binary()).dictionary_encode()
+        ends, words = words.offsets.to_numpy(), words.flatten().dictionary_encode()
         at = words.indices.to_numpy().copy()
         at[ends[1:] - 1] = len(words.dictionary)
-        known = pa.array([*map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)), end], pa.large_binary())
-        ids = known.take(pa.array(at))
-        starts = np.frombuffer(ids.buffers()[1], np.int64)[ends]
-        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(starts), ids.buffers()[2]])
+        known = pa.concat_arrays([self.tokenize(words.dictionary), pa.array([end], pa.large_binary())])
+        return join_values(known, pa.array(at), ends)
 
 
 @functools.lru_cache(maxsize=2)
